@@ -99,8 +99,13 @@ def upsert_into_table(
     name = f"{namespace}.{table}"
     path = f"{root}/{table}/v-{uuid.uuid4().hex[:12]}"
     if spark.catalog.tableExists(name):
-        merged = upsert_by_key(spark.table(name), batch, key)
+        current = spark.table(name)
+        merged = upsert_by_key(current, batch, key)
         merged.write.parquet(path)
+        added = [f for f in merged.schema.fields if f.name not in current.columns]
+        if added:
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
+            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.catalog.refreshTable(name)
     else:

@@ -8,6 +8,8 @@ visible to catalog reads as soon as the write commits.
 
 from __future__ import annotations
 
+import contextlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -77,7 +79,8 @@ def publish(
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
         if mode == "replace_partitions":
-            writer.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
+            with _session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+                writer.insertInto(name, overwrite=True)
         elif mode == "append":
             writer.insertInto(name, overwrite=False)
         else:
@@ -86,6 +89,20 @@ def publish(
     return spark.table(name)
 
 
+@contextlib.contextmanager
+def _session_conf(spark: SparkSession, key: str, value: str):
+    """Set a session setting for one write and restore it afterwards."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 def compact(df: DataFrame, num_files: int | None = None) -> DataFrame:
     """Bound the number of output files.
 
