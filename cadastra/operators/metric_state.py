@@ -55,8 +55,12 @@ def _metric_row(entity: str, instance: str, name: str, value) -> F.Column:
     )
 
 
-def combined_metrics(spark: SparkSession, spec: StateSpec, root: str, batch_ids: list[str]) -> DataFrame:
-    """Metrics of the union of the stored batches, from their states alone."""
+def combined_metrics(
+    spark: SparkSession, spec: StateSpec, root: str, batch_ids: list[str] | None = None
+) -> DataFrame:
+    """Metrics of the union of the stored batches (all of them when
+    ``batch_ids`` is None), from their states alone."""
+    batch_ids = batch_ids or ["*"]
     scal = spark.read.parquet(*[f"{root}/{b}/scalar" for b in batch_ids])
     agg = scal.agg(
         F.sum("size").alias("size"),

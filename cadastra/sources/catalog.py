@@ -79,7 +79,7 @@ def publish(
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
         if mode == "replace_partitions":
-            with _session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
                 writer.insertInto(name, overwrite=True)
         elif mode == "append":
             writer.insertInto(name, overwrite=False)
@@ -90,7 +90,7 @@ def publish(
 
 
 @contextlib.contextmanager
-def _session_conf(spark: SparkSession, key: str, value: str):
+def session_conf(spark: SparkSession, key: str, value: str):
     """Set a session setting for one write and restore it afterwards."""
     previous = spark.conf.get(key, None)
     spark.conf.set(key, value)
