@@ -66,8 +66,19 @@ def name_clusters(partners: DataFrame, name_col: str = "_c2", id_col: str = "_c3
         "node", F.coalesce("cnpj_ou_cpf_do_socio", F.lit("")).alias("tax"), F.explode(keys).alias("variant")
     )
     hub = variants.groupBy("tax", "variant").agg(F.min("node").alias("hub"))
-    edges = variants.join(hub, ["tax", "variant"]).select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+    edges = (
+        variants.join(hub, ["tax", "variant"])
+        .where(F.col("node") != F.col("hub"))
+        .select(F.col("node").alias("a"), F.col("hub").alias("b"))
+        .distinct()
+    )
+    # Only names linked to another name need the component rounds; every
+    # other name is a cluster of its own.
     clusters = connected_components(edges, "a", "b").withColumnRenamed("label", "grupo")
-    return names.join(clusters, "node").select(
-        "cnpj_ou_cpf_do_socio", "nome_do_socio_ou_razao_social", "nome_normalizado", "grupo", "linhas"
+    return names.join(clusters, "node", "left").select(
+        "cnpj_ou_cpf_do_socio",
+        "nome_do_socio_ou_razao_social",
+        "nome_normalizado",
+        F.coalesce("grupo", "node").alias("grupo"),
+        "linhas",
     )
