@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadastra.functions import utc_date
+from cadastra.operators.joins import broadcast_if_small
 from cadastra.sources.delivered import entity_of, reference_month_of
 
 
@@ -27,7 +28,7 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
         )
         .where(F.col("entregas") >= 2)
     )
-    repeated = lines.join(per_file.select("arquivo"), "arquivo", "left_semi")
+    repeated = lines.join(broadcast_if_small(per_file.select("arquivo")), "arquivo", "left_semi")
     copies = repeated.groupBy("arquivo", "linha_num", "linha", "recebido_em").agg(F.count(F.lit(1)).alias("c"))
     per_line = copies.groupBy("arquivo", "linha_num", "linha").agg(
         F.count(F.lit(1)).alias("having"), F.min("c").alias("lo"), F.max("c").alias("hi")

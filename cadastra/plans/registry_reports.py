@@ -28,6 +28,8 @@ from cadastra.plans.sql_rules import (
     IS_PLAIN_NUMBER,
     IS_WHOLE_INT,
     PARTNER_TYPE,
+    STRIP,
+    WHITE_SPACE,
     rule,
 )
 from cadastra.plans.tables import clean_companies_of, clean_partners_of, load
@@ -315,13 +317,13 @@ def shared_masked_partner_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.shared_masked_partner_ids(load(spark, data_dir, "socios"))
 
 
-SHARED_MASKED_PARTNER_IDS_SQL = """
-SELECT _c3 AS cnpj_ou_cpf_do_socio,
-       count(DISTINCT upper(regexp_replace(_c2, '^\\s+|\\s+$', '', 'g'))) AS nomes_distintos,
-       count(DISTINCT _c0) AS empresas, count(*) AS linhas
-FROM socios WHERE regexp_full_match(_c3, '\\*\\*\\*[0-9]{6}\\*\\*')
-GROUP BY _c3 HAVING count(DISTINCT upper(regexp_replace(_c2, '^\\s+|\\s+$', '', 'g'))) >= 2
-"""
+_TRIMMED_UPPER_NAME = "upper(" + rule(STRIP, "_c2") + ")"
+SHARED_MASKED_PARTNER_IDS_SQL = (
+    "SELECT _c3 AS cnpj_ou_cpf_do_socio, count(DISTINCT " + _TRIMMED_UPPER_NAME + ") AS nomes_distintos, "
+    "count(DISTINCT _c0) AS empresas, count(*) AS linhas "
+    "FROM socios WHERE regexp_full_match(_c3, '\\*\\*\\*[0-9]{6}\\*\\*') "
+    "GROUP BY _c3 HAVING count(DISTINCT " + _TRIMMED_UPPER_NAME + ") >= 2"
+)
 
 
 def top_partner_companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,6 +345,15 @@ def normalized_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.normalized_name_collisions(load(spark, data_dir, "empresas"))
 
 
+_NORMALIZED_NAME = (
+    "regexp_replace(" + rule(STRIP, "upper(strip_accents(_c1))") + ", '" + WHITE_SPACE + "+', ' ', 'g')"
+)
+NORMALIZED_NAME_COLLISIONS_SQL = (
+    "SELECT " + _NORMALIZED_NAME + " AS nome_normalizado, count(DISTINCT _c0) AS empresas, count(*) AS linhas "
+    "FROM empresas WHERE _c1 IS NOT NULL GROUP BY 1 HAVING count(DISTINCT _c0) >= 2"
+)
+
+
 def foreign_partners_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Foreign partners per country code."""
     return reports.foreign_partners_by_country(clean_partners_of(spark, data_dir))

@@ -5,8 +5,10 @@ functions compute; the reference queries beside each job are built from
 them and used to test the Spark plans.  ``{x}`` is the input expression.
 """
 
+# White space in the Unicode sense, no-break spaces included.
+WHITE_SPACE = "[\\t\\n\\x{0B}\\f\\r \\x{85}\\p{Z}]"
 # Text with surrounding white space removed.
-STRIP = "regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+STRIP = "regexp_replace({x}, '^" + WHITE_SPACE + "+|" + WHITE_SPACE + "+$', '', 'g')"
 
 # True when the text is a whole integer (leading zeros and spaces allowed).
 IS_WHOLE_INT = "coalesce(regexp_full_match(" + STRIP + ", '[+-]?[0-9]+'), false)"

@@ -7,10 +7,9 @@ name counts.  Lines are split into fields at ``;`` outside double quotes, all
 in built-in expressions.
 
 Scale: the first delivery per file is found by aggregating to one row per
-(file, delivery), then a semi join on (file, delivery): no window over a
-file's lines, so a huge file is never one task's sort.  The delivery table
-has one row per file, and adaptive execution broadcasts it only when its
-runtime size is under the broadcast threshold.
+file, then a semi join on (file, delivery): no window over a file's lines,
+so a huge file is never one task's sort.  That table has one row per file
+and is broadcast only after a count shows it small.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadastra.functions import drop_trailing_cr, ends_inside_quotes, split_delimited
+from cadastra.operators.joins import broadcast_if_small
 
 # Fields per line of each entity's files.
 ENTITY_WIDTHS = {"empresas": 7, "socios": 11}
@@ -39,9 +39,15 @@ def reference_month_of(arquivo) -> F.Column:
 
 
 def first_deliveries(lines: DataFrame) -> DataFrame:
-    """Lines of each file name's earliest delivery only."""
+    """Lines of each file name's earliest delivery only.
+
+    The first-delivery table has one row per file name; it is broadcast when
+    a count shows it small, so the lines are filtered where they are read,
+    without a shuffle.  Beyond that bound the semi join shuffles and adaptive
+    execution splits the partitions of very large files.
+    """
     first = lines.groupBy("arquivo").agg(F.min("recebido_em").alias("recebido_em"))
-    return lines.join(first, ["arquivo", "recebido_em"], "left_semi")
+    return lines.join(broadcast_if_small(first), ["arquivo", "recebido_em"], "left_semi")
 
 
 def parse_lines(lines: DataFrame, widths: dict[str, int] | None = None) -> DataFrame:
@@ -122,8 +128,8 @@ def load_delivered_lines(
     spark = lines.sparkSession
     widths = widths or ENTITY_WIDTHS
     try:
-        loaded = spark.read.schema(LOADED_FILES_SCHEMA).parquet(loaded_files_path)
-        new_lines = lines.join(loaded.select("arquivo"), "arquivo", "left_anti")
+        loaded = spark.read.schema(LOADED_FILES_SCHEMA).parquet(loaded_files_path).select("arquivo").distinct()
+        new_lines = lines.join(broadcast_if_small(loaded), "arquivo", "left_anti")
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cadastra.operators.joins import broadcast_if_small
 from cadastra.operators.metric_state import StateSpec, combined_metrics, save_state
 from cadastra.sources import delivered
 from cadastra.sources.delivered import ENTITY_WIDTHS, reference_month_of
@@ -59,8 +60,8 @@ class LineIngest:
         lines = batch.select("arquivo", "recebido_em", "linha_num", "linha")
         seen = _read_optional(spark, f"{self.checkpoint}/seen_files")
         if seen is not None:
-            earlier = seen.where(F.col("batch_id") < batch_id).select("arquivo")
-            lines = lines.join(earlier, "arquivo", "left_anti")
+            earlier = seen.where(F.col("batch_id") < batch_id).select("arquivo").distinct()
+            lines = lines.join(broadcast_if_small(earlier), "arquivo", "left_anti")
         parsed = delivered.parse_lines(delivered.first_deliveries(lines), self.widths).persist()
         try:
             accepted = delivered.accepted_lines(parsed)
