@@ -32,46 +32,56 @@ def ownership_edges(socios: DataFrame, empresas: DataFrame) -> DataFrame:
     return links.join(registered, "cnpj_basico_socio", "left_semi").select("cnpj_basico", "cnpj_basico_socio", "linhas")
 
 
-def _undirected(edges: DataFrame, a: str, b: str) -> DataFrame:
-    both = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).unionByName(
-        edges.select(F.col(b).alias("u"), F.col(a).alias("v"))
+def _pointer_jump(parents: DataFrame) -> DataFrame:
+    """Every node points to its parent's parent (pointers only go down in
+    id, so this keeps a forest and halves path lengths)."""
+    up = parents.select(F.col("node").alias("_p"), F.col("parent").alias("_pp"))
+    return parents.join(up, parents["parent"] == up["_p"], "left").select(
+        "node", F.coalesce("_pp", "parent").alias("parent"), "old"
     )
-    return both.distinct()
 
 
-def connected_components(edges: DataFrame, a: str, b: str, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, a: str, b: str, max_rounds: int = 100) -> DataFrame:
     """``(node, label)`` for every node of an undirected graph, label being
     the least node of its component.
 
-    Each round lowers every label to the least label among the node's
-    neighbours, then jumps it to its label's label (pointer jumping), which
-    shortens long chains geometrically.  Rounds repeat until no label
-    changes.  Exact for any graph, cycles and self-links included.
+    Hook-and-shortcut rounds in the manner of Shiloach and Vishkin: every
+    node keeps a parent pointer to a smaller or equal id; each link hooks the
+    larger of its two ends' parents onto the smaller, then two pointer jumps
+    flatten the trees.  Whole trees merge per round, so the number of rounds
+    grows with the logarithm of the component size, not its diameter.  Rounds
+    repeat until no pointer changes; exact for any graph, cycles and
+    self-links included.
     """
-    adj = _undirected(edges, a, b).checkpoint(eager=True)
-    labels = (
-        adj.groupBy(F.col("u").alias("node"))
-        .agg(F.min("v").alias("m"))
-        .select("node", F.least("node", "m").alias("label"))
+    links = edges.select(F.col(a).alias("u"), F.col(b).alias("v"))
+    pairs = links.where(F.col("u") != F.col("v")).select(
+        F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")
+    ).distinct().checkpoint(eager=True)
+    nodes = links.select(F.col("u").alias("node")).unionByName(links.select(F.col("v").alias("node"))).distinct()
+    smallest = pairs.groupBy(F.col("v").alias("node")).agg(F.min("u").alias("m"))
+    parents = (
+        nodes.join(smallest, "node", "left")
+        .select("node", F.coalesce("m", "node").alias("parent"))
         .checkpoint(eager=True)
     )
     for _ in range(max_rounds):
-        neighbour = adj.join(labels.withColumnRenamed("node", "v").withColumnRenamed("label", "lv"), "v").groupBy(
-            F.col("u").alias("node")
-        ).agg(F.min("lv").alias("lv"))
-        step = labels.join(neighbour, "node", "left").select(
-            "node", F.least("label", F.coalesce("lv", "label")).alias("label")
+        pu = parents.select(F.col("node").alias("u"), F.col("parent").alias("pu"))
+        pv = parents.select(F.col("node").alias("v"), F.col("parent").alias("pv"))
+        hooks = (
+            pairs.join(pu, "u").join(pv, "v")
+            .where(F.col("pu") != F.col("pv"))
+            .groupBy(F.greatest("pu", "pv").alias("node"))
+            .agg(F.min(F.least("pu", "pv")).alias("cand"))
         )
-        jumped = (
-            step.alias("x")
-            .join(step.alias("y"), F.col("x.label") == F.col("y.node"), "left")
-            .select(F.col("x.node").alias("node"), F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label"))).alias("label"))
-            .checkpoint(eager=True)
+        hooked = parents.join(hooks, "node", "left").select(
+            "node", F.least("parent", F.coalesce("cand", "parent")).alias("parent"), F.col("parent").alias("old")
         )
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.isEmpty():
-            return labels
+        flattened = _pointer_jump(_pointer_jump(hooked)).select(
+            "node", "parent", (F.col("parent") != F.col("old")).alias("changed")
+        ).checkpoint(eager=True)
+        parents = flattened.select("node", "parent")
+        if flattened.where(F.col("changed")).isEmpty():
+            return parents.select("node", F.col("parent").alias("label"))
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
@@ -106,6 +116,8 @@ def ultimate_controllers(edges: DataFrame) -> DataFrame:
     Pointer doubling: after round k every company points 2^k links up (or to
     its top) and knows the least id on that stretch; ceil(log2 n) + 1 rounds
     reach every top, and a chain still moving by then has entered a cycle.
+    Without cycles the rounds stop as soon as nothing moves, after about
+    log2 of the longest chain.
     """
     owner = main_owner(edges)
     nodes = (
@@ -130,7 +142,7 @@ def ultimate_controllers(edges: DataFrame) -> DataFrame:
         nxt = state.select(
             F.col("node").alias("up"), F.col("up").alias("up2"), F.col("low").alias("low2"), F.col("steps").alias("steps2")
         )
-        state = (
+        moved = (
             state.join(nxt, "up", "left")
             .select(
                 "node",
@@ -138,9 +150,14 @@ def ultimate_controllers(edges: DataFrame) -> DataFrame:
                 F.least("low", "low2").alias("low"),
                 (F.col("steps") + F.col("steps2")).alias("steps"),
                 "owned",
+                ((F.col("up2") != F.col("up")) | (F.col("low2") < F.col("low")) | (F.col("steps2") > 0)).alias("changed"),
             )
             .checkpoint(eager=True)
         )
+        state = moved.drop("changed")
+        # Every chain has reached its top and no cycle is being walked.
+        if moved.where(F.col("changed")).isEmpty():
+            break
     top = state.select(F.col("node").alias("up"), F.col("owned").alias("up_owned"), F.col("low").alias("cycle_low"))
     resolved = state.join(top, "up", "left")
     cyclic = F.col("up_owned")
