@@ -188,14 +188,15 @@ def value_histogram(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
         F.inline(F.array(*[F.struct(F.lit(c).alias("coluna"), F.col(c).cast("string").alias("valor")) for c in columns]))
     )
     counts = pairs.groupBy("coluna", "valor").agg(F.count(F.lit(1)).alias("linhas"))
-    # One total per listed column: a broadcast of len(columns) rows.
-    totals = counts.groupBy("coluna").agg(F.sum("linhas").alias("_total"))
-    return counts.join(F.broadcast(totals), "coluna").select(
+    # NULL counts as a value, so every column's total is the row count: a
+    # scalar subquery, no join and no second pass over the counts.
+    rows = df.select(F.count(F.lit(1))).scalar()
+    return counts.select(
         F.lit(table).alias("tabela"),
         "coluna",
         "valor",
         "linhas",
-        (F.col("linhas") / F.col("_total")).alias("fracao"),
+        (F.col("linhas") / rows).alias("fracao"),
     )
 
 
