@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, otherwise: str | None = None) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows.
 
     The size is checked by counting (one short job over an already small,
-    aggregated frame), never guessed; a larger frame is returned unmarked.
+    aggregated frame), never guessed.  A larger frame is returned unmarked,
+    or with the join hint ``otherwise`` (e.g. ``"merge"``) so that no
+    estimate can turn it into a broadcast.
     """
     small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
+    if small:
+        return F.broadcast(df)
+    return df.hint(otherwise) if otherwise else df

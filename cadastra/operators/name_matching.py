@@ -11,7 +11,8 @@ accent and encoding differences.
    are compared, so a common name never links different tax ids.
 3. Inside each shared-variant group every name is linked to the group's
    least name (a star, one edge per member), never to every other member,
-   and connected components turn links into clusters.
+   and connected components turn links into clusters.  Variants held by one
+   name only are dropped before any join.
 
 The work grows with the number of distinct (tax id, name) pairs times the
 name length; a variant held by very many names costs one edge per name.
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadastra.functions import repair_mojibake, squash_space, strip_accents
+from cadastra.operators.joins import broadcast_if_small
 from cadastra.operators.ownership import connected_components
 
 MIN_FUZZY_LENGTH = 6
@@ -58,16 +60,29 @@ def name_clusters(partners: DataFrame, name_col: str = "_c2", id_col: str = "_c3
         .agg(F.count(F.lit(1)).alias("linhas"))
         .withColumn("nome_normalizado", match_key(F.col("nome_do_socio_ou_razao_social")))
         .withColumn("node", F.concat_ws("|", F.coalesce("cnpj_ou_cpf_do_socio", F.lit("")), "nome_normalizado"))
+        .checkpoint(eager=True)
     )
-    nodes = names.select("cnpj_ou_cpf_do_socio", "nome_normalizado", "node").distinct()
+    nodes = names.select(
+        F.coalesce("cnpj_ou_cpf_do_socio", F.lit("")).alias("tax"), "nome_normalizado", "node"
+    ).distinct()
+    # Names link only within one tax id, so a tax id holding a single name
+    # needs no variants at all.
+    crowded = nodes.groupBy("tax").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= 2).select("tax")
+    nodes = nodes.join(crowded, "tax", "left_semi")
     fuzzy = F.length("nome_normalizado") >= MIN_FUZZY_LENGTH
     keys = F.when(fuzzy, deletion_variants(F.col("nome_normalizado"))).otherwise(F.array("nome_normalizado"))
-    variants = nodes.select(
-        "node", F.coalesce("cnpj_ou_cpf_do_socio", F.lit("")).alias("tax"), F.explode(keys).alias("variant")
+    variants = nodes.select("node", "tax", F.explode(keys).alias("variant"))
+    # Only variants shared by two or more names link anything; they are few,
+    # so the join back is a broadcast when a count proves them small, and a
+    # sort-merge join (never an estimated broadcast) otherwise.
+    shared = (
+        variants.groupBy("tax", "variant")
+        .agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= 2)
+        .drop("n")
     )
-    hub = variants.groupBy("tax", "variant").agg(F.min("node").alias("hub"))
     edges = (
-        variants.join(hub, ["tax", "variant"])
+        variants.join(broadcast_if_small(shared, otherwise="merge"), ["tax", "variant"])
         .where(F.col("node") != F.col("hub"))
         .select(F.col("node").alias("a"), F.col("hub").alias("b"))
         .distinct()

@@ -11,7 +11,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Broadcast joins are chosen only from measured sizes: the static planner's
+# estimate (which, for example, ignores how many rows an explode emits) is
+# never trusted, while adaptive execution still broadcasts a side whose
+# materialised shuffle output is under 10 MB.
 RECOMMENDED_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
