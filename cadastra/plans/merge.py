@@ -32,6 +32,15 @@ def schema_change(current: DataFrame, batch: DataFrame) -> SchemaChange:
     )
 
 
+def change_report(spark: SparkSession, table: str, change: SchemaChange) -> DataFrame:
+    """The change as a one-row table (table, added columns, removed columns),
+    for a schema-change log."""
+    return spark.createDataFrame(
+        [(table, list(change.added), list(change.removed))],
+        "tabela string, adicionadas array<string>, removidas array<string>",
+    ).withColumn("registrado_em", F.current_timestamp())
+
+
 def align_to(batch: DataFrame, columns: list[str], types: dict) -> DataFrame:
     """The batch with exactly ``columns``, missing ones as typed NULLs."""
     present = set(batch.columns)

@@ -18,9 +18,9 @@ from cadastra.operators.clean import clean_raw_companies, clean_raw_partners, re
 from cadastra.operators.metrics import profile
 from cadastra.operators.suites import raw_companies_suite, raw_partners_suite
 from cadastra.plans import jobs
-from cadastra.plans.merge import evolve_table, upsert_by_key, upsert_into_table
+from cadastra.plans.merge import change_report, evolve_table, upsert_by_key, upsert_into_table
 from cadastra.plans.tables import load
-from cadastra.registry import COMPANIES, COMPANY_COLUMNS, PARTNERS, default_payload
+from cadastra.registry import COMPANIES, COMPANY_COLUMNS, PARTNERS, default_payload, namespace
 from cadastra.session import new_work_dir
 from cadastra.sources.catalog import publish, read_table, register_files
 from cadastra.sources.files import read_partitioned, write_partitioned
@@ -32,22 +32,24 @@ RUN_ID = "r1"
 
 
 class Workspace:
-    """A run's folder and namespaces."""
+    """A run's folder and namespaces.  Metrics are still tagged with the
+    registry's database names; only the catalog namespaces carry the run's
+    tag."""
 
     def __init__(self, spark: SparkSession, purpose: str):
         self.root = new_work_dir(spark, purpose)
         tag = self.root.rsplit("-", 1)[-1]
         self.payload = default_payload()
-        self.payload["RAW_DB"] = f"{self.payload['RAW_DB']}_{tag}"
-        self.payload["PROCESSED_DB"] = f"{self.payload['PROCESSED_DB']}_{tag}"
+        self.payload["RAW_NAMESPACE"] = f"{self.payload['RAW_DB']}_{tag}"
+        self.payload["PROCESSED_NAMESPACE"] = f"{self.payload['PROCESSED_DB']}_{tag}"
 
     @property
     def raw_db(self) -> str:
-        return self.payload["RAW_DB"]
+        return namespace(self.payload, "raw")
 
     @property
     def processed_db(self) -> str:
-        return self.payload["PROCESSED_DB"]
+        return namespace(self.payload, "processed")
 
 
 def _raw_paths(data_dir: str) -> dict[str, str]:
@@ -181,7 +183,8 @@ def evolve_company_batch_schema(spark: SparkSession, data_dir: str) -> DataFrame
     path = f"{ws.root}/raw/{COMPANIES}"
     load(spark, data_dir, "empresas").write.parquet(path)
     register_files(spark, ws.raw_db, COMPANIES, path)
-    table, _ = evolve_table(spark, ws.raw_db, COMPANIES, load(spark, data_dir, "empresas_lote"))
+    table, change = evolve_table(spark, ws.raw_db, COMPANIES, load(spark, data_dir, "empresas_lote"))
+    change_report(spark, COMPANIES, change).write.mode("append").parquet(f"{ws.root}/schema_changes")
     return table
 
 

@@ -47,6 +47,13 @@ NO_REPRESENTATIVE = "***000000**"
 COMPANY_TAX_ID = r"^[0-9]{14}$"
 
 
+def namespace(payload: dict, zone: str) -> str:
+    """Catalog namespace of a zone: ``RAW_NAMESPACE`` / ``PROCESSED_NAMESPACE``
+    when given, else the zone's database name (which also tags metrics)."""
+    key = "RAW" if zone == "raw" else "PROCESSED"
+    return payload.get(f"{key}_NAMESPACE") or payload[f"{key}_DB"]
+
+
 def default_payload() -> dict:
     """Job payload with the registry's configuration, in the shape a scheduler
     would pass as one JSON argument."""

@@ -135,3 +135,14 @@ def test_tag_metric_set_tags(spark, odd):
     assert all(t == tags[0] for t in tags)
     assert tags[0] == {"database": "registro_raw", "table": "empresas", "metrics_repository": "metricas-qualidade/"}
     assert out.select("run_ts").distinct().count() == 1
+
+
+def test_zone_profiles_tag_the_registry_databases(spark, odd):
+    raw = storage_jobs.profile_raw_zone(spark, odd)
+    assert raw.count() == 26
+    assert {r["tags"]["database"] for r in raw.select("tags").collect()} == {"registro_raw"}
+    assert {r["tags"]["metrics_repository"] for r in raw.select("tags").collect()} == {"metricas-qualidade/"}
+    processed = storage_jobs.profile_processed_zone(spark, odd)
+    assert processed.count() == 28
+    assert {r["tags"]["database"] for r in processed.select("tags").collect()} == {"registro_processed"}
+    assert {r["tags"]["table"] for r in processed.select("tags").collect()} == {"empresas", "socios"}
