@@ -74,6 +74,7 @@ def test_compact_date_from_numbers(spark, ansi):
 
 
 def test_name_normalisation(spark):
+    # Made-up names differing only in case, accents and spacing.
     values = ["  Ação   Ltda ", "AÇÃO LTDA", "ação ltda", "São\tPaulo"]
     got = _eval(spark, values, normalize_name)
     assert got == ["ACAO LTDA", "ACAO LTDA", "ACAO LTDA", "SAO PAULO"]

@@ -28,6 +28,7 @@ from cadastra.operators.suites import (
 RAW7 = ", ".join(f"_c{i} string" for i in range(7))
 RAW11 = ", ".join(f"_c{i} string" for i in range(11))
 
+# Made-up company and partner rows covering the edge cases of each metric.
 EDGE_COMPANIES = [
     ("00000001", "AÇÃO LTDA", "2062", "49", "1000,50", "01", None),
     ("00000002", "BETA; FILHOS", "2046", "10", "9,00", "03", None),
