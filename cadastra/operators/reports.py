@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cadastra.functions import (
     compact_date,
-    is_plain_number,
+    decimal_comma,
     is_whole_int,
     normalize_name,
 )
@@ -149,7 +149,7 @@ def unparsable_values_report(empresas: DataFrame, socios: DataFrame) -> DataFram
     names = ["tabela", "coluna", "nao_nulos", "ilegiveis"]
     e = empresas.agg(
         F.count("_c4").alias("c4_n"),
-        F.count_if(F.col("_c4").isNotNull() & ~is_plain_number("_c4")).alias("c4_bad"),
+        F.count_if(F.col("_c4").isNotNull() & decimal_comma("_c4").isNull()).alias("c4_bad"),
         F.count("_c5").alias("c5_n"),
         F.count_if(F.col("_c5").isNotNull() & ~is_whole_int("_c5")).alias("c5_bad"),
     ).select(

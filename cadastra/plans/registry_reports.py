@@ -25,7 +25,6 @@ from cadastra.plans.sql_rules import (
     COMPACT_DATE,
     COMPANY_SIZE,
     DECIMAL_COMMA,
-    IS_PLAIN_NUMBER,
     IS_WHOLE_INT,
     PARTNER_TYPE,
     STRIP,
@@ -282,7 +281,7 @@ def unparsable_values_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UNPARSABLE_VALUES_REPORT_SQL = (
     "SELECT 'empresas' AS tabela, '_c4' AS coluna, count(_c4) AS nao_nulos, "
-    "count(*) FILTER (WHERE _c4 IS NOT NULL AND NOT " + rule(IS_PLAIN_NUMBER, "_c4") + ") AS ilegiveis FROM empresas "
+    "count(*) FILTER (WHERE _c4 IS NOT NULL AND " + rule(DECIMAL_COMMA, "_c4") + " IS NULL) AS ilegiveis FROM empresas "
     "UNION ALL SELECT 'empresas', '_c5', count(_c5), "
     "count(*) FILTER (WHERE _c5 IS NOT NULL AND NOT " + rule(IS_WHOLE_INT, "_c5") + ") FROM empresas "
     "UNION ALL SELECT 'socios', '_c1', count(_c1), "

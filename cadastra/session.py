@@ -25,6 +25,11 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Many shuffle partitions, coalesced at run time to ~256 MB each, so one
+    # setting fits both small and very large inputs.
+    "spark.sql.shuffle.partitions": "2000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
+    "spark.sql.files.maxPartitionBytes": "256MB",
 }
 
 
