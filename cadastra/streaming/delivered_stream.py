@@ -7,11 +7,13 @@ and writes under ``root``:
 * ``accepted/batch_id=N``   accepted lines (arquivo, recebido_em, linha_num, entidade, campos)
 * ``raw/<entity>/batch_id=N``  the positional raw records ``_c0..``
 * ``quarantine/batch_id=N``  rejected lines with the reason
+* ``metric_history``  partner-metric snapshots (optional)
+
+and its running state under the checkpoint folder:
+
 * ``month_counts/batch_id=N``  accepted lines per (entity, reference month)
 * ``partner_state/batch_id=N`` metric state of the partner records (optional)
-
-and, under the checkpoint folder, ``seen_files/batch_id=N``: file names seen
-in that micro-batch.  Every output of micro-batch N is written with overwrite
+* ``seen_files/batch_id=N``  file names seen in that micro-batch.  Every output of micro-batch N is written with overwrite
 into its own ``batch_id=N`` folder and the seen files last, so a micro-batch
 replayed after a failure rewrites exactly what it wrote before: the result
 after any stop and restart equals a single uninterrupted run.  Progress
@@ -73,10 +75,12 @@ class LineIngest:
             delivered.rejected_lines(parsed).write.mode("overwrite").parquet(f"{self.root}/quarantine/{out}")
             accepted.groupBy(
                 "entidade", reference_month_of(F.col("arquivo")).alias("mes_referencia")
-            ).agg(F.count(F.lit(1)).alias("linhas")).write.mode("overwrite").parquet(f"{self.root}/month_counts/{out}")
+            ).agg(F.count(F.lit(1)).alias("linhas")).write.mode("overwrite").parquet(
+                f"{self.checkpoint}/month_counts/{out}"
+            )
             if self.profile_partners:
                 partners = delivered.records_of(accepted, "socios", self.widths["socios"])
-                save_state(partners, PARTNER_STATE, f"{self.root}/partner_state", out)
+                save_state(partners, PARTNER_STATE, f"{self.checkpoint}/partner_state", out)
                 self._store_snapshot(spark, batch, batch_id)
             parsed.select("arquivo").distinct().write.mode("overwrite").parquet(f"{self.checkpoint}/seen_files/{out}")
         finally:
@@ -90,7 +94,9 @@ class LineIngest:
         if arrived is None:
             return
         tags = {"table": "socios", "source": "stream"}
-        snapshot = tag_metrics(partner_profile_snapshot(spark, self.root), f"stream-batch-{batch_id:08d}", arrived, tags)
+        snapshot = tag_metrics(
+            partner_profile_snapshot(spark, self.checkpoint), f"stream-batch-{batch_id:08d}", arrived, tags
+        )
         save_metrics(snapshot, f"{self.root}/metric_history", "raw", "socios")
 
 
@@ -119,17 +125,18 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/quarantine").select(*delivered.REJECTED_COLUMNS)
 
 
-def read_month_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Running counts: the per-micro-batch counts summed."""
-    return spark.read.parquet(f"{root}/month_counts").groupBy("entidade", "mes_referencia").agg(
+def read_month_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Running counts kept in the stream's checkpoint: the per-micro-batch
+    counts summed."""
+    return spark.read.parquet(f"{checkpoint}/month_counts").groupBy("entidade", "mes_referencia").agg(
         F.sum("linhas").cast("long").alias("linhas")
     )
 
 
-def partner_profile_snapshot(spark: SparkSession, root: str) -> DataFrame:
+def partner_profile_snapshot(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Raw partner metrics over every partner record ingested so far,
-    combined from the stored per-micro-batch states."""
-    metrics = combined_metrics(spark, PARTNER_STATE, f"{root}/partner_state")
+    combined from the per-micro-batch states kept in the stream's checkpoint."""
+    metrics = combined_metrics(spark, PARTNER_STATE, f"{checkpoint}/partner_state")
     return metrics.withColumns(
         {
             "status": F.when(F.col("value").isNull(), F.lit("failure")).otherwise(F.lit("success")),

@@ -42,9 +42,10 @@ def test_line_ingest_replay_and_redelivery(spark, scratch_dir):
     assert [r[2] for r in got if r[0].startswith("empresas")] == [1]
     rejected = spark_rows(delivered_stream.read_quarantine(spark, f"{scratch_dir}/out"))
     assert [(r[2], r[4]) for r in rejected] == [(2, "field_count")]
-    counts = {(r[0], r[1]): r[2] for r in delivered_stream.read_month_counts(spark, f"{scratch_dir}/out").collect()}
+    counts = {(r[0], r[1]): r[2] for r in delivered_stream.read_month_counts(spark, f"{scratch_dir}/ck").collect()}
     assert counts == {("empresas", "202601"): 1, ("socios", "202512"): 1}
-    metrics = {(r[1], r[2]): r[3] for r in delivered_stream.partner_profile_snapshot(spark, f"{scratch_dir}/out").collect()}
+    snapshot = delivered_stream.partner_profile_snapshot(spark, f"{scratch_dir}/ck")
+    metrics = {(r[1], r[2]): r[3] for r in snapshot.collect()}
     assert metrics[("*", "Size")] == 1.0 and metrics[("_c3", "MaxLength")] == 11.0
 
 
