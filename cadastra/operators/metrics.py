@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from cadastra.sources.history_store import save_metrics, tag_metrics
+
 RESULT_SCHEMA = T.StructType(
     [
         T.StructField("entity", T.StringType()),
@@ -292,3 +294,42 @@ def profile(df: DataFrame, metrics: list[Metric]) -> DataFrame:
 def success_metrics(result: DataFrame) -> DataFrame:
     """The metrics that succeeded, as the plain four-column table."""
     return result.where(F.col("status") == "success").select(*SUCCESS_COLUMNS)
+
+
+class AnalysisRunner:
+    """Fluent form of ``profile``: add metrics, optionally name a history
+    repository and a run key, then ``run()``.
+
+    ``run()`` returns the full result (with status and reason); with a
+    repository it also stores the tagged result there first.
+    """
+
+    def __init__(self, df: DataFrame):
+        self._df = df
+        self._metrics: list[Metric] = []
+        self._repository: tuple[str, str, str] | None = None
+        self._key: tuple[str, object, dict[str, str]] | None = None
+
+    @classmethod
+    def on_data(cls, df: DataFrame) -> AnalysisRunner:
+        return cls(df)
+
+    def add_analyzer(self, metric: Metric) -> AnalysisRunner:
+        self._metrics.append(metric)
+        return self
+
+    def use_repository(self, root: str, zone: str, table: str) -> AnalysisRunner:
+        self._repository = (root, zone, table)
+        return self
+
+    def save_or_append_result(self, run_id: str, run_ts, tags: dict[str, str]) -> AnalysisRunner:
+        self._key = (run_id, run_ts, tags)
+        return self
+
+    def run(self) -> DataFrame:
+        result = profile(self._df, self._metrics)
+        if self._repository and self._key:
+            root, zone, table = self._repository
+            run_id, run_ts, tags = self._key
+            save_metrics(tag_metrics(result, run_id, run_ts, tags), root, zone, table)
+        return result

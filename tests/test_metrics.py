@@ -156,3 +156,28 @@ def test_cleaning_keeps_row_count_and_adds_no_shuffle(spark, odd):
     clean = clean_raw_partners(raw)
     assert clean.count() == raw.count()
     assert "Exchange" not in clean._jdf.queryExecution().executedPlan().toString()
+
+
+def test_runner_with_sql_predicates_and_repository(spark, scratch_dir):
+    from cadastra.operators.metrics import AnalysisRunner
+    from cadastra.sources.history_store import read_metrics
+
+    raw = spark.createDataFrame(EDGE_COMPANIES, RAW7)
+    clean = clean_raw_companies(raw)
+    predicate = (
+        '`porte_da_empresa` IS NULL OR `porte_da_empresa` IN '
+        '("MICRO EMPRESA","EMPRESA DE PEQUENO PORTE","DEMAIS","NAO INFORMADO")'
+    )
+    result = (
+        AnalysisRunner.on_data(clean)
+        .add_analyzer(Size())
+        .add_analyzer(Compliance("porte", predicate))
+        .add_analyzer(Compliance("micro only", "porte_da_empresa = 'MICRO EMPRESA'"))
+        .use_repository(f"{scratch_dir}/history", "processed", "empresas")
+        .save_or_append_result("r9", "2026-03-07 02:10:00", {"table": "empresas"})
+        .run()
+    )
+    m = _metrics(result)
+    assert m[("Column", "porte", "Compliance")][0] == 1.0
+    assert m[("Column", "micro only", "Compliance")][0] == 1 / 6
+    assert read_metrics(spark, f"{scratch_dir}/history").where(F.col("run_id") == "r9").count() == 3
