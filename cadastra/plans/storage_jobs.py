@@ -19,6 +19,13 @@ from cadastra.operators.metrics import profile
 from cadastra.operators.suites import raw_companies_suite, raw_partners_suite
 from cadastra.plans import jobs
 from cadastra.plans.merge import change_report, evolve_table, upsert_by_key, upsert_into_table
+from cadastra.plans.quality_jobs import (
+    PROFILE_CLEAN_COMPANIES_SQL,
+    PROFILE_CLEAN_PARTNERS_SQL,
+    PROFILE_RAW_COMPANIES_SQL,
+    PROFILE_RAW_PARTNERS_SQL,
+)
+from cadastra.plans.sql_rules import CLEAN_COMPANIES_SQL_BODY, CLEAN_PARTNERS_SQL_BODY
 from cadastra.plans.tables import load
 from cadastra.registry import COMPANIES, COMPANY_COLUMNS, PARTNERS, default_payload, namespace
 from cadastra.session import new_work_dir
@@ -212,3 +219,43 @@ def merged_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return upsert_by_key(base, clean_company_batch(load(spark, data_dir, "empresas_lote")), "cnpj_basico")
 
+
+
+# The SQL that states what each job leaves readable (used by the tests).
+_LOAD_DATE_SQL = "'2026' AS year, '03' AS month, '07' AS day"
+READ_TABLE_WHOLE_SQL = "SELECT * FROM socios"
+WRITE_DATE_PARTITIONED_SQL = "SELECT *, " + _LOAD_DATE_SQL + " FROM (" + CLEAN_PARTNERS_SQL_BODY + ")"
+COMPACT_OUTPUT_FILES_SQL = WRITE_DATE_PARTITIONED_SQL
+PUBLISH_CLEAN_PARTNERS_SQL = WRITE_DATE_PARTITIONED_SQL
+PUBLISH_TO_CATALOG_SQL = "SELECT *, " + _LOAD_DATE_SQL + " FROM (" + CLEAN_COMPANIES_SQL_BODY + ")"
+PUBLISH_CLEAN_COMPANIES_SQL = PUBLISH_TO_CATALOG_SQL
+RERUN_SAME_LOAD_DATE_SQL = PUBLISH_TO_CATALOG_SQL
+EVOLVE_COMPANY_BATCH_SCHEMA_SQL = (
+    "SELECT _c0, _c1, _c2, _c3, _c4, _c5, _c6, CAST(NULL AS VARCHAR) AS _c7 FROM empresas "
+    "UNION ALL SELECT _c0, _c1, _c2, _c3, _c4, _c5, _c6, _c7 FROM empresas_lote"
+)
+
+
+def _stored(sql: str, zone: str, table: str, run_ts: str, dated: bool) -> str:
+    date = ", '2026' AS year, '03' AS month, '07' AS day" if dated else ""
+    return (
+        f"SELECT '{zone}' AS zone, '{table}' AS table_name, entity, instance, name, value, status, reason, "
+        f"'{RUN_ID}' AS run_id, TIMESTAMP '{run_ts}' AS run_ts{date} FROM ({sql})"
+    )
+
+
+STORE_METRIC_HISTORY_SQL = (
+    _stored(PROFILE_RAW_COMPANIES_SQL, "raw", COMPANIES, STORE_RUN_TS, True)
+    + " UNION ALL "
+    + _stored(PROFILE_RAW_PARTNERS_SQL, "raw", PARTNERS, STORE_RUN_TS, True)
+)
+REGISTRY_END_TO_END_SQL = " UNION ALL ".join(
+    _stored(sql, zone, table, LOAD_RUN_TS, False)
+    for sql, zone, table in [
+        (PROFILE_RAW_COMPANIES_SQL, "raw", COMPANIES),
+        (PROFILE_RAW_PARTNERS_SQL, "raw", PARTNERS),
+        (PROFILE_CLEAN_COMPANIES_SQL, "processed", COMPANIES),
+        (PROFILE_CLEAN_PARTNERS_SQL, "processed", PARTNERS),
+    ]
+)
+RESUME_INTERRUPTED_RUN_SQL = REGISTRY_END_TO_END_SQL

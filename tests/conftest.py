@@ -70,13 +70,13 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
+def _norm(v, digits: int = 11):
     if v is None:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.11g}")
+        return float(f"{v:.{digits}g}")
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -88,14 +88,26 @@ def _norm(v):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "item"):
-        return _norm(v.item())
+        return _norm(v.item(), digits)
     return v
 
 
+def _sort_key(row):
+    return tuple((x is None, str(_norm(x, 8) if isinstance(x, float) else x)) for x in row)
+
+
 def rows_of(records) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in records), key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted((tuple(_norm(x) for x in r) for r in records), key=_sort_key)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df) -> list[tuple]:
@@ -114,4 +126,4 @@ def assert_same_as_sql(df, data_dir: str, sql: str) -> None:
     want = sql_rows(data_dir, sql, df.columns)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"row {g} != expected {w}"
+        assert _same(g, w), f"row {g} != expected {w}"

@@ -5,12 +5,23 @@ from __future__ import annotations
 
 import pytest
 
-from cadastra.plans import delivery_jobs, estimate_jobs, graph_jobs, history_jobs, quality_jobs, registry_reports
+from cadastra.plans import (
+    delivery_jobs,
+    estimate_jobs,
+    graph_jobs,
+    history_jobs,
+    model_jobs,
+    quality_jobs,
+    registry_reports,
+    storage_jobs,
+)
 from conftest import assert_same_as_sql
 
 
 def _cases():
-    for module in (registry_reports, quality_jobs, history_jobs, delivery_jobs, graph_jobs, estimate_jobs):
+    for module in (
+        registry_reports, quality_jobs, history_jobs, delivery_jobs, graph_jobs, estimate_jobs, storage_jobs, model_jobs
+    ):
         for name in dir(module):
             if name.endswith("_SQL") and not name.startswith("_") and not name.endswith("_SQL_BODY"):
                 func = name[: -len("_SQL")].lower()
