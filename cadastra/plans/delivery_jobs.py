@@ -73,3 +73,39 @@ SELECT arquivo, split_part(arquivo, '_', 1) AS entidade,
        AS meses_atraso
 FROM f
 """
+
+
+# Every line of each file's first delivery, parsed: the separator is a ';'
+# outside quotes, so a field is a run of non-quote, non-separator characters
+# and whole quoted segments.
+_PARSED_SQL = r"""
+WITH first AS (SELECT arquivo, min(recebido_em) AS recebido_em FROM arquivo_linhas GROUP BY arquivo),
+l AS (
+  SELECT a.arquivo, a.recebido_em, a.linha_num, a.linha, split_part(a.arquivo, '_', 1) AS entidade,
+         regexp_replace(a.linha, '\r$', '') AS body
+  FROM arquivo_linhas a JOIN first f ON a.arquivo = f.arquivo AND a.recebido_em = f.recebido_em
+),
+p AS (
+  SELECT *,
+         CASE entidade WHEN 'empresas' THEN 7 WHEN 'socios' THEN 11 END AS width,
+         (length(body) - length(replace(body, '"', ''))) % 2 = 1 AS open_quote,
+         regexp_extract_all(';' || body, ';((?:[^;"]|"[^"]*")*)', 1) AS raw_fields
+  FROM l
+)
+SELECT arquivo, recebido_em, linha_num, linha, entidade,
+       list_transform(raw_fields, lambda x: nullif(
+           CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND suffix(x, '"')
+                THEN replace(substr(x, 2, length(x) - 2), '""', '"') ELSE x END, '')) AS campos,
+       CASE WHEN body = '' THEN 'blank'
+            WHEN open_quote THEN 'open_quote'
+            WHEN width IS NULL THEN 'unknown_entity'
+            WHEN len(raw_fields) <> width THEN 'field_count' END AS motivo
+FROM p
+"""
+
+INGEST_DELIVERED_LINES_SQL = (
+    "SELECT arquivo, recebido_em, linha_num, entidade, campos FROM (" + _PARSED_SQL + ") WHERE motivo IS NULL"
+)
+QUARANTINE_MALFORMED_LINES_SQL = (
+    "SELECT arquivo, recebido_em, linha_num, linha, motivo FROM (" + _PARSED_SQL + ") WHERE motivo IS NOT NULL"
+)
