@@ -6,8 +6,11 @@ import datetime as dt
 import os
 
 import pandas as pd
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cadastra.functions import drop_trailing_cr, split_delimited
 from cadastra.sources import delivered
 from conftest import rows_of, spark_rows
 
@@ -121,3 +124,28 @@ def test_load_is_idempotent_per_file(spark, sf001, scratch_dir):
     socios = spark.read.parquet(f"{scratch_dir}/raw/socios")
     assert socios.columns == [f"_c{i}" for i in range(11)]
     assert socios.where(F.col("_c0").isNull()).count() >= 0
+
+
+field_text = st.text(alphabet=st.sampled_from(list('ab ;"\'Ç\t')), min_size=1, max_size=6)
+field_lists = st.lists(st.one_of(st.none(), field_text), min_size=1, max_size=12)
+
+
+def _encode(fields, quote_all: bool) -> str:
+    out = []
+    for f in fields:
+        if f is None:
+            out.append("")
+        elif quote_all or any(ch in f for ch in ';"'):
+            out.append('"' + f.replace('"', '""') + '"')
+        else:
+            out.append(f)
+    return ";".join(out)
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(field_lists, min_size=1, max_size=8), st.booleans(), st.booleans())
+def test_split_round_trip(spark, rows, quote_all, trailing_cr):
+    lines = [_encode(r, quote_all) + ("\r" if trailing_cr else "") for r in rows]
+    df = spark.createDataFrame([(x,) for x in lines], "linha string")
+    got = [r[0] for r in df.select(split_delimited(drop_trailing_cr("linha"))).collect()]
+    assert [list(g) for g in got] == [list(r) for r in rows]
