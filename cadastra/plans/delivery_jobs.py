@@ -19,8 +19,10 @@ def ingest_lines_into(spark: SparkSession, lines: DataFrame, work: str, raw_name
     accepted = delivered.load_delivered_lines(
         lines, f"{work}/raw", f"{work}/quarantine", f"{work}/loaded_files"
     )
-    for entity in delivered.ENTITY_WIDTHS:
-        register_files(spark, raw_namespace, entity, f"{work}/raw/{entity}", replace=True)
+    for entity, width in delivered.ENTITY_WIDTHS.items():
+        register_files(
+            spark, raw_namespace, entity, f"{work}/raw/{entity}", replace=True, schema=delivered.raw_schema(width)
+        )
     register_files(spark, raw_namespace, "quarentena", f"{work}/quarantine", replace=True)
     return accepted
 

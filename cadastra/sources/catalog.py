@@ -27,16 +27,28 @@ def table_exists(spark: SparkSession, namespace: str, table: str) -> bool:
 
 
 def register_files(
-    spark: SparkSession, namespace: str, table: str, path: str, fmt: str = "parquet", replace: bool = False, **options
+    spark: SparkSession,
+    namespace: str,
+    table: str,
+    path: str,
+    fmt: str = "parquet",
+    replace: bool = False,
+    schema=None,
+    **options,
 ) -> DataFrame:
-    """Register existing files as a table of ``namespace`` (schema inferred
-    from the files, data left in place) and return the table."""
+    """Register existing files as a table of ``namespace`` (data left in
+    place) and return the table.  The schema is inferred from the files
+    unless given; a given schema may expose only some of the files' columns.
+    ``replace`` drops an existing catalog entry first (never its files)."""
     ensure_namespace(spark, namespace)
     name = f"{namespace}.{table}"
     if replace and spark.catalog.tableExists(name):
         spark.sql(f"DROP TABLE {_quote(name)}")
     if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path=path, source=fmt, **options)
+        if schema is not None:
+            spark.catalog.createTable(name, path=path, source=fmt, schema=schema, **options)
+        else:
+            spark.catalog.createTable(name, path=path, source=fmt, **options)
     return spark.table(name)
 
 

@@ -14,6 +14,9 @@ and is broadcast only after a count shows it small.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -112,6 +115,15 @@ LOADED_FILES_SCHEMA = T.StructType(
     [T.StructField("arquivo", T.StringType()), T.StructField("recebido_em", T.TimestampType())]
 )
 
+# Provenance kept beside the positional fields of every raw record: the file,
+# its arrival, the line and the load that wrote it.
+PROVENANCE_COLUMNS = ["arquivo", "recebido_em", "linha_num", "carga"]
+
+
+def raw_schema(width: int) -> T.StructType:
+    """The raw table as users see it: positional text columns only."""
+    return T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
+
 
 def load_delivered_lines(
     lines: DataFrame,
@@ -123,10 +135,18 @@ def load_delivered_lines(
     """Batch ingest: append accepted records of files not loaded before to
     the raw folders ``raw_root/<entity>``, rejected lines to the quarantine,
     and the loaded file names to ``loaded_files_path``.  Returns the accepted
-    lines of this load.  Rerunning with the same input loads nothing twice.
+    lines of this load, read back from what was written.  Rerunning with the
+    same input loads nothing twice.
+
+    The parsed lines are kept (memory, then local disk) only while the
+    outputs are written: the lineage behind them is a scan, a semi join and
+    a projection, cheap to recompute if an executor is lost, so no copy of
+    the data goes to shared storage.  Raw files carry provenance columns;
+    the raw tables expose only ``_c0..``.
     """
     spark = lines.sparkSession
     widths = widths or ENTITY_WIDTHS
+    load_id = uuid.uuid4().hex
     try:
         loaded = spark.read.schema(LOADED_FILES_SCHEMA).parquet(loaded_files_path).select("arquivo").distinct()
         new_lines = lines.join(broadcast_if_small(loaded), "arquivo", "left_anti")
@@ -134,10 +154,41 @@ def load_delivered_lines(
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
         new_lines = lines
-    parsed = parse_lines(first_deliveries(new_lines), widths).checkpoint(eager=True)
-    accepted = accepted_lines(parsed)
+    parsed = parse_lines(first_deliveries(new_lines), widths).withColumn("carga", F.lit(load_id))
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        accepted = parsed.where(F.col("motivo").isNull())
+        for entity, width in widths.items():
+            accepted.where(F.col("entidade") == entity).select(
+                *[F.col("campos")[i].alias(f"_c{i}") for i in range(width)], *PROVENANCE_COLUMNS
+            ).write.mode("append").parquet(f"{raw_root}/{entity}")
+        rejected_lines(parsed).write.mode("append").parquet(quarantine_path)
+        parsed.select("arquivo", "recebido_em").distinct().write.mode("append").parquet(loaded_files_path)
+    finally:
+        parsed.unpersist()
+    return read_loaded_records(spark, raw_root, widths, load_id)
+
+
+def read_loaded_records(spark, raw_root: str, widths: dict[str, int], load_id: str | None = None) -> DataFrame:
+    """Accepted lines as stored in the raw folders (all loads, or one),
+    in the accepted-line shape: file, arrival, line, entity, fields."""
+    parts = []
     for entity, width in widths.items():
-        records_of(accepted, entity, width).write.mode("append").parquet(f"{raw_root}/{entity}")
-    rejected_lines(parsed).write.mode("append").parquet(quarantine_path)
-    parsed.select("arquivo", "recebido_em").distinct().write.mode("append").parquet(loaded_files_path)
-    return accepted
+        try:
+            records = spark.read.parquet(f"{raw_root}/{entity}")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+                continue
+            raise
+        if load_id is not None:
+            records = records.where(F.col("carga") == load_id)
+        parts.append(
+            records.select(
+                "arquivo", "recebido_em", "linha_num", F.lit(entity).alias("entidade"),
+                F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("campos"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

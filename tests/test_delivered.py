@@ -122,8 +122,9 @@ def test_load_is_idempotent_per_file(spark, sf001, scratch_dir):
     ).count()
     assert stored == first
     socios = spark.read.parquet(f"{scratch_dir}/raw/socios")
-    assert socios.columns == [f"_c{i}" for i in range(11)]
-    assert socios.where(F.col("_c0").isNull()).count() >= 0
+    assert socios.columns == [f"_c{i}" for i in range(11)] + delivered.PROVENANCE_COLUMNS
+    everything = delivered.read_loaded_records(spark, f"{scratch_dir}/raw", delivered.ENTITY_WIDTHS)
+    assert spark_rows(everything) == spark_rows(delivered.ingest_delivered_lines(lines))
 
 
 field_text = st.text(alphabet=st.sampled_from(list('ab ;"\'Ç\t')), min_size=1, max_size=6)
