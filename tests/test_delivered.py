@@ -8,7 +8,6 @@ import os
 import pandas as pd
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from cadastra.functions import drop_trailing_cr, split_delimited
 from cadastra.sources import delivered
