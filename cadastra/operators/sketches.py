@@ -26,6 +26,17 @@ def approx_distinct(df: DataFrame, column: str, rsd: float = 0.01) -> DataFrame:
     return df.agg(F.approx_count_distinct(column, rsd).cast("double").alias("estimativa"))
 
 
+def approx_distinct_columns(df: DataFrame, columns: list[str], rsd: float = 0.01) -> DataFrame:
+    """One row per column, ``(coluna, estimativa)``: every sketch is built in
+    the same pass over the table."""
+    agg = df.agg(*[F.approx_count_distinct(c, rsd).cast("double").alias(f"_e{i}") for i, c in enumerate(columns)])
+    return agg.select(
+        F.inline(
+            F.array(*[F.struct(F.lit(c).alias("coluna"), F.col(f"_e{i}").alias("estimativa")) for i, c in enumerate(columns)])
+        )
+    )
+
+
 def approx_quantiles(df: DataFrame, column: str, probabilities: list[float], accuracy: int = 10_000) -> DataFrame:
     """One row per probability: a value of ``column`` whose rank is within
     ``n / accuracy`` of ``p * n``; NULL and NaN are left out."""

@@ -19,13 +19,11 @@ SAMPLE_SEED = 42
 
 def approx_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct company ids and partner tax ids (HyperLogLog++)."""
-    parts = [
-        sketches.approx_distinct(load(spark, data_dir, t), c).select(
-            F.lit(t).alias("tabela"), F.lit(c).alias("coluna"), "estimativa"
-        )
-        for t, c in [("empresas", "_c0"), ("socios", "_c0"), ("socios", "_c3")]
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    companies = sketches.approx_distinct_columns(load(spark, data_dir, "empresas"), ["_c0"])
+    partners = sketches.approx_distinct_columns(load(spark, data_dir, "socios"), ["_c0", "_c3"])
+    return companies.select(F.lit("empresas").alias("tabela"), "coluna", "estimativa").unionByName(
+        partners.select(F.lit("socios").alias("tabela"), "coluna", "estimativa")
+    )
 
 
 def approx_capital_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
