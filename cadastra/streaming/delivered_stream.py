@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cadastra.operators.joins import broadcast_if_small
 from cadastra.operators.metric_state import StateSpec, combined_metrics, save_state
 from cadastra.sources import delivered
+from cadastra.sources.catalog import ensure_namespace
 from cadastra.sources.delivered import ENTITY_WIDTHS, reference_month_of
 from cadastra.sources.history_store import save_metrics, tag_metrics
 
@@ -51,11 +52,32 @@ def _read_optional(spark: SparkSession, path: str) -> DataFrame | None:
 class LineIngest:
     """The micro-batch function of the delivered-line stream."""
 
-    def __init__(self, root: str, checkpoint: str, profile_partners: bool = False, widths: dict[str, int] | None = None):
+    def __init__(
+        self,
+        root: str,
+        checkpoint: str,
+        profile_partners: bool = False,
+        widths: dict[str, int] | None = None,
+        raw_namespace: str | None = None,
+    ):
         self.root = root.rstrip("/")
         self.checkpoint = checkpoint.rstrip("/")
         self.profile_partners = profile_partners
         self.widths = widths or ENTITY_WIDTHS
+        self.raw_namespace = raw_namespace
+
+    def _register_raw(self, spark: SparkSession, entity: str, width: int, batch_id: int) -> None:
+        """Keep the raw table ``<namespace>.<entity>`` (partitioned by the
+        micro-batch that loaded the rows) aware of this micro-batch."""
+        ensure_namespace(spark, self.raw_namespace)
+        name = f"`{self.raw_namespace}`.`{entity}`"
+        columns = ", ".join(f"_c{i} STRING" for i in range(width))
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}, batch_id INT) USING parquet "
+            f"PARTITIONED BY (batch_id) LOCATION '{self.root}/raw/{entity}'"
+        )
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (batch_id={int(batch_id)})")
+        spark.catalog.refreshTable(f"{self.raw_namespace}.{entity}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -72,6 +94,8 @@ class LineIngest:
             for entity, width in self.widths.items():
                 records = delivered.records_of(accepted, entity, width)
                 records.write.mode("overwrite").parquet(f"{self.root}/raw/{entity}/{out}")
+                if self.raw_namespace:
+                    self._register_raw(spark, entity, width, batch_id)
             delivered.rejected_lines(parsed).write.mode("overwrite").parquet(f"{self.root}/quarantine/{out}")
             accepted.groupBy(
                 "entidade", reference_month_of(F.col("arquivo")).alias("mes_referencia")
@@ -106,11 +130,15 @@ def start_line_ingest(
     checkpoint: str,
     profile_partners: bool = False,
     available_now: bool = True,
+    raw_namespace: str | None = None,
 ) -> StreamingQuery:
     """Start the ingest stream; with ``available_now`` it processes what is
-    in the source and stops (restart it later to continue)."""
+    in the source and stops (restart it later to continue).  With
+    ``raw_namespace`` the raw records also form catalog tables there."""
     writer = (
-        lines_stream.writeStream.foreachBatch(LineIngest(root, checkpoint, profile_partners))
+        lines_stream.writeStream.foreachBatch(
+            LineIngest(root, checkpoint, profile_partners, raw_namespace=raw_namespace)
+        )
         .option("checkpointLocation", f"{checkpoint.rstrip('/')}/progress")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -32,7 +32,9 @@ def test_line_ingest_replay_and_redelivery(spark, scratch_dir):
         ("empresas_202601_000001.csv", t2, 1, '"00000009";"LATE COPY";"1";"1";"1";"1";"1"'),
         ("socios_202512_000001.csv", t3, 1, '"00000001";"2";"P";"***111111**";"49";"20200229";;;;"00";"4"'),
     ]
-    ingest = delivered_stream.LineIngest(f"{scratch_dir}/out", f"{scratch_dir}/ck", profile_partners=True)
+    ingest = delivered_stream.LineIngest(
+        f"{scratch_dir}/out", f"{scratch_dir}/ck", profile_partners=True, raw_namespace="registro_raw_stream_test"
+    )
     ingest(_lines(spark, batch0), 0)
     ingest(_lines(spark, batch0), 0)  # replay of the same micro-batch after a failure
     ingest(_lines(spark, batch1), 1)
@@ -44,6 +46,8 @@ def test_line_ingest_replay_and_redelivery(spark, scratch_dir):
     assert [(r[2], r[4]) for r in rejected] == [(2, "field_count")]
     counts = {(r[0], r[1]): r[2] for r in delivered_stream.read_month_counts(spark, f"{scratch_dir}/ck").collect()}
     assert counts == {("empresas", "202601"): 1, ("socios", "202512"): 1}
+    assert spark.table("registro_raw_stream_test.empresas").count() == 1
+    assert spark.table("registro_raw_stream_test.socios").select("_c3").first()[0] == "***111111**"
     snapshot = delivered_stream.partner_profile_snapshot(spark, f"{scratch_dir}/ck")
     metrics = {(r[1], r[2]): r[3] for r in snapshot.collect()}
     assert metrics[("*", "Size")] == 1.0 and metrics[("_c3", "MaxLength")] == 11.0
