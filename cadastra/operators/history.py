@@ -2,10 +2,11 @@
 
 The history holds one record per (run, metric) write; a retried run is
 written again with a later ``gravado_em``.  Every report first keeps the
-latest write per (run_id, entity, instance, name) with ``max_by``, a hash
-aggregation with partial merging (no sort of the history).  Per-metric
-windows (previous day) are partitioned by metric, so each window partition is
-bounded by the number of days, not by the data.
+latest write per (run_id, entity, instance, name) with ``max_by``, an
+aggregation with partial merging on every task (Spark runs it sort-based, as
+its buffer is a struct).  Per-metric windows (previous day) are partitioned
+by metric, so each window partition is bounded by the number of days, not by
+the data.
 """
 
 from __future__ import annotations
@@ -39,10 +40,12 @@ def metric_daily_series(history: DataFrame) -> DataFrame:
     """Per metric and UTC day, the value of that day's latest run, with the
     previous day's value and the change."""
     latest = latest_records(history).withColumn("dia", utc_date("run_ts"))
-    day_run = latest.groupBy("zona", "tabela", "dia").agg(
-        F.max_by(F.col("run_id"), F.struct("run_ts", "run_id")).alias("run_id")
+    # One (zone, table, day) holds the records of that day's few runs, so the
+    # day's run is picked by a window over it, in the same pass.
+    day = Window.partitionBy("zona", "tabela", "dia")
+    daily = latest.withColumn("_run", F.max_by("run_id", F.struct("run_ts", "run_id")).over(day)).where(
+        F.col("run_id") == F.col("_run")
     )
-    daily = latest.join(day_run, ["zona", "tabela", "dia", "run_id"], "left_semi")
     w = Window.partitionBy(*METRIC_KEY).orderBy("dia")
     prev = F.lag("value").over(w)
     return daily.select(
