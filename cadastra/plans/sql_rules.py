@@ -1,7 +1,7 @@
 """The cleaning rules written as portable SQL text.
 
 These fragments state, in plain SQL that DuckDB runs, what the Spark column
-functions compute; the reference queries beside each job are built from
+functions compute; the SQL statements beside each job are built from
 them and used to test the Spark plans.  ``{x}`` is the input expression.
 """
 

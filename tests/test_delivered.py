@@ -17,7 +17,7 @@ WIDTHS = {"empresas": 7, "socios": 11}
 
 
 def parse_line(entity: str, line: str):
-    """Reference reading: (fields, None) when accepted, (None, reason) when not."""
+    """Plain-Python reading: (fields, None) when accepted, (None, reason) when not."""
     body = line[:-1] if line.endswith("\r") else line
     if body == "":
         return None, "blank"

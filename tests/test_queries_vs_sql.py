@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly the SQL's rows, on the
+"""Every job whose result a SQL statement states returns exactly its rows, on the
 regular tables and on the odd ones (NULLs, repeated rows and keys)."""
 
 from __future__ import annotations
