@@ -146,3 +146,50 @@ def test_zone_profiles_tag_the_registry_databases(spark, odd):
     assert processed.count() == 28
     assert {r["tags"]["database"] for r in processed.select("tags").collect()} == {"registro_processed"}
     assert {r["tags"]["table"] for r in processed.select("tags").collect()} == {"empresas", "socios"}
+
+
+# Made-up raw company lines: accents, a quoted separator, a doubled quote,
+# empty fields and a repeated key.
+EDGE_LINES = [
+    '00000001;AÇÃO LTDA;2062;49;1000,50;01;',
+    '00000002;"BETA; FILHOS";2046;10;9,00;03;',
+    '00000003;"GAMA ""G""";1244;05;000000000,00;05;UNIAO',
+    '00000003;GAMA;1244;05;1.234,56;00;',
+    ';ZETA;;;;;',
+]
+
+
+def test_register_delimited_in_both_encodings(spark, tmp_path):
+    from cadastra.sources.files import register_delimited
+
+    want = [
+        ("00000001", "AÇÃO LTDA", "2062", "49", "1000,50", "01", None),
+        ("00000002", "BETA; FILHOS", "2046", "10", "9,00", "03", None),
+        ("00000003", 'GAMA "G"', "1244", "05", "000000000,00", "05", "UNIAO"),
+        ("00000003", "GAMA", "1244", "05", "1.234,56", "00", None),
+        (None, "ZETA", None, None, None, None, None),
+    ]
+    for encoding in ("UTF-8", "ISO-8859-1"):
+        folder = tmp_path / encoding
+        folder.mkdir()
+        (folder / "part-0.csv").write_bytes(("\n".join(EDGE_LINES) + "\n").encode(encoding))
+        table = register_delimited(
+            spark, "registro_raw_csv_test", f"empresas_{encoding[:3].lower()}", str(folder), 7, encoding=encoding
+        )
+        assert table.columns == [f"_c{i}" for i in range(7)]
+        assert spark_rows(table) == spark_rows(spark.createDataFrame(want, table.schema))
+
+
+def test_evolve_fills_a_vanished_column(spark, sf001, scratch_dir):
+    path = f"{scratch_dir}/raw/lote"
+    _raw(spark, sf001, "empresas_lote").write.parquet(path)
+    register_files(spark, "registro_raw_evolve_test2", "empresas", path)
+    narrower = _raw(spark, sf001, "empresas").drop("_c6")
+    table, change = evolve_table(spark, "registro_raw_evolve_test2", "empresas", narrower)
+    assert change.added == [] and change.removed == ["_c6", "_c7"]
+    assert table.columns == [f"_c{i}" for i in range(8)]
+    n_lote = _raw(spark, sf001, "empresas_lote").count()
+    assert table.count() == n_lote + narrower.count()
+    assert table.where(F.col("_c6").isNotNull()).count() == _raw(spark, sf001, "empresas_lote").where(
+        F.col("_c6").isNotNull()
+    ).count()
