@@ -23,7 +23,7 @@ def test_cli_run_stores_54_records(sf001, tmp_path):
         "--checkpoint-dir", str(out / "checkpoints"),
     ]
     env = {**os.environ, "PYTHONPATH": os.path.dirname(os.path.dirname(os.path.abspath(__file__)))}
-    done = subprocess.run(cmd, capture_output=True, text=True, timeout=600, env=env)
+    done = subprocess.run(cmd, capture_output=True, text=True, timeout=600, env=env, cwd=str(tmp_path))
     assert done.returncode == 0, done.stderr[-2000:]
     assert (out / "processed" / "empresas" / "year=2026" / "month=03" / "day=07").is_dir()
     assert (out / "history" / "zone=raw").is_dir() and (out / "history" / "zone=processed").is_dir()
