@@ -8,7 +8,8 @@
   ``k`` counters (decrementing all counters by the (k+1)-th largest whenever
   it holds more), so only ``k`` rows per task are shuffled, whatever the
   number of distinct keys.  Every estimate undercounts by at most
-  ``n / (k + 1)`` (Agarwal et al., *Mergeable Summaries*, PODS 2012).
+  ``n / (k + 1)`` (Agarwal et al., *Mergeable Summaries*, PODS 2012); the
+  few candidates this leaves are then counted exactly.
 """
 
 from __future__ import annotations
@@ -84,18 +85,37 @@ def misra_gries_summaries(df: DataFrame, column: str, k: int) -> DataFrame:
     return df.select(F.col(column).cast("string").alias(column)).mapInPandas(summarize, SUMMARY_SCHEMA)
 
 
-def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, k: int = 1000) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, k: int = 1000, exact: bool = True) -> DataFrame:
     """Keys of ``column`` holding at least ``share`` of the non-NULL rows.
 
-    Guarantees, with n non-NULL rows and eps = 1/(k+1): every key with at
-    least ``share * n`` rows is returned; no key with fewer than
-    ``(share - eps) * n`` rows is; each estimate is within ``eps * n`` below
-    the true count.  Only ``k + 1`` rows per task cross the network.
+    The summaries never undercount by more than eps*n (n non-NULL rows,
+    eps = 1/(k+1)) and never overcount, so every key with at least
+    ``share * n`` rows has an estimate of at least ``(share - eps) * n``:
+    those candidates are a complete superset, and at most ``1/(share - eps)``
+    keys can reach that estimate.
+
+    With ``exact`` (the default) one more pass, over ``column`` only, counts
+    the candidates exactly through a broadcast semi join (its size is bounded
+    as above), and the result is exactly the keys at or above the share,
+    with their true counts.  Without it the candidates are returned with
+    their estimates, within eps*n below the truth.
     """
+    eps = 1.0 / (k + 1)
+    if share <= eps:
+        raise ValueError("share must exceed 1/(k+1); raise k")
     summaries = misra_gries_summaries(df, column, k)
     total = summaries.where(F.col("total")).agg(F.sum("n")).scalar()
     estimates = summaries.where(~F.col("total")).groupBy("key").agg(F.sum("n").alias("n"))
-    threshold = total * F.lit(share - 1.0 / (k + 1))
-    return estimates.where(F.col("n") >= threshold).select(
+    candidates = estimates.where(F.col("n") >= total * F.lit(share - eps))
+    if not exact:
+        return candidates.select(F.col("key").alias(column), F.col("n").cast("long").alias("linhas_estimadas"))
+    keys = df.select(F.col(column).cast("string").alias("key")).where(F.col("key").isNotNull())
+    counted = (
+        keys.join(F.broadcast(candidates.select("key")), "key", "left_semi")
+        .groupBy("key")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    n_rows = keys.agg(F.count(F.lit(1))).scalar()
+    return counted.where(F.col("n") >= n_rows * F.lit(share)).select(
         F.col("key").alias(column), F.col("n").cast("long").alias("linhas_estimadas")
     )

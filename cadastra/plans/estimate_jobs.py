@@ -77,3 +77,10 @@ INCREMENTAL_PROFILE_MERGE_SQL = (
     "UNION ALL SELECT 'Column', '_c0', 'Uniqueness', "
     "(SELECT count(*) FILTER (WHERE n = 1) / sum(n) FROM (SELECT count(*) AS n FROM u WHERE _c0 IS NOT NULL GROUP BY _c0))"
 )
+
+
+# Candidates are counted exactly, so the result is exactly the hot ids.
+HEAVY_HITTER_COMPANIES_SQL = (
+    "SELECT _c0 AS cnpj_basico, count(*) AS linhas_estimadas FROM socios WHERE _c0 IS NOT NULL GROUP BY _c0 "
+    "HAVING count(*) >= 0.01 * (SELECT count(*) FROM socios WHERE _c0 IS NOT NULL)"
+)

@@ -50,20 +50,24 @@ def test_heavy_hitters_on_registry(spark, sf001):
     exact = pdf["_c0"].dropna().value_counts()
     _check_heavy_hitters(found, exact, int(exact.sum()))
     assert "99000001" in found
+    n = int(exact.sum())
+    assert found == {key: int(c) for key, c in exact.items() if c >= 0.01 * n}
 
 
 def test_heavy_hitters_with_a_hot_key_over_many_partitions(spark):
     # Made-up keys: one key holds a third of the rows, a few are warm, most are rare.
     rows = [("HOT",)] * 30000 + [(f"W{i}",) for i in range(5) for _ in range(1500)] + [(f"R{i}",) for i in range(52500)]
     df = spark.createDataFrame(rows, "k string").repartition(16)
-    found = {r[0]: r[1] for r in sketches.heavy_hitters(df, "k", share=0.01, k=50).collect()}
     exact = pd.Series([r[0] for r in rows]).value_counts()
     n = len(rows)
+    estimated = {r[0]: r[1] for r in sketches.heavy_hitters(df, "k", share=0.03, k=50, exact=False).collect()}
     for key, count in exact.items():
-        if count >= 0.01 * n:
-            assert key in found
-    for key, est in found.items():
+        if count >= 0.03 * n:
+            assert key in estimated
+    for key, est in estimated.items():
         assert exact[key] - n / 51 <= est <= exact[key]
+    found = {r[0]: r[1] for r in sketches.heavy_hitters(df, "k", share=0.03, k=50).collect()}
+    assert found == {key: int(c) for key, c in exact.items() if c >= 0.03 * n}
 
 
 def test_sampled_profile_estimates_size(spark, sf001):
