@@ -46,6 +46,29 @@ def save_state(df: DataFrame, spec: StateSpec, root: str, batch_id: str) -> None
         frequency_state(df, c).write.mode("overwrite").parquet(f"{root}/{batch_id}/freq/{c}")
 
 
+def combine_states(spark: SparkSession, spec: StateSpec, folders: list[str]) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Merge stored states into one state (sums, maxima, summed key
+    frequencies), in the stored format, e.g. to compact many batches."""
+    scal = spark.read.parquet(*[f"{f}/scalar" for f in folders])
+    scalar = scal.agg(
+        F.sum("size").alias("size"),
+        *[F.sum(f"nn__{c}").alias(f"nn__{c}") for c in spec.completeness],
+        *[F.max(f"len__{c}").alias(f"len__{c}") for c in spec.max_length],
+    )
+    freqs = {
+        c: spark.read.parquet(*[f"{f}/freq/{c}" for f in folders]).groupBy("key").agg(F.sum("n").alias("n"))
+        for c in spec.uniqueness
+    }
+    return scalar, freqs
+
+
+def write_state(scalar: DataFrame, freqs: dict[str, DataFrame], folder: str) -> None:
+    """Store a state (as ``combine_states`` returns it) under ``folder``."""
+    scalar.write.mode("overwrite").parquet(f"{folder}/scalar")
+    for c, freq in freqs.items():
+        freq.write.mode("overwrite").parquet(f"{folder}/freq/{c}")
+
+
 def _metric_row(entity: str, instance: str, name: str, value) -> F.Column:
     return F.struct(
         F.lit(entity).alias("entity"),
@@ -60,8 +83,12 @@ def combined_metrics(
 ) -> DataFrame:
     """Metrics of the union of the stored batches (all of them when
     ``batch_ids`` is None), from their states alone."""
-    batch_ids = batch_ids or ["*"]
-    scal = spark.read.parquet(*[f"{root}/{b}/scalar" for b in batch_ids])
+    return combined_metrics_of(spark, spec, [f"{root}/{b}" for b in (batch_ids or ["*"])])
+
+
+def combined_metrics_of(spark: SparkSession, spec: StateSpec, folders: list[str]) -> DataFrame:
+    """Metrics of the union of the states stored in ``folders``."""
+    scal = spark.read.parquet(*[f"{f}/scalar" for f in folders])
     agg = scal.agg(
         F.sum("size").alias("size"),
         *[F.sum(f"nn__{c}").alias(f"nn__{c}") for c in spec.completeness],
@@ -75,7 +102,7 @@ def combined_metrics(
     rows += [_metric_row("Column", c, "MaxLength", F.col(f"len__{c}")) for c in spec.max_length]
     out = agg.select(F.inline(F.array(*rows)))
     for c in spec.uniqueness:
-        freq = spark.read.parquet(*[f"{root}/{b}/freq/{c}" for b in batch_ids]).groupBy("key").agg(F.sum("n").alias("n"))
+        freq = spark.read.parquet(*[f"{f}/freq/{c}" for f in folders]).groupBy("key").agg(F.sum("n").alias("n"))
         uniq = freq.agg(
             F.try_divide(F.count_if(F.col("n") == 1), F.sum("n")).cast("double").alias("value")
         ).select(F.lit("Column").alias("entity"), F.lit(c).alias("instance"), F.lit("Uniqueness").alias("name"), "value")

@@ -12,7 +12,8 @@ and writes under ``root``:
 and its running state under the checkpoint folder:
 
 * ``month_counts/batch_id=N``  accepted lines per (entity, reference month)
-* ``partner_state/batch_id=N`` metric state of the partner records (optional)
+* ``partner_state/batch_id=N`` metric state of the partner records (optional),
+  compacted every ``COMPACT_EVERY`` micro-batches into ``partner_compact``
 * ``seen_files/batch_id=N``  file names seen in that micro-batch.  Every output of micro-batch N is written with overwrite
 into its own ``batch_id=N`` folder and the seen files last, so a micro-batch
 replayed after a failure rewrites exactly what it wrote before: the result
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cadastra.operators.joins import broadcast_if_small
-from cadastra.operators.metric_state import StateSpec, combined_metrics, save_state
+from cadastra.operators.metric_state import StateSpec, combine_states, combined_metrics_of, save_state, write_state
 from cadastra.sources import delivered
 from cadastra.sources.catalog import ensure_namespace
 from cadastra.sources.delivered import ENTITY_WIDTHS, reference_month_of
@@ -38,6 +39,8 @@ from cadastra.sources.history_store import save_metrics, tag_metrics
 PARTNER_STATE = StateSpec(
     completeness=tuple(f"_c{i}" for i in range(11)), max_length=("_c3",), uniqueness=("_c0", "_c3")
 )
+# Every this many micro-batches the partner states are compacted into one.
+COMPACT_EVERY = 16
 
 
 def _read_optional(spark: SparkSession, path: str) -> DataFrame | None:
@@ -105,6 +108,8 @@ class LineIngest:
             if self.profile_partners:
                 partners = delivered.records_of(accepted, "socios", self.widths["socios"])
                 save_state(partners, PARTNER_STATE, f"{self.checkpoint}/partner_state", out)
+                if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+                    compact_partner_state(spark, self.checkpoint, batch_id)
                 self._store_snapshot(spark, batch, batch_id)
             parsed.select("arquivo").distinct().write.mode("overwrite").parquet(f"{self.checkpoint}/seen_files/{out}")
         finally:
@@ -119,7 +124,7 @@ class LineIngest:
             return
         tags = {"table": "socios", "source": "stream"}
         snapshot = tag_metrics(
-            partner_profile_snapshot(spark, self.checkpoint), f"stream-batch-{batch_id:08d}", arrived, tags
+            partner_profile_snapshot(spark, self.checkpoint, batch_id), f"stream-batch-{batch_id:08d}", arrived, tags
         )
         save_metrics(snapshot, f"{self.root}/metric_history", "raw", "socios")
 
@@ -161,10 +166,49 @@ def read_month_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
     )
 
 
-def partner_profile_snapshot(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Raw partner metrics over every partner record ingested so far,
-    combined from the per-micro-batch states kept in the stream's checkpoint."""
-    metrics = combined_metrics(spark, PARTNER_STATE, f"{checkpoint}/partner_state")
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _latest_batch(spark: SparkSession, checkpoint: str) -> int:
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/partner_state")
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [st.getPath().getName() for st in fs.listStatus(base)]
+    return max(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
+
+
+def partner_state_folders(spark: SparkSession, checkpoint: str, upto: int) -> list[str]:
+    """The stored states covering micro-batches ``0..upto``: the latest
+    compacted state at or below ``upto`` and the deltas after it."""
+    base = (upto // COMPACT_EVERY) * COMPACT_EVERY
+    compacted = f"{checkpoint}/partner_compact/batch_id={base}"
+    if base > 0 and _exists(spark, f"{compacted}/scalar"):
+        folders, first = [compacted], base + 1
+    else:
+        folders, first = [], 0
+    deltas = [f"{checkpoint}/partner_state/batch_id={k}" for k in range(first, upto + 1)]
+    return folders + [d for d in deltas if _exists(spark, f"{d}/scalar")]
+
+
+def compact_partner_state(spark: SparkSession, checkpoint: str, batch_id: int) -> None:
+    """Merge the states up to ``batch_id`` into one compacted state (from the
+    previous compaction and the deltas since), so later snapshots read a
+    bounded number of folders.  Rewriting it on a replay gives the same."""
+    scalar, freqs = combine_states(spark, PARTNER_STATE, partner_state_folders(spark, checkpoint, batch_id - 1) + [
+        f"{checkpoint}/partner_state/batch_id={batch_id}"
+    ])
+    write_state(scalar, freqs, f"{checkpoint}/partner_compact/batch_id={batch_id}")
+
+
+def partner_profile_snapshot(spark: SparkSession, checkpoint: str, upto: int | None = None) -> DataFrame:
+    """Raw partner metrics over every partner record ingested up to
+    micro-batch ``upto`` (the latest when None), from the states kept in the
+    stream's checkpoint: at most one compacted state plus the deltas since."""
+    upto = _latest_batch(spark, checkpoint) if upto is None else upto
+    metrics = combined_metrics_of(spark, PARTNER_STATE, partner_state_folders(spark, checkpoint, upto))
     return metrics.withColumns(
         {
             "status": F.when(F.col("value").isNull(), F.lit("failure")).otherwise(F.lit("success")),

@@ -4,6 +4,7 @@ or lose rows."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -112,3 +113,34 @@ def test_latest_records_stream_plan_is_stateful_aggregation(spark, scratch_dir):
     out = history_stream.read_latest_records(spark, "registro_metricas_test2.recentes")
     assert out.count() == 1
     assert out.where(F.col("value") == 1.0).count() == 1
+
+
+def test_partner_states_compact_without_changing_metrics(spark, scratch_dir, monkeypatch):
+    from cadastra.operators.metrics import profile
+    from cadastra.operators.suites import raw_partners_suite
+
+    monkeypatch.setattr(delivered_stream, "COMPACT_EVERY", 2)
+    # Made-up partner files, one per micro-batch, with a company id repeated across files.
+    batches = []
+    for b in range(5):
+        when = dt.datetime(2026, 1, 1 + b, 9, 0)
+        rows = [
+            (f"socios_202601_00000{b}.csv", when, i + 1, f'"0000000{i % 2}";"2";"P{b}{i}";"***00000{i}**";"49";"20200229";;;;"00";"4"')
+            for i in range(3)
+        ]
+        batches.append(rows)
+    ingest = delivered_stream.LineIngest(f"{scratch_dir}/out", f"{scratch_dir}/ck", profile_partners=True)
+    for b, rows in enumerate(batches):
+        ingest(_lines(spark, rows), b)
+        if b == 2:
+            ingest(_lines(spark, rows), b)  # replay, compaction included
+    assert os.path.isdir(f"{scratch_dir}/ck/partner_compact/batch_id=4")
+    folders = delivered_stream.partner_state_folders(spark, f"{scratch_dir}/ck", 4)
+    assert folders == [f"{scratch_dir}/ck/partner_compact/batch_id=4"]
+    got = {(r[0], r[1], r[2]): r[3] for r in delivered_stream.partner_profile_snapshot(spark, f"{scratch_dir}/ck").collect()}
+    all_rows = _lines(spark, [r for rows in batches for r in rows])
+    want = {
+        (r[0], r[1], r[2]): r[3]
+        for r in profile(delivered.records_of(delivered.ingest_delivered_lines(all_rows), "socios"), raw_partners_suite()).collect()
+    }
+    assert got == want
