@@ -193,3 +193,21 @@ def test_evolve_fills_a_vanished_column(spark, sf001, scratch_dir):
     assert table.where(F.col("_c6").isNotNull()).count() == _raw(spark, sf001, "empresas_lote").where(
         F.col("_c6").isNotNull()
     ).count()
+
+
+def test_a_new_run_reads_its_own_raw_files(spark, sf001, odd, scratch_dir):
+    from cadastra.plans import jobs
+    from cadastra.registry import default_payload
+
+    payload = {**default_payload(), "RAW_NAMESPACE": "registro_raw_rerun_test", "PROCESSED_NAMESPACE": "registro_proc_rerun_test"}
+    for run, data in [("a", sf001), ("b", odd)]:
+        paths = {t: os.path.join(data, f"{t}.parquet") for t in ("empresas", "socios")}
+        try:
+            jobs.run_registry(
+                spark, payload, paths, f"{scratch_dir}/p{run}", f"{scratch_dir}/h", run, "2026-03-07 02:10:00",
+                stop_after="raw_profile",
+            )
+        except jobs.RunStopped:
+            pass
+    size = spark.table("registro_raw_rerun_test.empresas").count()
+    assert size == _raw(spark, odd, "empresas").count()
