@@ -113,3 +113,24 @@ def test_utc_date_ignores_session_zone(spark):
         assert df.select(utc_date("ts")).first()[0] == dt.date(2026, 3, 7)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_whole_int_edges(spark, ansi):
+    from cadastra.functions import is_whole_int, whole_int
+
+    values = ["+1", "-0", " 007 ", "1 1", "١", "99999999999999999999", "0x1", None]
+    assert _eval(spark, values, whole_int) == [1, 0, 7, None, None, None, None, None]
+    assert _eval(spark, values, is_whole_int) == [True, True, True, False, False, True, False, None]
+
+
+def test_decimal_comma_edges(spark, ansi):
+    got = _eval(spark, ["inf", "-Infinity", "1e999", "1,5e2", "+,5", "1,", "1d", "0x10"], decimal_comma)
+    assert got[:2] == [float("inf"), float("-inf")]
+    assert got[2] == float("inf") and got[3] == 150.0 and got[4] == 0.5 and got[5] == 1.0
+    assert got[6:] == [None, None]
+
+
+def test_mojibake_repair_leaves_latin_text_alone(spark):
+    # Made-up names already in correct Latin-1 range characters.
+    values = ["São Paulo", "Ãgua", "ÇÃO", "naïve"]
+    assert _eval(spark, values, repair_mojibake) == values
