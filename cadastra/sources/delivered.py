@@ -188,6 +188,9 @@ def read_loaded_records(spark, raw_root: str, widths: dict[str, int], load_id: s
                 F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("campos"),
             )
         )
+    if not parts:
+        schema = "arquivo string, recebido_em timestamp, linha_num bigint, entidade string, campos array<string>"
+        return spark.createDataFrame([], schema)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -4,8 +4,9 @@ Each micro-batch (``foreachBatch``) drops files already seen in earlier
 micro-batches, keeps each remaining file's first delivery, parses the lines,
 and writes under ``root``:
 
-* ``accepted/batch_id=N``   accepted lines (arquivo, recebido_em, linha_num, entidade, campos)
-* ``raw/<entity>/batch_id=N``  the positional raw records ``_c0..``
+* ``raw/<entity>/batch_id=N``  the positional raw records ``_c0..`` with the
+  file, arrival and line they came from (the accepted lines, read back by
+  ``read_accepted``)
 * ``quarantine/batch_id=N``  rejected lines with the reason
 * ``metric_history``  partner-metric snapshots (optional)
 
@@ -93,9 +94,10 @@ class LineIngest:
         try:
             accepted = delivered.accepted_lines(parsed)
             out = f"batch_id={batch_id}"
-            accepted.write.mode("overwrite").parquet(f"{self.root}/accepted/{out}")
             for entity, width in self.widths.items():
-                records = delivered.records_of(accepted, entity, width)
+                records = accepted.where(F.col("entidade") == entity).select(
+                    *[F.col("campos")[i].alias(f"_c{i}") for i in range(width)], "arquivo", "recebido_em", "linha_num"
+                )
                 records.write.mode("overwrite").parquet(f"{self.root}/raw/{entity}/{out}")
                 if self.raw_namespace:
                     self._register_raw(spark, entity, width, batch_id)
@@ -150,8 +152,12 @@ def start_line_ingest(
     return writer.start()
 
 
-def read_accepted(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/accepted").select(*delivered.ACCEPTED_COLUMNS)
+def read_accepted(spark: SparkSession, root: str, widths: dict[str, int] | None = None) -> DataFrame:
+    """Every accepted line so far, in the accepted-line shape, read back from
+    the raw records (which keep their file, arrival and line)."""
+    return delivered.read_loaded_records(spark, f"{root}/raw", widths or ENTITY_WIDTHS).select(
+        *delivered.ACCEPTED_COLUMNS
+    )
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
