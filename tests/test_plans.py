@@ -49,3 +49,13 @@ def test_partner_counts_aggregate_before_joining(spark, sf001):
     # the partner side reaches the join already aggregated per company id
     assert "HashAggregate" in plan[join_at:]
     assert plan[join_at:].count("FileScan parquet") == 2
+
+
+def test_writes_rebalance_by_default_and_repartition_only_on_request(spark, sf001):
+    from cadastra.sources.catalog import compact
+
+    df = spark.read.parquet(f"{sf001}/empresas.parquet")
+    default = compact(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RebalancePartitions" in default and "Repartition " not in default
+    fixed = compact(df, 3)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Repartition 3" in fixed
