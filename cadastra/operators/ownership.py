@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadastra.registry import COMPANY_TAX_ID
+from cadastra.session import checkpoint_root
 
 
 def ownership_edges(socios: DataFrame, empresas: DataFrame) -> DataFrame:
@@ -34,14 +35,17 @@ def ownership_edges(socios: DataFrame, empresas: DataFrame) -> DataFrame:
 
 def _pointer_jump(parents: DataFrame) -> DataFrame:
     """Every node points to its parent's parent (pointers only go down in
-    id, so this keeps a forest and halves path lengths)."""
-    up = parents.select(F.col("node").alias("_p"), F.col("parent").alias("_pp"))
-    return parents.join(up, parents["parent"] == up["_p"], "left").select(
+    id, so this keeps a forest and halves path lengths).
+
+    Only parents that have a parent of their own matter, so the members of a
+    large, settled group, which all point at its root, find no partner."""
+    moving = parents.where(F.col("parent") != F.col("node")).select(F.col("node").alias("_p"), F.col("parent").alias("_pp"))
+    return parents.join(moving, parents["parent"] == moving["_p"], "left").select(
         "node", F.coalesce("_pp", "parent").alias("parent"), "old"
     )
 
 
-def connected_components(edges: DataFrame, a: str, b: str, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """``(node, label)`` for every node of an undirected graph, label being
     the least node of its component.
 
@@ -49,10 +53,11 @@ def connected_components(edges: DataFrame, a: str, b: str, max_rounds: int = 100
     node keeps a parent pointer to a smaller or equal id; each link hooks the
     larger of its two ends' parents onto the smaller, then two pointer jumps
     flatten the trees.  Whole trees merge per round, so the number of rounds
-    grows with the logarithm of the component size, not its diameter.  Rounds
-    repeat until no pointer changes; exact for any graph, cycles and
-    self-links included.
+    grows with the logarithm of the component size, not its diameter.  Rounds repeat
+    until no pointer changes, however many it takes; exact for any
+    graph, cycles and self-links included.
     """
+    checkpoint_root(edges.sparkSession)
     links = edges.select(F.col(a).alias("u"), F.col(b).alias("v"))
     pairs = links.where(F.col("u") != F.col("v")).select(
         F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")
@@ -64,7 +69,7 @@ def connected_components(edges: DataFrame, a: str, b: str, max_rounds: int = 100
         .select("node", F.coalesce("m", "node").alias("parent"))
         .checkpoint(eager=True)
     )
-    for _ in range(max_rounds):
+    while True:
         pu = parents.select(F.col("node").alias("u"), F.col("parent").alias("pu"))
         pv = parents.select(F.col("node").alias("v"), F.col("parent").alias("pv"))
         hooks = (
@@ -82,7 +87,6 @@ def connected_components(edges: DataFrame, a: str, b: str, max_rounds: int = 100
         parents = flattened.select("node", "parent")
         if flattened.where(F.col("changed")).isEmpty():
             return parents.select("node", F.col("parent").alias("label"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def ownership_groups(edges: DataFrame) -> DataFrame:

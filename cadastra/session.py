@@ -7,9 +7,11 @@ metric-state stores) write under the folder the cluster names in
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Broadcast joins are chosen only from measured sizes: the static planner's
 # estimate (which, for example, ignores how many rows an explode emits) is
@@ -23,6 +25,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Checkpoints of iterative jobs go once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Many shuffle partitions, coalesced at run time to ~256 MB each, so one
@@ -44,15 +48,32 @@ def build_session(master: str | None = None, app_name: str = "cadastra", conf: d
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session; an error if unset."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    """The shared folder for checkpoints and intermediate tables.
+
+    It is the one the session names in ``spark.checkpoint.dir`` (or that was
+    set on the context).  Where neither is set, a session that runs in one
+    process gets a temporary folder of its own; on a cluster that is an
+    error, because executors could not share such a folder.
+    """
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            root = tempfile.mkdtemp(prefix="cadastra-checkpoints-")
+        if not root:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        sc.setCheckpointDir(root)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared folder and read back:
+    later steps share one computation and survive lost executors."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
