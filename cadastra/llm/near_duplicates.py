@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from cadastra.llm.tables import load
 from cadastra.llm.words import blocks, mix, tokenise
+from cadastra.operators.joins import broadcast_if_small
 from cadastra.operators.ownership import connected_components
 from cadastra.session import checkpoint_root, stored
 
@@ -42,8 +43,9 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: 25 bands of 5 slots: a pair of similarity 0.8 meets with probability 0.99995.
 BANDS, ROWS = 25, 5
-#: Most leaders that a bucket elects in one round (they double each round).
-LEADERS = 32
+#: Leaders that a bucket elects in one round; in the first one it elects a
+#: single leader, which settles most buckets.
+LEADERS = 128
 
 
 def _uniform(state: np.ndarray) -> np.ndarray:
@@ -149,18 +151,21 @@ def _linked(similarity: float):
 
 def _verified(edges: DataFrame, grams: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``(a, b)`` whose multisets overlap enough."""
+    keys = edges.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    grams = grams.join(broadcast_if_small(keys), "key", "left_semi")
     one = edges.join(grams.select(F.col("key").alias("a"), F.col("grams").alias("grams_a")), "a")
     both = one.join(grams.select(F.col("key").alias("b"), F.col("grams").alias("grams_b")), "b")
     return both.select("a", "b", "grams_a", "grams_b").mapInArrow(_linked(similarity), "a binary, b binary")
 
 
 def _leaders(members: DataFrame, n: int, turn: int) -> DataFrame:
-    """For each bucket with members of several classes, up to ``n`` of them,
-    picked by hashes of their keys (partial aggregation keeps a large bucket
-    out of any one task)."""
-    picks = [F.min(F.struct(F.xxhash64("key", F.lit(turn * LEADERS + i)).alias("h"), "key", "class", "n")).alias(f"l{i}") for i in range(n)]
-    open_ = members.groupBy("band").agg(F.min("class").alias("lo"), F.max("class").alias("hi"), *picks).where("lo < hi")
-    return open_.select("band", F.array_distinct(F.array(*[F.struct(f"l{i}.key", f"l{i}.class", f"l{i}.n") for i in range(n)])).alias("leaders"))
+    """For each bucket with members of several classes, up to ``n`` of them.
+    Hashes deal the members out to ``n`` places, and the least key of each
+    place leads (partial aggregation keeps a large bucket out of any one task)."""
+    open_ = members.groupBy("band").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo < hi").select("band")
+    place = F.pmod(F.xxhash64("key", F.lit(turn)), F.lit(n))
+    least = members.groupBy("band", place.alias("place")).agg(F.min(F.struct("key", "class", "n")).alias("l"))
+    return least.join(open_, "band", "left_semi").groupBy("band").agg(F.collect_list("l").alias("leaders"))
 
 
 def similar_texts(features: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -185,7 +190,7 @@ def similar_texts(features: DataFrame, similarity: float = SIMILARITY) -> DataFr
             .where(F.col("class") != F.col("l.class"))
             .where(F.least("n", "l.n") >= similarity * F.greatest("n", "l.n"))
             .select(F.least("key", "l.key").alias("a"), F.greatest("key", "l.key").alias("b"))
-            .distinct()
+            .distinct().checkpoint()
         )
         found = _verified(edges, grams, similarity).checkpoint()
         left = met.where(~F.exists("leaders", lambda x: x["key"] == F.col("key"))).select("band", "key", "n", "class")
@@ -195,7 +200,7 @@ def similar_texts(features: DataFrame, similarity: float = SIMILARITY) -> DataFr
             new = labels.select("key", F.col("class").alias("new"))
             left = left.join(new, "key", "left").select("band", "key", "n", F.coalesce("new", "class").alias("class"))
         members = left.checkpoint()
-        turn, n = turn + 1, min(2 * n, LEADERS)
+        turn, n = turn + 1, LEADERS
     return labels if labels is not None else members.select("key", "class").limit(0)
 
 
@@ -231,6 +236,21 @@ def near_duplicate_classes(
     )
 
 
+def without_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``documents`` with one row of each near-duplicate class, that with the
+    least doc_id, all columns kept; of repeated rows of that doc_id, one stays.
+    """
+    classes = near_duplicate_classes(documents, similarity)
+    extra = stored(classes.where("class_size > 1 and not doc_id <=> class_id").select("doc_id").distinct(), "near-duplicates")
+    kept = documents.join(broadcast_if_small(extra), "doc_id", "left_anti")
+    repeated = classes.where("class_size > 1").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id")
+    repeated = stored(repeated, "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    repeated = broadcast_if_small(repeated)
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents of a corpus are copies or near copies of one another?"""
     return near_duplicate_classes(load(spark, data_dir, "documents"))
