@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadastra.registry import COMPANY_TAX_ID
-from cadastra.session import checkpoint_root
+from cadastra.session import discard, stored
 
 
 def ownership_edges(socios: DataFrame, empresas: DataFrame) -> DataFrame:
@@ -57,18 +57,13 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     until no pointer changes, however many it takes; exact for any
     graph, cycles and self-links included.
     """
-    checkpoint_root(edges.sparkSession)
     links = edges.select(F.col(a).alias("u"), F.col(b).alias("v"))
-    pairs = links.where(F.col("u") != F.col("v")).select(
-        F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")
-    ).distinct().checkpoint(eager=True)
+    pairs = stored(
+        links.where(F.col("u") != F.col("v")).select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct(), "component-links"
+    )
     nodes = links.select(F.col("u").alias("node")).unionByName(links.select(F.col("v").alias("node"))).distinct()
     smallest = pairs.groupBy(F.col("v").alias("node")).agg(F.min("u").alias("m"))
-    parents = (
-        nodes.join(smallest, "node", "left")
-        .select("node", F.coalesce("m", "node").alias("parent"))
-        .checkpoint(eager=True)
-    )
+    parents = stored(nodes.join(smallest, "node", "left").select("node", F.coalesce("m", "node").alias("parent")), "component-parents")
     while True:
         pu = parents.select(F.col("node").alias("u"), F.col("parent").alias("pu"))
         pv = parents.select(F.col("node").alias("v"), F.col("parent").alias("pv"))
@@ -81,11 +76,13 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
         hooked = parents.join(hooks, "node", "left").select(
             "node", F.least("parent", F.coalesce("cand", "parent")).alias("parent"), F.col("parent").alias("old")
         )
-        flattened = _pointer_jump(_pointer_jump(hooked)).select(
-            "node", "parent", (F.col("parent") != F.col("old")).alias("changed")
-        ).checkpoint(eager=True)
-        parents = flattened.select("node", "parent")
+        flattened = stored(
+            _pointer_jump(_pointer_jump(hooked)).select("node", "parent", (F.col("parent") != F.col("old")).alias("changed")), "component-parents"
+        )
+        discard(parents)
+        parents = flattened
         if flattened.where(F.col("changed")).isEmpty():
+            discard(pairs)
             return parents.select("node", F.col("parent").alias("label"))
 
 

@@ -74,6 +74,18 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once as Parquet in the shared folder and read back:
     later steps share one computation and survive lost executors."""
-    path = new_work_dir(df.sparkSession, purpose)
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    copy = spark.read.schema(df.schema).parquet(path)
+    copy._stored_path = path
+    return copy
+
+
+def discard(copy: DataFrame) -> None:
+    """Remove the files behind a result of :func:`stored` that no later step
+    reads; other DataFrames are left alone."""
+    if path := getattr(copy, "_stored_path", None):
+        spark = copy.sparkSession
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
