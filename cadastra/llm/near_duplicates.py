@@ -37,7 +37,7 @@ from cadastra.llm.tables import load
 from cadastra.llm.words import blocks, mix, tokenise
 from cadastra.operators.joins import broadcast_if_small
 from cadastra.operators.ownership import connected_components
-from cadastra.session import checkpoint_root, stored
+from cadastra.session import discard, stored
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -173,7 +173,7 @@ def similar_texts(features: DataFrame, similarity: float = SIMILARITY) -> DataFr
     rows of ``(key, n, bands, grams)``; ``class`` is the least key in it."""
     exploded = features.where(F.col("key").isNotNull()).select(F.explode("bands").alias("band"), "key", "n")
     shared = exploded.groupBy("band").agg(F.min("key").alias("lo"), F.max("key").alias("hi")).where("lo < hi").select("band")
-    members = exploded.join(shared, "band", "left_semi").distinct().withColumn("class", F.col("key")).checkpoint()
+    members = stored(exploded.join(shared, "band", "left_semi").distinct().withColumn("class", F.col("key")), "bucket-members")
     grams = stored(
         features.join(members.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.any_value("grams").alias("grams")),
         "near-duplicate-shingles",
@@ -181,25 +181,29 @@ def similar_texts(features: DataFrame, similarity: float = SIMILARITY) -> DataFr
     labels = None
     turn, n = 0, 1
     while True:
-        leaders = _leaders(members, n, turn).checkpoint()
+        leaders = stored(_leaders(members, n, turn), "bucket-leaders")
         if leaders.isEmpty():
             break
         met = members.join(leaders, "band")
-        edges = (
+        edges = stored(
             met.select("key", "n", "class", F.explode("leaders").alias("l"))
             .where(F.col("class") != F.col("l.class"))
             .where(F.least("n", "l.n") >= similarity * F.greatest("n", "l.n"))
             .select(F.least("key", "l.key").alias("a"), F.greatest("key", "l.key").alias("b"))
-            .distinct().checkpoint()
+            .distinct(),
+            "candidate-pairs",
         )
-        found = _verified(edges, grams, similarity).checkpoint()
+        found = stored(_verified(edges, grams, similarity), "similar-pairs")
         left = met.where(~F.exists("leaders", lambda x: x["key"] == F.col("key"))).select("band", "key", "n", "class")
         if not found.isEmpty():
             known = found if labels is None else found.unionByName(labels.select(F.col("key").alias("a"), F.col("class").alias("b")))
             labels = connected_components(known, "a", "b").select(F.col("node").alias("key"), F.col("label").alias("class"))
             new = labels.select("key", F.col("class").alias("new"))
             left = left.join(new, "key", "left").select("band", "key", "n", F.coalesce("new", "class").alias("class"))
-        members = left.checkpoint()
+        rest = stored(left, "bucket-members")
+        for done in (members, leaders, edges):
+            discard(done)
+        members = rest
         turn, n = turn + 1, LEADERS
     return labels if labels is not None else members.select("key", "class").limit(0)
 
@@ -217,7 +221,6 @@ def near_duplicate_classes(
     repeated doc_ids give one row each; columns other than ``doc_id`` and
     ``text`` are ignored.
     """
-    checkpoint_root(documents.sparkSession)
     features = stored(
         documents.select("doc_id", "text").mapInArrow(
             _features(bands, rows), "doc_id long, key binary, n long, bands array<long>, grams binary"

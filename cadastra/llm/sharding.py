@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadastra.llm.tables import load
-from cadastra.session import checkpoint_root, stored
+from cadastra.session import stored
 
 SHARDS = 8
 #: Most rounds of propagation; it ends earlier once no document may move.
@@ -51,7 +51,8 @@ def propagate(linked: DataFrame, shards: int, quota: int, rounds: int = ROUNDS)
         votes = linked.groupBy("group", "label").agg(F.count(F.lit(1)).alias("n"))
         majority = votes.groupBy("group").agg(
             F.max_by("label", F.struct("n", F.xxhash64("group", "label"))).alias("to"), F.sum("n").alias("members"), F.max("n").alias("there")
-        ).checkpoint()
+        )
+        majority = stored(majority, "group-majorities")
         loads = {r["label"]: r["n"] for r in votes.groupBy("label").agg(F.sum("n").alias("n")).collect()}  # one row a shard
         moving = majority.groupBy("to").agg(F.sum(F.col("members") - F.col("there")).alias("n"))
         # A shard admits movers up to its quota, and counts on the room of
@@ -63,7 +64,7 @@ def propagate(linked: DataFrame, shards: int, quota: int, rounds: int = ROUNDS)
         whole = F.col("members") < LARGE_GROUP * quota
         ticket = F.when(whole, _share(F.lit(turn), F.col("group"))).otherwise(_share(F.lit(turn), F.col("id")))
         moved = linked.join(majority, "group").withColumn("label", F.when(ticket < share, F.col("to")).otherwise(F.col("label")))
-        linked = moved.select(*linked.columns).checkpoint()
+        linked = stored(moved.select(*linked.columns), "linked-documents")
     return linked
 
 
@@ -75,7 +76,6 @@ def assign_shards(documents: DataFrame, shards: int = SHARDS, rounds: int = ROUN
     NULL texts count as empty and have no links.  Identical rows are placed
     each for itself.  Fewer documents than shards leave some shards empty.
     """
-    checkpoint_root(documents.sparkSession)
     text = F.coalesce("text", F.lit(""))
     rows = stored(
         documents.select(
@@ -90,12 +90,12 @@ def assign_shards(documents: DataFrame, shards: int = SHARDS, rounds: int = ROUN
     total = rows.count()
     quotas = [total // shards + (i < total % shards) for i in range(shards)]
     groups = rows.where(F.col("group").isNotNull()).groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("group")
-    linked = rows.join(groups, "group", "left_semi").withColumn("label", F.pmod("id", F.lit(shards)).cast("int")).checkpoint()
+    linked = stored(rows.join(groups, "group", "left_semi").withColumn("label", F.pmod("id", F.lit(shards)).cast("int")), "linked-documents")
     linked = propagate(linked, shards, total // shards, rounds)
     single = rows.join(groups, "group", "left_anti")
 
     # Linked documents keep their shards as far as the quotas reach.
-    ranked = numbered(linked, ["label"], "id", total, "slot").checkpoint()
+    ranked = stored(numbered(linked, ["label"], "id", total, "slot"), "ranked-documents")
     quota = F.element_at(F.array(*map(F.lit, quotas)), F.col("label") + 1)
     settled = ranked.where(F.col("slot") < quota)
     taken = {r["label"]: r["n"] for r in settled.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}  # one row a shard
