@@ -27,6 +27,7 @@ throughout, however many copies there are.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -41,11 +42,11 @@ from cadastra.session import discard, stored
 
 SHINGLE = 5
 SIMILARITY = 0.8
-#: 25 bands of 5 slots: a pair of similarity 0.8 meets with probability 0.99995.
-BANDS, ROWS = 25, 5
-#: Leaders that a bucket elects in one round; in the first one it elects a
-#: single leader, which settles most buckets.
-LEADERS = 128
+#: 23 bands of 6 slots: a pair of similarity 0.8 meets with probability 0.999.
+BANDS, ROWS = 23, 6
+#: Leaders that a bucket elects in a round (the first one, which settles most
+#: buckets, has one); a small bucket elects more, for about COMPARISONS pairs.
+LEADERS, COMPARISONS = 8, 1024
 
 
 def _uniform(state: np.ndarray) -> np.ndarray:
@@ -82,14 +83,15 @@ def signatures(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, n_texts
     return best.reshape(n_texts, slots)
 
 
-FEATURES = [("key", pa.binary()), ("n", pa.int64()), ("bands", pa.list_(pa.int64())), ("grams", pa.binary())]
+FEATURES = [("key", pa.binary()), ("n", pa.int64()), ("bands", pa.list_(pa.int64())), ("grams", pa.list_(pa.int32()))]
 
 
 def text_features(texts: list[str | None], bands: int, rows: int, weighted: bool = True) -> list[pa.Array]:
     """What the search needs of each text, as the columns of ``FEATURES``:
-    ``key`` is the same for texts of the same words, ``grams`` are the sorted
-    hashes of the shingles and ``n`` their number.  Unweighted, a shingle
-    counts once however often it occurs.  All are NULL for a text without words."""
+    ``key`` is the same for texts of the same words (NULL without words), and
+    ``grams`` has a hash for each of the ``n`` shingles, where the second, third
+    ... of equal ones differ, so that common hashes count the overlap of the
+    multisets.  Unweighted, a shingle counts once however often it occurs."""
     words = tokenise(texts)
     grams = words.shingles(SHINGLE)
     order = np.lexsort((grams.hash, grams.text))
@@ -109,13 +111,14 @@ def text_features(texts: list[str | None], bands: int, rows: int, weighted: bool
     place = np.arange(len(words.hash), dtype=np.uint64) - words.first[words.text].astype(np.uint64)
     sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(words.hash + mix(place + np.uint64(s))))]) for s in (1, 1 << 40)]
     keys = np.stack([s[words.first[1:]] - s[words.first[:-1]] for s in sums], axis=1)
-    small = (value >> np.uint64(32)).astype(np.uint32)
+    again = np.arange(len(text)) - np.repeat(begins, count)
+    tagged = (mix(value + again.astype(np.uint64)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
     some = np.diff(first) > 0
     return [
         pa.array([k.tobytes() if s else None for k, s in zip(keys, some)], pa.binary()),
         pa.array(np.diff(first)),
         pa.array([b if s else None for b, s in zip(h, some)], pa.list_(pa.int64())),
-        pa.array([small[a:b].tobytes() if b > a else None for a, b in zip(first[:-1], first[1:])], pa.binary()),
+        pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(tagged)),
     ]
 
 
@@ -130,42 +133,28 @@ def _features(bands: int, rows: int):
     return run
 
 
-def overlap(a: bytes, b: bytes) -> float:
-    """Weighted Jaccard similarity of two multisets of sorted uint32 values."""
-    x, cx = np.unique(np.frombuffer(a, dtype=np.uint32), return_counts=True)
-    y, cy = np.unique(np.frombuffer(b, dtype=np.uint32), return_counts=True)
-    _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
-    common = int(np.minimum(cx[i], cy[j]).sum())
-    return common / (len(a) // 4 + len(b) // 4 - common)
-
-
-def _linked(similarity: float):
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = batch.column("grams_a"), batch.column("grams_b")
-            keep = pa.array([overlap(x.as_buffer(), y.as_buffer()) >= similarity for x, y in zip(a, b)], pa.bool_())
-            yield batch.select(["a", "b"]).filter(keep)
-
-    return run
-
-
 def _verified(edges: DataFrame, grams: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``(a, b)`` whose multisets overlap enough."""
+    """The pairs of ``edges`` whose multisets overlap enough."""
     keys = edges.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     grams = grams.join(broadcast_if_small(keys), "key", "left_semi")
     one = edges.join(grams.select(F.col("key").alias("a"), F.col("grams").alias("grams_a")), "a")
     both = one.join(grams.select(F.col("key").alias("b"), F.col("grams").alias("grams_b")), "b")
-    return both.select("a", "b", "grams_a", "grams_b").mapInArrow(_linked(similarity), "a binary, b binary")
+    common = both.withColumn("common", F.size(F.array_intersect("grams_a", "grams_b")))
+    return common.where(F.col("common") >= similarity * (F.size("grams_a") + F.size("grams_b") - F.col("common"))).select("a", "b", "low", "high")
 
 
-def _leaders(members: DataFrame, n: int, turn: int) -> DataFrame:
-    """For each bucket with members of several classes, up to ``n`` of them.
-    Hashes deal the members out to ``n`` places, and the least key of each
-    place leads (partial aggregation keeps a large bucket out of any one task)."""
-    open_ = members.groupBy("band").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo < hi").select("band")
-    place = F.pmod(F.xxhash64("key", F.lit(turn)), F.lit(n))
-    least = members.groupBy("band", place.alias("place")).agg(F.min(F.struct("key", "class", "n")).alias("l"))
-    return least.join(open_, "band", "left_semi").groupBy("band").agg(F.collect_list("l").alias("leaders"))
+def _leaders(members: DataFrame, first: bool) -> DataFrame:
+    """The leaders of each bucket with members of several classes: one at
+    first, then all members of a small bucket and a few of a large one, so
+    comparisons grow with the members, not their square.  Hashes deal the
+    classes out to places, and the least key of each place leads: so the few
+    members outside a large class lead soon, and their bucket closes.  Partial
+    aggregation keeps a large bucket out of any one task."""
+    open_ = members.groupBy("band").agg(F.min("class").alias("lo"), F.max("class").alias("hi"), F.count(F.lit(1)).alias("size")).where("lo < hi")
+    places = F.lit(1) if first else F.greatest(F.lit(LEADERS), F.floor(COMPARISONS / F.col("size")))
+    spread = members.join(open_.select("band", places.cast("int").alias("places")), "band")
+    least = spread.groupBy("band", F.pmod(F.xxhash64("class", F.col("places")), F.col("places")).alias("place")).agg(F.min(F.struct("key", "class", "n")).alias("l"))
+    return least.groupBy("band").agg(F.collect_list("l").alias("leaders"))
 
 
 def similar_texts(features: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -178,10 +167,9 @@ def similar_texts(features: DataFrame, similarity: float = SIMILARITY) -> DataFr
         features.join(members.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.any_value("grams").alias("grams")),
         "near-duplicate-shingles",
     )
-    labels = None
-    turn, n = 0, 1
+    links, first = [], True
     while True:
-        leaders = stored(_leaders(members, n, turn), "bucket-leaders")
+        leaders = stored(_leaders(members, first), "bucket-leaders")
         if leaders.isEmpty():
             break
         met = members.join(leaders, "band")
@@ -189,23 +177,26 @@ def similar_texts(features: DataFrame, similarity: float = SIMILARITY) -> DataFr
             met.select("key", "n", "class", F.explode("leaders").alias("l"))
             .where(F.col("class") != F.col("l.class"))
             .where(F.least("n", "l.n") >= similarity * F.greatest("n", "l.n"))
-            .select(F.least("key", "l.key").alias("a"), F.greatest("key", "l.key").alias("b"))
+            .select(
+                F.least("key", "l.key").alias("a"), F.greatest("key", "l.key").alias("b"),
+                F.least("class", "l.class").alias("low"), F.greatest("class", "l.class").alias("high"),
+            )
             .distinct(),
             "candidate-pairs",
         )
         found = stored(_verified(edges, grams, similarity), "similar-pairs")
+        links.append(found.select("a", "b"))
+        # Linked classes merge, one step a round.  Chains of links may take
+        # more rounds to merge fully; until then their buckets stay open.
+        merged = found.groupBy(F.col("high").alias("class")).agg(F.min("low").alias("into"))
         left = met.where(~F.exists("leaders", lambda x: x["key"] == F.col("key"))).select("band", "key", "n", "class")
-        if not found.isEmpty():
-            known = found if labels is None else found.unionByName(labels.select(F.col("key").alias("a"), F.col("class").alias("b")))
-            labels = connected_components(known, "a", "b").select(F.col("node").alias("key"), F.col("label").alias("class"))
-            new = labels.select("key", F.col("class").alias("new"))
-            left = left.join(new, "key", "left").select("band", "key", "n", F.coalesce("new", "class").alias("class"))
-        rest = stored(left, "bucket-members")
+        rest = stored(left.join(merged, "class", "left").select("band", "key", "n", F.coalesce("into", "class").alias("class")), "bucket-members")
         for done in (members, leaders, edges):
             discard(done)
-        members = rest
-        turn, n = turn + 1, LEADERS
-    return labels if labels is not None else members.select("key", "class").limit(0)
+        members, first = rest, False
+    if not links:
+        return members.select("key", "class")  # no bucket, so no member
+    return connected_components(reduce(DataFrame.unionByName, links), "a", "b").select(F.col("node").alias("key"), F.col("label").alias("class"))
 
 
 def near_duplicate_classes(
@@ -223,7 +214,7 @@ def near_duplicate_classes(
     """
     features = stored(
         documents.select("doc_id", "text").mapInArrow(
-            _features(bands, rows), "doc_id long, key binary, n long, bands array<long>, grams binary"
+            _features(bands, rows), "doc_id long, key binary, n long, bands array<long>, grams array<int>"
         ),
         "near-duplicate-features",
     )

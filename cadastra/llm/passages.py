@@ -69,7 +69,7 @@ def repeated_passages(
     or in repeated rows of one doc_id, does not count.
     """
     hashed = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    columns = "doc_id long, text_hash long, line int, place int, n_words long, key binary, n long, bands array<long>, grams binary"
+    columns = "doc_id long, text_hash long, line int, place int, n_words long, key binary, n long, bands array<long>, grams array<int>"
     paragraphs = stored(hashed.mapInArrow(_paragraphs(bands_for(similarity, ROWS), ROWS, min_paragraph), columns), "paragraphs")
     labels = similar_texts(paragraphs, similarity)
     texts = paragraphs.groupBy("key").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"))
