@@ -182,6 +182,7 @@ class Compliance(ScalarMetric):
         pred = F.expr(self.predicate) if isinstance(self.predicate, str) else self.predicate
         try:
             df.select(pred.cast("boolean")).schema
+            df.agg(F.count_if(pred.cast("boolean"))).schema  # an aggregate is no predicate
         except AnalysisException as exc:
             missing = "UNRESOLVED_COLUMN" in str(exc) or "cannot be resolved" in str(exc)
             raise MetricFailure("missing_column" if missing else "invalid_predicate") from exc

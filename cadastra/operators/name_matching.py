@@ -4,10 +4,9 @@ accent and encoding differences.
 1. Every name is normalised in the JVM: UTF-8-read-as-Latin-1 text is
    repaired, accents are stripped, case, punctuation and spacing are
    ignored.
-2. Candidate links come from one-deletion neighbourhoods (the symmetric
-   delete idea): two names within one insertion, deletion or substitution
-   of each other share a string obtained by deleting at most one character
-   from each.  Only names sharing the partner tax id (or both without one)
+2. Names are linked if one insertion, deletion or substitution turns one
+   into the other: a substitution by what is left without the character at
+   one place, an insertion or deletion by the shorter name itself.  Only names sharing the partner tax id (or both without one)
    are compared, so a common name never links different tax ids.
 3. Inside each shared-variant group every name is linked to the group's
    least name (a star, one edge per member), never to every other member,
@@ -26,25 +25,30 @@ from pyspark.sql import functions as F
 from cadastra.functions import repair_mojibake, squash_space, strip_accents
 from cadastra.operators.joins import broadcast_if_small
 from cadastra.operators.ownership import connected_components
-
-MIN_FUZZY_LENGTH = 6
+from cadastra.session import checkpoint_root, stored
 
 
 def match_key(c) -> F.Column:
-    """Name as compared: repaired, accents stripped, upper case, letters,
-    digits and single spaces only."""
+    """Name as compared: repaired, accents stripped, upper case, letters and
+    digits of any script and single spaces only."""
     cleaned = F.upper(strip_accents(repair_mojibake(c)))
-    return squash_space(F.regexp_replace(cleaned, r"[^A-Z0-9 ]", " "))
+    return squash_space(F.regexp_replace(cleaned, r"[^\p{L}\p{N} ]", " "))
+
 
+def edit_keys(name: F.Column) -> F.Column:
+    """``(place, text, own)`` keys by which names one edit apart meet.
 
-def deletion_variants(name: F.Column) -> F.Column:
-    """The name itself and every string made by deleting one character."""
+    Names that differ in the character at one place share the rest and that
+    place.  A name with one character more meets the shorter name itself, at
+    place 0; ``own`` marks the shorter one."""
     n = F.length(name)
-    dropped = F.transform(
+    shortened = F.transform(
         F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: F.concat(name.substr(F.lit(1), i - 1), name.substr(i + 1, n)),
+        lambda i: F.struct(i.alias("place"), F.concat(name.substr(F.lit(1), i - 1), name.substr(i + 1, n)).alias("text"), F.lit(False).alias("own")),
     )
-    return F.array_union(F.array(name), dropped)
+    longer = F.array_distinct(F.transform(shortened, lambda k: F.struct(F.lit(0).alias("place"), k["text"].alias("text"), F.lit(False).alias("own"))))
+    itself = F.array(F.struct(F.lit(0).alias("place"), name.alias("text"), F.lit(True).alias("own")))
+    return F.concat(itself, longer, shortened)
 
 
 def name_clusters(partners: DataFrame, name_col: str = "_c2", id_col: str = "_c3") -> DataFrame:
@@ -54,12 +58,13 @@ def name_clusters(partners: DataFrame, name_col: str = "_c2", id_col: str = "_c3
     ``nome_normalizado``, ``grupo`` (least ``tax id|match key`` of the
     cluster) and ``linhas`` (partner rows with that raw name and id).
     """
+    checkpoint_root(partners.sparkSession)
     names = (
         partners.where(F.col(name_col).isNotNull())
         .groupBy(F.col(id_col).alias("cnpj_ou_cpf_do_socio"), F.col(name_col).alias("nome_do_socio_ou_razao_social"))
         .agg(F.count(F.lit(1)).alias("linhas"))
         .withColumn("nome_normalizado", match_key(F.col("nome_do_socio_ou_razao_social")))
-        .withColumn("node", F.concat_ws("|", F.coalesce("cnpj_ou_cpf_do_socio", F.lit("")), "nome_normalizado"))
+        .withColumn("node", F.concat_ws("|", F.coalesce("cnpj_ou_cpf_do_socio", F.lit("")), F.coalesce(F.nullif("nome_normalizado", F.lit("")), "nome_do_socio_ou_razao_social")))
         .checkpoint(eager=True)
     )
     nodes = names.select(
@@ -69,20 +74,20 @@ def name_clusters(partners: DataFrame, name_col: str = "_c2", id_col: str = "_c3
     # needs no variants at all.
     crowded = nodes.groupBy("tax").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= 2).select("tax")
     nodes = nodes.join(crowded, "tax", "left_semi")
-    fuzzy = F.length("nome_normalizado") >= MIN_FUZZY_LENGTH
-    keys = F.when(fuzzy, deletion_variants(F.col("nome_normalizado"))).otherwise(F.array("nome_normalizado"))
-    variants = nodes.select("node", "tax", F.explode(keys).alias("variant"))
-    # Only variants shared by two or more names link anything; they are few,
-    # so the join back is a broadcast when a count proves them small, and a
+    keyed = nodes.where(F.length("nome_normalizado") > 0).select("node", "tax", F.explode(edit_keys(F.col("nome_normalizado"))).alias("k"))
+    variants = stored(keyed.select("node", "tax", "k.place", "k.text", "k.own"), "name-variants")
+    # Only keys shared by two or more names link anything; they are few, so
+    # the join back is a broadcast when a count proves them small, and a
     # sort-merge join (never an estimated broadcast) otherwise.
     shared = (
-        variants.groupBy("tax", "variant")
-        .agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n"))
+        variants.groupBy("tax", "place", "text")
+        .agg(F.min("node").alias("least"), F.min(F.when(F.col("own"), F.col("node"))).alias("itself"), F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= 2)
-        .drop("n")
+        .select("tax", "place", "text", F.when(F.col("place") == 0, F.col("itself")).otherwise(F.col("least")).alias("hub"))
+        .where(F.col("hub").isNotNull())
     )
     edges = (
-        variants.join(broadcast_if_small(shared, otherwise="merge"), ["tax", "variant"])
+        variants.join(broadcast_if_small(shared, otherwise="merge"), ["tax", "place", "text"])
         .where(F.col("node") != F.col("hub"))
         .select(F.col("node").alias("a"), F.col("hub").alias("b"))
         .distinct()

@@ -41,10 +41,10 @@ PROCESSED_DATABASE = "registro_processed"
 METRICS_REPOSITORY = "metricas-qualidade/"
 
 # Masked person tax id, e.g. ***123456**; the all-zero mask means "none".
-MASKED_PERSON_ID = r"^\*\*\*[0-9]{6}\*\*$"
+MASKED_PERSON_ID = r"^\*\*\*[0-9]{6}\*\*\z"
 NO_REPRESENTATIVE = "***000000**"
 # A company partner's tax id: 14 digits, the first 8 being its base id.
-COMPANY_TAX_ID = r"^[0-9]{14}$"
+COMPANY_TAX_ID = r"^[0-9]{14}\z"
 
 
 def namespace(payload: dict, zone: str) -> str:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import contextlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _quote(name: str) -> str:
@@ -74,33 +75,51 @@ def publish(
     ``mode='replace_partitions'`` replaces only the partitions present in
     ``df`` (a rerun of a load date), leaving other dates untouched; Spark's
     commit protocol keeps files of an interrupted write out of sight.
-    ``num_files`` bounds the files per partition folder (see ``compact``).
+    Columns that the table lacks are added to it, and columns that ``df``
+    lacks are NULL.  ``num_files`` bounds the files per partition folder (see
+    ``compact``).
     """
+    if mode not in ("append", "replace_partitions"):
+        raise ValueError(f"unknown publish mode {mode!r}")
     spark = df.sparkSession
     ensure_namespace(spark, namespace)
     name = f"{_quote(namespace)}.{_quote(table)}"
-    out = compact(df, num_files)
     if not spark.catalog.tableExists(f"{namespace}.{table}"):
-        writer = out.write.format("parquet").partitionBy(*partition_keys).option("path", path).mode("append")
-        if max_records_per_file:
-            writer = writer.option("maxRecordsPerFile", max_records_per_file)
-        writer.saveAsTable(f"{namespace}.{table}")
-    else:
-        columns = spark.table(name).columns
-        writer = out.select(*columns).write
-        if max_records_per_file:
-            writer = writer.option("maxRecordsPerFile", max_records_per_file)
-        if mode == "replace_partitions":
-            with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-                writer.insertInto(name, overwrite=True)
-        elif mode == "append":
-            writer.insertInto(name, overwrite=False)
-        else:
-            raise ValueError(f"unknown publish mode {mode!r}")
+        _create_partitioned(spark, name, df, path, partition_keys)
+    known = spark.table(name).columns
+    if new := [f for f in df.schema if f.name not in known]:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_columns(new)})")
+    fields = {f.name: f for f in spark.table(name).schema}
+    filled = [F.col(_quote_column(c)) if c in df.columns else F.lit(None).cast(f.dataType).alias(c) for c, f in fields.items()]
+    writer = compact(df, num_files).select(*filled).write
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", max_records_per_file)
+    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        writer.insertInto(name, overwrite=mode == "replace_partitions")
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
 
+def _quote_column(name: str) -> str:
+    return f"`{name}`"
+
+
+def _columns(fields) -> str:
+    return ", ".join(f"{_quote_column(f.name)} {f.dataType.simpleString()}" for f in fields)
+
+
+def _create_partitioned(spark: SparkSession, name: str, df: DataFrame, path: str, partition_keys: list[str]) -> None:
+    """An entry for the table at ``path``.  Nothing is written, and partitions
+    that lie there already, from a catalog that has since gone, are taken over."""
+    ordered = [f for f in df.schema if f.name not in partition_keys] + [df.schema[k] for k in partition_keys]
+    keys = ", ".join(map(_quote_column, partition_keys))
+    location = path.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} ({_columns(ordered)}) USING parquet PARTITIONED BY ({keys}) LOCATION '{location}'")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        spark.catalog.recoverPartitions(name)
+
+
 @contextlib.contextmanager
 def session_conf(spark: SparkSession, key: str, value: str):
     """Set a session setting for one write and restore it afterwards."""
@@ -121,9 +140,8 @@ def compact(df: DataFrame, num_files: int | None = None) -> DataFrame:
     ``num_files`` set: a round-robin shuffle into that many tasks, so each
     partition folder of a single-date load gets at most that many files
     (1 reproduces a one-file-per-table layout, at the cost of one writer task).
-    Unset: a ``rebalance`` hint, letting adaptive execution size the write
-    tasks from runtime statistics, which scales with the data.
+    Unset: the tasks that made the rows write them, without a shuffle.
     """
     if num_files:
         return df.repartition(int(num_files))
-    return df.hint("rebalance")
+    return df

@@ -34,16 +34,13 @@ class LatestUpsert:
         # Materialised once (reliably, in the checkpoint folder) since it is
         # read twice: for the touched runs and for the merge.
         changes = changes.select(*HISTORY_COLUMNS).checkpoint(eager=True)
-        # The runs touched by one micro-batch are few; with the table's
-        # partitions in the catalog, reading them lists only those folders.
-        touched = [r[0] for r in changes.select("run_id").distinct().collect()]
-        if not touched:
+        if changes.isEmpty():
             return
         ordered = [c for c in HISTORY_COLUMNS if c != "run_id"] + ["run_id"]
         if not spark.catalog.tableExists(self.table):
             changes.select(*ordered).write.partitionBy("run_id").option("path", self.table_path).saveAsTable(self.table)
             return
-        stored = spark.table(self.table).where(F.col("run_id").isin(touched)).select(*HISTORY_COLUMNS)
+        stored = spark.table(self.table).join(changes.select("run_id").distinct(), "run_id", "left_semi").select(*HISTORY_COLUMNS)
         kept = stored.join(changes.select(*RECORD_KEY), RECORD_KEY, "left_anti")
         merged = kept.unionByName(changes).checkpoint(eager=True)
         with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 
-from cadastra.operators.name_matching import MIN_FUZZY_LENGTH, name_clusters
+from cadastra.operators.name_matching import name_clusters
 
 
 def _key(name: str) -> str:
@@ -14,18 +14,18 @@ def _key(name: str) -> str:
         fixed = name
     nfd = unicodedata.normalize("NFD", fixed)
     plain = "".join(c for c in nfd if not unicodedata.combining(c)).upper()
-    plain = "".join(c if ("A" <= c <= "Z" or "0" <= c <= "9" or c == " ") else " " for c in plain)
+    plain = "".join(c if unicodedata.category(c)[0] in "LN" or c == " " else " " for c in plain)
     return " ".join(plain.split())
 
 
-def _deletions(s: str) -> set[str]:
-    return {s} | {s[:i] + s[i + 1:] for i in range(len(s))}
-
-
 def _linked(a: str, b: str) -> bool:
-    if len(a) < MIN_FUZZY_LENGTH or len(b) < MIN_FUZZY_LENGTH:
-        return a == b
-    return bool(_deletions(a) & _deletions(b))
+    """Edit distance of one or less, by the full table of distances."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row, before = [i], row
+        for j, y in enumerate(b, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
+    return row[-1] <= 1
 
 
 def brute_force(rows):
@@ -64,6 +64,11 @@ def test_clusters_match_all_pairs(spark):
         (None, "FOREIGN CORP."),
         (None, "ANA"),
         (None, "ANNA"),
+        (None, "株式会社山田"),
+        (None, "ООО РОМАШКА"),
+        (None, "ООО РОМАШКИ"),
+        ("***444444**", "ABCDEFGH"),
+        ("***444444**", "BCDEFGHI"),
         ("***333333**", None),
     ]
     df = spark.createDataFrame(rows, "_c3 string, _c2 string")
@@ -76,4 +81,4 @@ def test_clusters_match_all_pairs(spark):
     assert by_name[("***111111**", "JOSÉ DA SILVA")] == by_name[("***111111**", "JOSÃ\u0089 DA SILVA")]
     assert by_name[("***111111**", "JOSÉ DA SILVA")] == by_name[("***111111**", "JOSE DA SILVVA")]
     assert by_name[("***111111**", "JOSÉ DA SILVA")] != by_name[("***222222**", "JOSE DA SILVA")]
-    assert by_name[(None, "ANA")] != by_name[(None, "ANNA")]
+    assert by_name[(None, "ANA")] == by_name[(None, "ANNA")]

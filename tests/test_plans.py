@@ -51,11 +51,10 @@ def test_partner_counts_aggregate_before_joining(spark, sf001):
     assert plan[join_at:].count("FileScan parquet") == 2
 
 
-def test_writes_rebalance_by_default_and_repartition_only_on_request(spark, sf001):
+def test_writes_shuffle_only_on_request(spark, sf001):
     from cadastra.sources.catalog import compact
 
     df = spark.read.parquet(f"{sf001}/empresas.parquet")
-    default = compact(df)._jdf.queryExecution().optimizedPlan().toString()
-    assert "RebalancePartitions" in default and "Repartition " not in default
-    fixed = compact(df, 3)._jdf.queryExecution().optimizedPlan().toString()
-    assert "Repartition 3" in fixed
+    plan = lambda x: x._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan(compact(df))
+    assert "Exchange" in plan(compact(df, 3))
