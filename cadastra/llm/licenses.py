@@ -5,6 +5,8 @@ edits are allowed, by length of the phrase.  A phrase cut into ``k + 1``
 pieces has at least one piece intact wherever it occurs with ``k`` edits or
 fewer, so one automaton over all pieces locates the candidates, and only
 there a bounded-error match verifies the edits and gives the exact span.
+Long phrases are cut into ``k + 2`` pieces, of which two must be intact and
+about as far apart as in the phrase, so common words start few matches.
 """
 
 from __future__ import annotations
@@ -43,6 +45,8 @@ NOTICES = {
     "released into the public domain": "public-domain",
     "all rights reserved": "all-rights-reserved",
 }
+#: From so many edits on, a candidate needs two intact pieces.
+TWO_PIECES = 4
 #: One edit is allowed for so many characters of a phrase.
 LETTERS_PER_EDIT = 8
 
@@ -61,7 +65,8 @@ def _compiled(search: Search):
     pieces, patterns = {}, {}
     for phrase, _ in search.phrases:
         edits = len(phrase) // search.letters_per_edit
-        cuts = [len(phrase) * i // (edits + 1) for i in range(edits + 2)]
+        n = edits + 1 + (edits >= TWO_PIECES)
+        cuts = [len(phrase) * i // n for i in range(n + 1)]
         for a, b in zip(cuts, cuts[1:]):
             pieces.setdefault(phrase[a:b], []).append((phrase, a, edits))
         patterns[phrase] = regex.compile(rf"(?b)(?<= )(?:{regex.escape(phrase, literal_spaces=True)}){{e<={edits}}}(?= )")
@@ -78,14 +83,18 @@ def find_notices(words: list[bytes], search: Search) -> list[tuple[str, str, int
     out: it is a part or a variant of it."""
     text = f" {b' '.join(words).decode('utf-8', 'surrogatepass')} "
     automaton, patterns = _compiled(search)
-    exact, candidates = set(), set()
+    exact, candidates, seen = set(), set(), {}
     for end, (size, places) in automaton.iter(text):
         for phrase, offset, edits in places:
             start = end + 1 - size - offset
             if text[start - 1 : start + len(phrase) + 1] == f" {phrase} " and start > 0:
                 exact.add((start, start + len(phrase), phrase, 0))
             elif edits:
-                candidates.add((phrase, max(0, start - edits - 1), start + len(phrase) + edits + 1))
+                # Earlier pieces count as long as this one may be in the same place.
+                recent = [(a, o) for a, o in seen.get(phrase, ()) if a >= end - len(phrase) - 2 * edits]
+                if edits < TWO_PIECES or any(o != offset and abs(a - start) <= edits for a, o in recent):
+                    candidates.add((phrase, max(0, start - edits - 1), start + len(phrase) + edits + 1))
+                seen[phrase] = [*recent, (start, offset)]
     found = set()
     for phrase, start, end in candidates:
         if m := patterns[phrase].search(text, start, end):

@@ -133,6 +133,8 @@ def test_license_notices():
     assert find("The MIT License; mit-license") == [("mit", "mit license", 1, 2, 0), ("mit", "mit license", 3, 2, 0)]
     assert find("under the GNU Genral Public Licence") == [("gpl", "gnu general public license", 2, 4, 2)]
     assert find("permit licensed, accc by") == []
+    text = "Permision is herby granted, free of charg, to any persn obtaining a copi"
+    assert [n[0] for n in find(f"binary and use {text} of it")] == ["mit"]
 
 
 def test_repeated_passages(spark):
