@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadastra.registry import COMPANY_TAX_ID
-from cadastra.session import discard, stored
+from cadastra.session import checkpoint_root, discard, stored
 
 
 def ownership_edges(socios: DataFrame, empresas: DataFrame) -> DataFrame:
@@ -120,6 +120,7 @@ def ultimate_controllers(edges: DataFrame) -> DataFrame:
     Without cycles the rounds stop as soon as nothing moves, after about
     log2 of the longest chain.
     """
+    checkpoint_root(edges.sparkSession)
     owner = main_owner(edges)
     nodes = (
         edges.select(F.col("cnpj_basico").alias("node"))
