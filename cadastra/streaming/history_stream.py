@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cadastra.operators.history import HISTORY_COLUMNS, RECORD_KEY
 from cadastra.sources.catalog import session_conf
+from cadastra.session import checkpoint_root
 
 
 class LatestUpsert:
@@ -31,6 +32,7 @@ class LatestUpsert:
 
     def __call__(self, changes: DataFrame, batch_id: int) -> None:
         spark = changes.sparkSession
+        checkpoint_root(spark)
         # Materialised once (reliably, in the checkpoint folder) since it is
         # read twice: for the touched runs and for the merge.
         changes = changes.select(*HISTORY_COLUMNS).checkpoint(eager=True)
