@@ -16,10 +16,12 @@ more, and a class is a set of documents linked by such pairs.
 * **Bands** of slots put similar documents in common buckets.
 * **Verification** counts the true overlap of the multisets.
 
-Buckets of any size are searched without listing their pairs: in each round
-every open bucket elects leaders, which are compared with the members that
-are not yet in their class and then leave the bucket.  A bucket closes when
-its members share one class, so every pair that meets in a bucket ends up
+Buckets of any size are searched without listing their pairs.  First, every
+member is compared with the one that leads its bucket, which settles most
+buckets.  Where members of several classes are left, the largest class and
+the others are cut into chunks of bounded size, and each task compares two
+chunks at once, as a product of matrices; members of the largest class are
+not compared with each other.  So every pair that meets in a bucket ends up
 compared or in one class.  Texts with the same words count as one node
 throughout, however many copies there are.
 """
@@ -27,11 +29,10 @@ throughout, however many copies there are.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastra.llm.tables import load
@@ -44,9 +45,10 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: 23 bands of 6 slots: a pair of similarity 0.8 meets with probability 0.999.
 BANDS, ROWS = 23, 6
-#: Leaders that a bucket elects in a round (the first one, which settles most
-#: buckets, has one); a small bucket elects more, for about COMPARISONS pairs.
-LEADERS, COMPARISONS = 8, 1024
+#: The most texts, and about the most shingles, in a chunk of a large bucket.
+CHUNK_TEXTS, CHUNK_SHINGLES = 512, 2_000_000
+#: Shingles counted at once when chunks are compared.
+SLAB = 4096
 
 
 def _uniform(state: np.ndarray) -> np.ndarray:
@@ -133,70 +135,125 @@ def _features(bands: int, rows: int):
     return run
 
 
+def _of(grams: DataFrame, keys: DataFrame) -> DataFrame:
+    """The shingles of these texts alone."""
+    return grams.join(broadcast_if_small(keys.distinct()), "key", "left_semi")
+
+
 def _verified(edges: DataFrame, grams: DataFrame, similarity: float) -> DataFrame:
     """The pairs of ``edges`` whose multisets overlap enough."""
-    keys = edges.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    grams = grams.join(broadcast_if_small(keys), "key", "left_semi")
+    grams = _of(grams, edges.select(F.explode(F.array("a", "b")).alias("key")))
     one = edges.join(grams.select(F.col("key").alias("a"), F.col("grams").alias("grams_a")), "a")
     both = one.join(grams.select(F.col("key").alias("b"), F.col("grams").alias("grams_b")), "b")
     common = both.withColumn("common", F.size(F.array_intersect("grams_a", "grams_b")))
-    return common.where(F.col("common") >= similarity * (F.size("grams_a") + F.size("grams_b") - F.col("common"))).select("a", "b", "low", "high")
+    return common.where(F.col("common") >= similarity * (F.size("grams_a") + F.size("grams_b") - F.col("common"))).select("a", "b")
+
+
+def overlaps(owner: np.ndarray, grams: np.ndarray, n_texts: int) -> np.ndarray:
+    """How many shingles each two of ``n_texts`` texts have in common, where
+    text ``owner[i]`` has the shingle ``grams[i]``."""
+    _, column, count = np.unique(grams, return_inverse=True, return_counts=True)
+    shared = count[column] > 1
+    column, owner = (np.cumsum(count > 1) - 1)[column[shared]], owner[shared]
+    order = np.argsort(column)
+    column, owner = column[order], owner[order]
+    common = np.zeros((n_texts, n_texts), dtype=np.float32)
+    for begin in range(0, int(column[-1]) + 1 if len(column) else 0, SLAB):
+        lo, hi = np.searchsorted(column, [begin, begin + SLAB])
+        has = np.zeros((n_texts, min(SLAB, column[-1] + 1 - begin)), dtype=np.float32)
+        has[owner[lo:hi], column[lo:hi] - begin] = 1
+        common += has @ has.T
+    return common
+
+
+def _linked(similarity: float):
+    """The similar texts of one block, as links that join all that belong
+    together: fewer links than texts."""
+
+    def run(block: pa.Table) -> pa.Table:
+        key, grams = block.column("key").to_pylist(), block.column("grams").combine_chunks()
+        size = grams.value_lengths().to_numpy()
+        common = overlaps(np.repeat(np.arange(len(key)), size), grams.flatten().to_numpy(), len(key))
+        similar = common >= similarity * (size[:, None] + size[None, :] - common)
+        unseen, a, b = np.ones(len(key), dtype=bool), [], []
+        for start in range(len(key)):
+            reached = [start] if unseen[start] else []
+            unseen[start] = False
+            while reached:
+                one = reached.pop()
+                new = np.flatnonzero(similar[one] & unseen).tolist()
+                unseen[new] = False
+                reached += new
+                a += [key[one]] * len(new)
+                b += [key[i] for i in new]
+        return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
+
+    return run
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """Rows ``(band, i, j, key)``: the texts to compare with one another in
+    block ``i, j`` of a bucket, from members ``(band, key, n, class)``.
 
+    Buckets of one class need no block.  In others, the chunks of the largest
+    class meet those of all other classes, which also meet one another.
+    """
+    classes = members.groupBy("band", "class").agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("shingles"))
+    buckets = classes.groupBy("band").agg(
+        F.max(F.struct("texts", "shingles", "class")).alias("main"), F.sum("texts").alias("texts"), F.sum("shingles").alias("shingles")
+    )
+
+    def chunks(texts: Column, shingles: Column) -> Column:
+        return F.ceil(F.greatest(texts / CHUNK_TEXTS, shingles / CHUNK_SHINGLES))
 
-def _leaders(members: DataFrame, first: bool) -> DataFrame:
-    """The leaders of each bucket with members of several classes: one at
-    first, then all members of a small bucket and a few of a large one, so
-    comparisons grow with the members, not their square.  Hashes deal the
-    classes out to places, and the least key of each place leads: so the few
-    members outside a large class lead soon, and their bucket closes.  Partial
-    aggregation keeps a large bucket out of any one task."""
-    open_ = members.groupBy("band").agg(F.min("class").alias("lo"), F.max("class").alias("hi"), F.count(F.lit(1)).alias("size")).where("lo < hi")
-    places = F.lit(1) if first else F.greatest(F.lit(LEADERS), F.floor(COMPARISONS / F.col("size")))
-    spread = members.join(open_.select("band", places.cast("int").alias("places")), "band")
-    least = spread.groupBy("band", F.pmod(F.xxhash64("class", F.col("places")), F.col("places")).alias("place")).agg(F.min(F.struct("key", "class", "n")).alias("l"))
-    return least.groupBy("band").agg(F.collect_list("l").alias("leaders"))
+    others = chunks(F.col("texts") - F.col("main.texts"), F.col("shingles") - F.col("main.shingles"))
+    buckets = buckets.where(F.col("texts") > F.col("main.texts")).select(
+        "band",
+        F.col("main.class").alias("main"),
+        F.when(chunks(F.col("texts"), F.col("shingles")) > 1, others).otherwise(0).alias("others"),
+        chunks(F.col("main.texts"), F.col("main.shingles")).alias("mains"),
+    )
+    in_main, place = F.col("class") == F.col("main"), F.xxhash64("key")
+    chunk = F.when(F.col("others") == 0, 0).when(in_main, F.col("others") + F.pmod(place, "mains")).otherwise(F.pmod(place, "others"))
+    last = F.when(in_main, F.col("others") - 1).otherwise(F.col("others") + F.col("mains") - 1)
+    partners = F.when(F.col("others") == 0, F.array(F.lit(0).cast("long"))).otherwise(
+        F.filter(F.sequence(F.lit(0).cast("long"), last), lambda x: x != F.col("chunk"))
+    )
+    return (
+        members.join(buckets, "band")
+        .withColumn("chunk", chunk)
+        .select("band", "key", "chunk", F.explode(partners).alias("partner"))
+        .select("band", F.least("chunk", "partner").alias("i"), F.greatest("chunk", "partner").alias("j"), "key")
+    )
 
 
 def similar_texts(features: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``(key, class)`` of every text that is similar to another one, from
     rows of ``(key, n, bands, grams)``; ``class`` is the least key in it."""
     exploded = features.where(F.col("key").isNotNull()).select(F.explode("bands").alias("band"), "key", "n")
-    shared = exploded.groupBy("band").agg(F.min("key").alias("lo"), F.max("key").alias("hi")).where("lo < hi").select("band")
-    members = stored(exploded.join(shared, "band", "left_semi").distinct().withColumn("class", F.col("key")), "bucket-members")
-    grams = stored(
-        features.join(members.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.any_value("grams").alias("grams")),
-        "near-duplicate-shingles",
+    shared = exploded.groupBy("band").agg(F.min(F.struct("key", "n")).alias("leader"), F.max("key").alias("hi")).where("leader.key < hi")
+    members = stored(exploded.join(shared.drop("hi"), "band").where("key != leader.key").distinct(), "bucket-members")
+    edges = stored(
+        members.where(F.least("n", "leader.n") >= similarity * F.greatest("n", "leader.n"))
+        .select(F.col("leader.key").alias("a"), F.col("key").alias("b"))
+        .distinct(),
+        "candidate-pairs",
     )
-    links, first = [], True
-    while True:
-        leaders = stored(_leaders(members, first), "bucket-leaders")
-        if leaders.isEmpty():
-            break
-        met = members.join(leaders, "band")
-        edges = stored(
-            met.select("key", "n", "class", F.explode("leaders").alias("l"))
-            .where(F.col("class") != F.col("l.class"))
-            .where(F.least("n", "l.n") >= similarity * F.greatest("n", "l.n"))
-            .select(
-                F.least("key", "l.key").alias("a"), F.greatest("key", "l.key").alias("b"),
-                F.least("class", "l.class").alias("low"), F.greatest("class", "l.class").alias("high"),
-            )
-            .distinct(),
-            "candidate-pairs",
-        )
-        found = stored(_verified(edges, grams, similarity), "similar-pairs")
-        links.append(found.select("a", "b"))
-        # Linked classes merge, one step a round.  Chains of links may take
-        # more rounds to merge fully; until then their buckets stay open.
-        merged = found.groupBy(F.col("high").alias("class")).agg(F.min("low").alias("into"))
-        left = met.where(~F.exists("leaders", lambda x: x["key"] == F.col("key"))).select("band", "key", "n", "class")
-        rest = stored(left.join(merged, "class", "left").select("band", "key", "n", F.coalesce("into", "class").alias("class")), "bucket-members")
-        for done in (members, leaders, edges):
-            discard(done)
-        members, first = rest, False
-    if not links:
-        return members.select("key", "class")  # no bucket, so no member
-    return connected_components(reduce(DataFrame.unionByName, links), "a", "b").select(F.col("node").alias("key"), F.col("label").alias("class"))
+    keys = members.select(F.explode(F.array("key", "leader.key")).alias("key"))
+    grams = stored(_of(features, keys).groupBy("key").agg(F.any_value("grams").alias("grams")), "near-duplicate-shingles")
+    found = stored(_verified(edges, grams, similarity), "similar-pairs")
+    # Leaders have lesser keys, so steps from leader to leader end at the
+    # least one.  Classes that four steps don't unite only cost comparisons.
+    classes = found.groupBy(F.col("b").alias("key")).agg(F.min("a").alias("class"))
+    for _ in range(2):
+        classes = stored(classes, "text-classes")
+        further = classes.select(F.col("key").alias("class"), F.col("class").alias("next"))
+        classes = classes.join(further, "class", "left").select("key", F.coalesce("next", "class").alias("class"))
+    labelled = members.join(classes, "key", "left").select("band", "key", "n", F.coalesce("class", "key").alias("class"))
+    open_ = stored(_blocks(stored(labelled, "bucket-members")), "bucket-blocks")
+    texts = open_.join(_of(grams, open_.select("key")), "key")
+    more = stored(texts.groupBy("band", "i", "j").applyInArrow(_linked(similarity), "a binary, b binary"), "similar-pairs")
+    return connected_components(found.unionByName(more), "a", "b").select(F.col("node").alias("key"), F.col("label").alias("class"))
 
 
 def near_duplicate_classes(
