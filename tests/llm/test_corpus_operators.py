@@ -51,7 +51,9 @@ def test_odd_rows_and_empty_tables(spark, rows):
     assert mixture.mix_sources(docs).columns == [*docs.columns, "copy"]
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("chunk", [near_duplicates.CHUNK_TEXTS, 3])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, chunk):
+    monkeypatch.setattr(near_duplicates, "CHUNK_TEXTS", chunk)
     rows = []
     for g in range(12):
         base = prose(g, 120).split()
@@ -60,6 +62,13 @@ def test_near_duplicates_equal_brute_force(spark):
             for k in range(c * 2):
                 copy[(k * 37 + c) % 120] = f"x{c}{k}"
             rows.append((g * 10 + c, " ".join(copy)))
+    # One large group, whose members are similar to some of the others only.
+    rng = random.Random(5)
+    for c in range(60):
+        copy = prose(99, 120).split()
+        for k in rng.sample(range(120), rng.randrange(1, 6)):
+            copy[k] = f"y{rng.randrange(9)}"
+        rows.append((200 + c, " ".join(copy)))
     rows += [(900, "a a a a a a a a a a"), (901, "a a a a a a a a a a a"), (902, "a a a a a")]
 
     def shingles(t):
