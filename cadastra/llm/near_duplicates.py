@@ -242,6 +242,7 @@ def similar_texts(features: DataFrame, similarity: float = SIMILARITY) -> DataFr
     keys = members.select(F.explode(F.array("key", "leader.key")).alias("key"))
     grams = stored(_of(features, keys).groupBy("key").agg(F.any_value("grams").alias("grams")), "near-duplicate-shingles")
     found = stored(_verified(edges, grams, similarity), "similar-pairs")
+    discard(edges)
     # Leaders have lesser keys, so steps from leader to leader end at the
     # least one.  Classes that four steps don't unite only cost comparisons.
     classes = found.groupBy(F.col("b").alias("key")).agg(F.min("a").alias("class"))
@@ -249,10 +250,16 @@ def similar_texts(features: DataFrame, similarity: float = SIMILARITY) -> DataFr
         classes = stored(classes, "text-classes")
         further = classes.select(F.col("key").alias("class"), F.col("class").alias("next"))
         classes = classes.join(further, "class", "left").select("key", F.coalesce("next", "class").alias("class"))
-    labelled = members.join(classes, "key", "left").select("band", "key", "n", F.coalesce("class", "key").alias("class"))
-    open_ = stored(_blocks(stored(labelled, "bucket-members")), "bucket-blocks")
+    labelled = stored(
+        members.join(classes, "key", "left").select("band", "key", "n", F.coalesce("class", "key").alias("class")), "bucket-members"
+    )
+    discard(members)
+    open_ = stored(_blocks(labelled), "bucket-blocks")
+    discard(labelled)
     texts = open_.join(_of(grams, open_.select("key")), "key")
     more = stored(texts.groupBy("band", "i", "j").applyInArrow(_linked(similarity), "a binary, b binary"), "similar-pairs")
+    discard(grams)
+    discard(open_)
     return connected_components(found.unionByName(more), "a", "b").select(F.col("node").alias("key"), F.col("label").alias("class"))
 
 
