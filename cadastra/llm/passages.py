@@ -1,29 +1,41 @@
 """Passages that repeat across documents.
 
-Paragraphs (lines) are compared by MinHash over their sets of five-word
-shingles: bands, tuned for recall, put similar paragraphs in common buckets,
-true Jaccard similarity decides, and linked paragraphs form a cluster.  A
-repeated passage is a run of neighbouring paragraphs, each of a cluster that
-reaches into other documents, of more than ``MIN_PASSAGE`` words together; so
-passages with line breaks count as one, and a shared short line is no
-passage.  In each cluster, the document with the least id keeps its copy.
+Two searches find them, and each covers what the other can't:
+
+* **Equal words.**  Every run of just over ``MIN_PASSAGE`` words is looked up
+  in all other documents, wherever in a line it begins.  Such a run is named
+  by the least hash of the shorter runs in it, so equal runs have equal names,
+  and only runs whose name occurs in several documents are compared.  What
+  such runs cover, taken together, reaches to the word where texts part.
+* **Similar paragraphs.**  Paragraphs (lines) are compared by MinHash over
+  their sets of five-word shingles: bands, tuned for recall, put similar
+  paragraphs in common buckets, true Jaccard similarity decides, and linked
+  paragraphs form a cluster.  So copies with small changes are found, too.
+
+A repeated passage is an unbroken stretch of such words, more than
+``MIN_PASSAGE`` together; line breaks don't end it, and a shared short line
+alone is no passage.  The document with the least id keeps its copy.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastra.llm.near_duplicates import FEATURES, SIMILARITY, similar_texts, text_features
 from cadastra.llm.tables import load
-from cadastra.llm.words import blocks, split_words
-from cadastra.session import stored
+from cadastra.llm.words import blocks, mix, split_words, tokenise
+from cadastra.operators.joins import broadcast_if_small
+from cadastra.session import discard, stored
 
-#: Shorter paragraphs are passed over; they neither make nor break a passage.
+#: Shorter paragraphs count if they have an equal elsewhere.  They don't break
+#: a passage, and make up half of it at most unless its words are all equal.
 MIN_PARAGRAPH = 8
 MIN_PASSAGE = 50
 ROWS = 3
@@ -35,24 +47,196 @@ def bands_for(similarity: float, rows: int, recall: float = 0.999) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity**rows))
 
 
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` neighbouring values."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values = np.minimum(values[:-step], values[step:])
+        reach += step
+    return values
+
+
+def _runs(span: int):
+    """A task's runs of ``span`` words, those with the same name and side by
+    side in one row: their document, the place of the first, their name, a hash
+    of all their words, and a hash for each run."""
+    inner = (span + 1) // 2
+    width = span - inner + 1
+    base = 0x9E3779B97F4A7C15
+    names = ["doc_id", "text_hash", "start", "name", "words", "runs"]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in blocks(batches, "text"):
+            words = tokenise(texts)
+            n = len(words.hash)
+            if n < span:
+                continue
+            power, inverse = (
+                np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(n, b, dtype=np.uint64)])) for b in (base, pow(base, -1, 1 << 64))
+            )
+            sums = np.concatenate([[np.uint64(0)], np.cumsum(words.hash * power[:-1])])
+
+            def hashes(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+                return mix((sums[end] - sums[begin]) * inverse[begin])
+
+            place = np.arange(n - inner + 1)
+            name = _least(hashes(place, place + inner), width)
+            start = np.flatnonzero(words.text[: n - span + 1] == words.text[span - 1 :])
+            if not len(start):
+                continue
+            name, text = name[start], words.text[start]
+            first = np.flatnonzero(np.concatenate([[True], (np.diff(name) != 0) | (np.diff(text) != 0)]))
+            since = np.arange(len(start)) - np.repeat(first, np.diff(np.append(first, len(start))))
+            first = np.flatnonzero(since % width == 0)
+            ends = np.append(first[1:], len(start))
+            of = text[first]
+            columns = [
+                batch.column("doc_id").take(pa.array(of)),
+                batch.column("text_hash").take(pa.array(of)),
+                pa.array((start[first] - words.first[of]).astype(np.int32)),
+                pa.array(name[first].view(np.int64)),
+                pa.array(mix(hashes(start[first], start[ends - 1] + span) + (ends - first).astype(np.uint64)).view(np.int64)),
+                pa.ListArray.from_arrays(
+                    pa.array(np.append(first, len(start)), pa.int32()),
+                    pa.array((hashes(start, start + span) >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+                ),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    return run
+
+
+def equal_stretches(hashed: DataFrame, span: int) -> DataFrame:
+    """Stretches of ``span`` words or more that other documents have, too:
+    ``doc_id``, ``text_hash``, the words from ``begin`` to before ``end``,
+    ``first_doc`` (the least doc_id that has them) and ``at`` (where they begin
+    there).  Stretches of one document may overlap."""
+    runs = stored(hashed.mapInArrow(_runs(span), "doc_id long, text_hash long, start int, name long, words long, runs array<int>"), "word-runs")
+    names = runs.groupBy("name").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi").select("name")
+    shared = stored(runs.join(broadcast_if_small(stored(names, "shared-names")), "name", "left_semi"), "shared-runs")
+    discard(runs)
+    # Rows of the same words are looked up once, however many there are.
+    rows = shared.groupBy("name", "words").agg(
+        F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("hi"), F.any_value("runs").alias("runs")
+    )
+    each = stored(rows.select("name", "words", "first", "hi", F.posexplode("runs").alias("k", "run")), "single-runs")
+    place = F.struct(F.col("first.doc_id").alias("doc_id"), (F.col("first.start") + F.col("k")).alias("at"))
+    found = each.groupBy("name", "run").agg(F.min(place).alias("least"), F.max("hi").alias("hi")).where("least.doc_id < hi").drop("hi")
+    # Runs of one row lie so close that those equal to one place in another
+    # document overlap, so all words from the first to the last are equal.
+    stretches = (
+        each.select("name", "words", "k", "run")
+        .join(found, ["name", "run"])
+        .groupBy("name", "words", F.col("least.doc_id").alias("first_doc"), (F.col("least.at") - F.col("k")).alias("shift"))
+        .agg(F.min("k").alias("k"), F.max("k").alias("last"))
+    )
+    placed = shared.select("doc_id", "text_hash", "start", "name", "words").join(stretches, ["name", "words"])
+    result = stored(
+        placed.select(
+            "doc_id",
+            "text_hash",
+            (F.col("start") + F.col("k")).alias("begin"),
+            (F.col("start") + F.col("last") + span).alias("end"),
+            "first_doc",
+            (F.col("shift") + F.col("k")).alias("at"),
+        ),
+        "equal-stretches",
+    )
+    discard(each)
+    discard(shared)
+    return result
+
+
 def _paragraphs(bands: int, rows: int, min_words: int):
-    """A task's paragraphs: their document, line, place among the paragraphs
-    of the document that are long enough, and features."""
-    schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("line", pa.int32()), ("place", pa.int32()), ("n_words", pa.int64()), *FEATURES])
+    """A task's paragraphs: their document, line, first word's place in the
+    document, and features.  Those of fewer than ``min_words`` words only have
+    a key, as they are not compared but looked up."""
+    schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("line", pa.int32()), ("begin", pa.int32()), ("n_words", pa.int64()), *FEATURES])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in blocks(batches, "text"):
-            rows_, lines = [], []
+            long, lines, short, keys = [], [], [], []
             for doc_id, text_hash, text in zip(batch.column("doc_id").to_pylist(), batch.column("text_hash").to_pylist(), texts):
-                place = 0
+                begin = 0
                 for i, line in enumerate((text or "").split("\n")):
-                    if (n := len(split_words(line))) >= min_words:
-                        rows_.append((doc_id, text_hash, i, place, n))
+                    words = split_words(line)
+                    if len(words) >= min_words:
+                        long.append((doc_id, text_hash, i, begin, len(words)))
                         lines.append(line)
-                        place += 1
+                    elif words:
+                        short.append((doc_id, text_hash, i, begin, len(words)))
+                        keys.append(hashlib.blake2b(b" ".join(words), digest_size=16).digest())
+                    begin += len(words)
             if lines:
-                own = [pa.array(c, f.type) for c, f in zip(zip(*rows_), schema)]
+                own = [pa.array(c, f.type) for c, f in zip(zip(*long), schema)]
                 yield pa.RecordBatch.from_arrays([*own, *text_features(lines, bands, rows, weighted=False)], schema=schema)
+            if keys:
+                own = [pa.array(c, f.type) for c, f in zip([*zip(*short), keys], schema)]
+                yield pa.RecordBatch.from_arrays([*own, *(pa.nulls(len(keys), f.type) for f in list(schema)[len(own) :])], schema=schema)
+
+    return run
+
+
+def passage_parts(doc_id: int, items: list[dict], min_passage: int, min_paragraph: int) -> Iterator[tuple]:
+    """The parts of one document's passages, in order: line, first word in the
+    line, words, words of the passage, cluster and first document.
+
+    ``items`` are all lines with words, those with an equal or similar one
+    elsewhere once more with ``cluster`` and ``first_doc``, and, without a
+    ``line``, the stretches of equal words.
+    """
+    lines = sorted({(x["begin"], x["end"], x["line"]) for x in items if x["line"] is not None})
+    found = sorted((x for x in items if x["first_doc"] is not None), key=lambda x: (x["line"] is not None, -x["first_doc"], x["begin"]))
+    size = lines[-1][1]
+    # By word: what it belongs to, whether it is sure to count, and whether it
+    # lies in a short line, which doesn't break a passage.
+    owner, sure, passed = np.full(size, -1), np.zeros(size, dtype=bool), np.zeros(size, dtype=bool)
+    removable = np.zeros(size, dtype=bool)
+    for begin, end, _ in lines:
+        passed[begin:end] = end - begin < min_paragraph
+    for i, x in enumerate(found):
+        own = slice(x["begin"], x["end"])
+        copy = x["first_doc"] != doc_id
+        # A line that stays may hold words that can go.
+        owner[own] = i if copy or x["line"] is None else np.where(removable[own], owner[own], i)
+        removable[own] |= copy
+        sure[own] |= x["line"] is None or x["end"] - x["begin"] >= min_paragraph
+    counted = owner >= 0
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], counted | passed, [False]]).astype(np.int8)))
+    total = np.zeros(size, dtype=np.int64)
+    for begin, end in zip(edges[::2], edges[1::2]):
+        words = int(counted[begin:end].sum())
+        if words > min_passage and 2 * sure[begin:end].sum() >= words:
+            total[begin:end] = words
+    for begin, end, line in lines:
+        cuts = [begin, *(np.flatnonzero(np.diff(owner[begin:end]) | np.diff(total[begin:end])) + begin + 1).tolist(), end]
+        parts: list[list] = []
+        for a, b in zip(cuts, cuts[1:]):
+            if counted[a] and total[a]:
+                x = found[owner[a]]
+                at = None if x["line"] is not None else x["at"] + a - x["begin"]
+                # Overlapping stretches of the same words elsewhere are one part.
+                if parts and at is not None and parts[-1][1] == a and parts[-1][3:] == [x["first_doc"], at - a]:
+                    parts[-1][1] = b
+                else:
+                    parts.append([a, b, x["cluster"] if at is None else f"{x['first_doc']}:{at}", x["first_doc"], None if at is None else at - a])
+        for a, b, cluster, first_doc, _ in parts:
+            yield line, a - begin, b - a, int(total[a]), cluster, first_doc
+
+
+def _passages(min_passage: int, min_paragraph: int):
+    """The parts of all passages in a task's documents."""
+    schema = pa.schema(
+        [("doc_id", pa.int64()), ("line", pa.int32()), ("first_word", pa.int32()), ("n_words", pa.int64()), ("passage_words", pa.int64())]
+        + [("cluster", pa.string()), ("first_doc", pa.int64())]
+    )
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, doc_id in enumerate(batch.column("doc_id").to_pylist()):
+                if rows := [(doc_id, *part) for part in passage_parts(doc_id, batch.column("items")[i].as_py(), min_passage, min_paragraph)]:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     return run
 
@@ -60,29 +244,33 @@ def _paragraphs(bands: int, rows: int, min_words: int):
 def repeated_passages(
     documents: DataFrame, min_passage: int = MIN_PASSAGE, min_paragraph: int = MIN_PARAGRAPH, similarity: float = SIMILARITY
 ) -> DataFrame:
-    """Every paragraph of a repeated passage: ``doc_id``, ``line`` (from 0),
-    ``n_words``, ``passage_words`` (of its whole passage), ``cluster``,
-    ``first_doc`` (the least doc_id in the cluster) and ``removed`` (this is a
-    copy that can go).
+    """Every part of a repeated passage, one for each line or less: ``doc_id``,
+    ``line`` and ``first_word`` in it (both from 0), ``n_words``,
+    ``passage_words`` (of its whole passage), ``cluster``, ``first_doc`` (the
+    least doc_id that has the part) and ``removed`` (this is a copy that can go).
 
-    NULL and empty texts have no passages.  What repeats within one document,
-    or in repeated rows of one doc_id, does not count.
+    The cluster of a whole line names the lines like it; that of a part of a
+    line is the part's place in ``first_doc``, as ``doc_id:word``.  NULL and
+    empty texts have no passages.  What repeats within one document, or in
+    repeated rows of one doc_id, does not count.
     """
     hashed = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    columns = "doc_id long, text_hash long, line int, place int, n_words long, key binary, n long, bands array<long>, grams array<int>"
+    stretches = equal_stretches(hashed, min_passage + 1)
+    columns = "doc_id long, text_hash long, line int, begin int, n_words long, key binary, n long, bands array<long>, grams array<int>"
     paragraphs = stored(hashed.mapInArrow(_paragraphs(bands_for(similarity, ROWS), ROWS, min_paragraph), columns), "paragraphs")
     labels = similar_texts(paragraphs, similarity)
     texts = paragraphs.groupBy("key").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"))
     texts = texts.join(labels, "key", "left").withColumn("class", F.coalesce("class", "key"))
     shared = texts.groupBy("class").agg(F.min("lo").alias("first_doc"), F.max("hi").alias("hi")).where("first_doc < hi")
     named = texts.join(shared.drop("hi"), "class").select("key", F.hex("class").alias("cluster"), "first_doc")
-    repeated = paragraphs.select("doc_id", "text_hash", "line", "place", "n_words", "key").distinct().join(named, "key").drop("key")
-    document = Window.partitionBy("doc_id", "text_hash")
-    runs = repeated.withColumn("run", F.col("place") - F.row_number().over(document.orderBy("place")))
-    passages = runs.withColumn("passage_words", F.sum("n_words").over(Window.partitionBy("doc_id", "text_hash", "run")))
-    return passages.where(F.col("passage_words") > min_passage).select(
-        "doc_id", "line", "n_words", "passage_words", "cluster", "first_doc", (F.col("doc_id") != F.col("first_doc")).alias("removed")
+    lines = paragraphs.select("doc_id", "text_hash", "line", "begin", (F.col("begin") + F.col("n_words")).cast("int").alias("end"), "key")
+    items = lines.drop("key").unionByName(lines.join(named, "key").drop("key"), allowMissingColumns=True).unionByName(stretches, allowMissingColumns=True)
+    by_document = items.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("line", "begin", "end", "first_doc", "cluster", "at")).alias("items"))
+    parts = by_document.where(F.exists("items", lambda x: x["first_doc"].isNotNull())).mapInArrow(
+        _passages(min_passage, min_paragraph),
+        "doc_id long, line int, first_word int, n_words long, passage_words long, cluster string, first_doc long",
     )
+    return parts.withColumn("removed", F.col("doc_id") != F.col("first_doc"))
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

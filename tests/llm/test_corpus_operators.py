@@ -155,6 +155,18 @@ def test_repeated_passages(spark):
     assert got == {(3, 1, False), (3, 2, False), (4, 1, True), (4, 2, True)}
 
 
+def test_passages_within_lines_and_in_short_lines(spark):
+    inside, verse, least = prose(1, 70), prose(2, 60).split(), prose(3, 51)
+    short = "\n".join(" ".join(verse[i : i + 5]) for i in range(0, 60, 5))
+    rows = [(i, f"a{i} {prose(100 + i, 80)} b{i} {inside} c{i} {prose(200 + i, 90)} d{i}\ne{i}\n{short}\nf{i}") for i in (3, 4, 5)]
+    rows += [(i, f"{prose(300 + i, 40)} g{i} {least} h{i}") for i in (6, 7)]
+    rows += [(i, f"{prose(400 + i, 40)} g{i} {least.rsplit(' ', 1)[0]} h{i}") for i in (8, 9)]
+    got = {(r["doc_id"], r["line"], r["first_word"], r["n_words"], r["passage_words"], r["first_doc"], r["removed"])
+           for r in passages.repeated_passages(table(spark, rows)).collect()}
+    want = {(i, 0, 82, 70, 70, 3, i > 3) for i in (3, 4, 5)} | {(i, k, 0, 5, 60, 3, i > 3) for i in (3, 4, 5) for k in range(2, 14)}
+    assert got == want | {(i, 0, 41, 51, 51, 6, i > 6) for i in (6, 7)}
+
+
 def test_mixture_meets_its_weights(spark):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"), F.when(F.col("id") < 5000, "big").alias("source"))
     sizes = {r["source"]: r["count"] for r in mixture.mix_sources(docs, {"big": 1}).groupBy("source").count().collect()}
