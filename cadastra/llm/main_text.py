@@ -52,6 +52,8 @@ DROPPED_NAMES = set(
     "popup modal overlay newsletter subscribe subscription paywall sidebar widget widgets menu nav navbar navigation breadcrumb breadcrumbs toc "
     "masthead header footer copyright share sharing social related recommended pagination pager comment comments disqus respond replies".split()
 )
+#: Readers' remarks can be longer than the article.
+REMARKS = set("comment comments disqus respond replies".split())
 ARTICLE = {"article", "main"}
 
 
@@ -60,6 +62,7 @@ class Page:
 
     def __init__(self, source: str):
         self.parent, self.tag, self.dropped = [-1], ["html"], [False]
+        self.wrappers: set[int] = set()  # dropped nodes that may yet hold the article
         self.pieces: list[tuple[int, str]] = []  # (node, text) in page order
         stack, at = [0], 0
         while m := MARKUP.search(source, at):
@@ -118,21 +121,47 @@ class Page:
         if "hidden" in values or values.get("role", "").lower() in DROPPED_ROLES:
             return True
         names = f"{values.get('class', '')} {values.get('id', '')}"
-        return any(x.lower() in DROPPED_NAMES and not (inside and x.lower() == "header") for x in NAME_PART.findall(names))
+        if any(x.lower() in DROPPED_NAMES and not (inside and x.lower() == "header") for x in NAME_PART.findall(names)):
+            # "comments" names a part, however long; "has-comments" what is in it.
+            if not any((x := NAME_PART.search(name)) and x[0].lower() in REMARKS for name in names.split()):
+                self.wrappers.add(len(self.tag) - 1)
+            return True
+        return False
 
     def _settle(self) -> None:
-        """What holds the article stays, whatever its name; what lies in a
-        dropped node goes with it."""
+        """What holds the article, or most of the text, stays, whatever its
+        name; what lies in a dropped node goes with it."""
+        self.wrappers |= {i for i, tag in enumerate(self.tag) if tag == "form"}
         for i in range(len(self.tag) - 1, 0, -1):
             if self.tag[i] in ARTICLE:
                 p = self.parent[i]
                 while p > 0 and self.dropped[p] and self.tag[p] not in DROPPED:
                     self.dropped[p] = False
                     p = self.parent[p]
+        self._keep_wrapper()
         for i in range(1, len(self.tag)):
             self.dropped[i] |= self.dropped[self.parent[i]]
         self.pieces = [(i, html.unescape(t)) for i, t in self.pieces if not self.dropped[i]]
 
+    def _keep_wrapper(self) -> None:
+        """Keep the dropped node with the most text outside links, and what it
+        lies in, if all that isn't dropped has less."""
+        n = len(self.tag)
+        size, linked, shut = [0] * n, [False] * n, [False] * n
+        for i in range(1, n):
+            linked[i] = self.tag[i] == "a" or linked[self.parent[i]]
+            shut[i] = shut[self.parent[i]] or self.dropped[i] and i not in self.wrappers
+        for i, t in self.pieces:
+            size[i] += 0 if linked[i] else len(" ".join(t.split()))
+        for i in range(n - 1, 0, -1):
+            if not self.dropped[i]:
+                size[self.parent[i]] += size[i]
+        most = max((i for i in self.wrappers if self.dropped[i] and not shut[i]), key=lambda i: (size[i], -i), default=0)
+        if size[most] > size[0]:
+            while most > 0:
+                self.dropped[most] = False
+                most = self.parent[most]
+
     def densities(self) -> tuple[list[float], list[int]]:
         """The composite text density and the characters of every node."""
         n = len(self.tag)

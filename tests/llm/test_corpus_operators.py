@@ -199,6 +199,18 @@ def test_main_text():
     assert [main_text.main_text(x) for x in (None, "", "<p>", "a <b>b")] == ["", "", "", "a b"]
 
 
+def test_main_text_in_wrappers_with_telling_names():
+    words = "Words of the article, long enough to count, and then some more of them."
+    side = '<div class="sidebar"><p>Other things</div>'
+    for page in (
+        f'<div class="content has-sidebar"><p>{words}</p>{side}</div>',
+        f'<form id="page"><div class="no-comments"><p>{words}</p></div>{side}</form>',
+        f"<form><div><article><p>{words}</article></div>{side}</form>",
+        f'<div><p>{words}</div><div class="comments"><p>{words * 3}</div>',
+    ):
+        assert main_text.main_text(f"<html><body>{page}</body></html>") == words
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     rows = [(i, f"text {i // 3 if i < 300 else i}" if i > 40 else "hot") for i in range(1003)]
     got = sharding.assign_shards(table(spark, rows)).collect()
