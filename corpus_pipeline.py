@@ -21,9 +21,10 @@ from cadastra.session import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language; those without a label get the one found."""
-    found = identify(docs, learn_prototypes(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Documents with letters; those without a label get the language found,
+    or keep none if no language could be learnt."""
+    found = identify(docs.where(F.col("text").rlike(r"\p{L}")), learn_prototypes(docs))
+    return found.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(UNKNOWN)))).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

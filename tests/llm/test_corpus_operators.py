@@ -13,6 +13,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cadastra.llm import decontaminate, language_id, licenses, main_text, mixture, near_duplicates, passages, quality, sharding, warc
 
 COLUMNS = "doc_id long, text string, lang string, source string, k0 string, label string"
@@ -167,6 +168,12 @@ def test_passages_within_lines_and_in_short_lines(spark):
     assert got == want | {(i, 0, 41, 51, 51, 6, i > 6) for i in (6, 7)}
 
 
+def test_documents_without_any_language_label_are_kept(spark):
+    docs = table(spark, [(1, "some words"), (2, "..."), (3, None), (4, "é")]).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, docs, "").collect()
+    assert {(r["doc_id"], r["lang"]) for r in kept} == {(1, None), (4, None)}
+
+
 def test_mixture_meets_its_weights(spark):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"), F.when(F.col("id") < 5000, "big").alias("source"))
     sizes = {r["source"]: r["count"] for r in mixture.mix_sources(docs, {"big": 1}).groupBy("source").count().collect()}
