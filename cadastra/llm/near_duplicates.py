@@ -126,11 +126,12 @@ def text_features(texts: list[str | None], bands: int, rows: int, weighted: bool
 
 def _features(bands: int, rows: int):
     """A task's documents, each with its features."""
-    schema = pa.schema([("doc_id", pa.int64()), *FEATURES])
+    schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), *FEATURES])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in blocks(batches, "text"):
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), *text_features(texts, bands, rows)], schema=schema)
+            own = [batch.column("doc_id").cast(pa.int64()), batch.column("text_hash")]
+            yield pa.RecordBatch.from_arrays([*own, *text_features(texts, bands, rows)], schema=schema)
 
     return run
 
@@ -263,6 +264,29 @@ def similar_texts(features: DataFrame, similarity: float = SIMILARITY) -> DataFr
     return connected_components(found.unionByName(more), "a", "b").select(F.col("node").alias("key"), F.col("label").alias("class"))
 
 
+def _classes(documents: DataFrame, similarity: float, bands: int, rows: int) -> DataFrame:
+    """The rows of :func:`near_duplicate_classes` with ``text_hash`` and, in
+    classes of several documents, ``class``, which no other class has."""
+    features = stored(
+        documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
+            _features(bands, rows), "doc_id long, text_hash long, key binary, n long, bands array<long>, grams array<int>"
+        ),
+        "near-duplicate-features",
+    )
+    labels = similar_texts(features, similarity)
+    texts = features.where(F.col("key").isNotNull()).groupBy("key").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("copies"))
+    texts = texts.join(labels, "key", "left").withColumn("class", F.coalesce("class", "key"))
+    classes = texts.groupBy("class").agg(F.min("least").alias("class_id"), F.sum("copies").alias("class_size")).where("class_size > 1")
+    named = texts.join(classes, "class").select("key", "class", "class_id", "class_size")
+    return features.select("doc_id", "text_hash", "key").join(named, "key", "left").select(
+        "doc_id",
+        F.when(F.col("class_size").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
+        F.coalesce("class_size", F.lit(1)).alias("class_size"),
+        "text_hash",
+        "class",
+    )
+
+
 def near_duplicate_classes(
     documents: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS
 ) -> DataFrame:
@@ -276,37 +300,31 @@ def near_duplicate_classes(
     repeated doc_ids give one row each; columns other than ``doc_id`` and
     ``text`` are ignored.
     """
-    features = stored(
-        documents.select("doc_id", "text").mapInArrow(
-            _features(bands, rows), "doc_id long, key binary, n long, bands array<long>, grams array<int>"
-        ),
-        "near-duplicate-features",
-    )
-    labels = similar_texts(features, similarity)
-    texts = features.where(F.col("key").isNotNull()).groupBy("key").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("copies"))
-    texts = texts.join(labels, "key", "left").withColumn("class", F.coalesce("class", "key"))
-    classes = texts.groupBy("class").agg(F.min("least").alias("class_id"), F.sum("copies").alias("class_size")).where("class_size > 1")
-    named = texts.join(classes, "class").select("key", "class_id", "class_size")
-    return features.select("doc_id", "key").join(named, "key", "left").select(
-        "doc_id",
-        F.when(F.col("class_size").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
-        F.coalesce("class_size", F.lit(1)).alias("class_size"),
-    )
+    return _classes(documents, similarity, bands, rows).drop("text_hash", "class")
 
 
 def without_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``documents`` with one row of each near-duplicate class, that with the
-    least doc_id, all columns kept; of repeated rows of that doc_id, one stays.
+    least doc_id, all columns kept.  Rows are told apart by doc_id and text
+    together, so a doc_id that stands on several texts loses only the copies.
     """
-    classes = near_duplicate_classes(documents, similarity)
-    extra = stored(classes.where("class_size > 1 and not doc_id <=> class_id").select("doc_id").distinct(), "near-duplicates")
-    kept = documents.join(broadcast_if_small(extra), "doc_id", "left_anti")
-    repeated = classes.where("class_size > 1").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id")
-    repeated = stored(repeated, "repeated-ids")
-    if repeated.isEmpty():
-        return kept
-    repeated = broadcast_if_small(repeated)
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+    copies = _classes(documents, similarity, BANDS, ROWS).where("class_size > 1")
+    copies = stored(copies.groupBy("class", "class_id", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("n")), "near-duplicates")
+    leads = copies.where("doc_id <=> class_id")
+    least = leads.groupBy("class").agg(F.min("text_hash").alias("least"), F.max("text_hash").alias("last")).where("least < last")
+    extra = copies.where("not doc_id <=> class_id").unionByName(leads.join(least, "class").where("text_hash > least").drop("least", "last"))
+    extra = stored(extra.select("doc_id", "text_hash"), "near-duplicates")
+    repeated = stored(leads.where("n > 1").select("doc_id", "text_hash"), "repeated-rows")
+
+    def among(rows: DataFrame, pairs: DataFrame, how: str) -> DataFrame:
+        pairs = broadcast_if_small(pairs.toDF("_id", "_hash"))
+        return rows.join(pairs, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash")), how)
+
+    kept = among(documents.withColumn("_text", F.xxhash64("text")), extra, "left_anti")
+    if not repeated.isEmpty():
+        once = among(kept, repeated, "left_semi").dropDuplicates(["doc_id", "_text"])
+        kept = among(kept, repeated, "left_anti").unionByName(once)
+    return kept.drop("_text")
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -168,6 +168,13 @@ def test_passages_within_lines_and_in_short_lines(spark):
     assert got == want | {(i, 0, 41, 51, 51, 6, i > 6) for i in (6, 7)}
 
 
+def test_a_repeated_id_loses_only_its_copies(spark):
+    one, two, three = (prose(i, 40) for i in (1, 2, 3))
+    rows = [(1, one), (2, one), (2, two), (3, three), (3, three), (None, one), (1, f"{one}."), (4, None)]
+    kept = near_duplicates.without_near_duplicates(table(spark, rows)).collect()
+    assert sorted((r["doc_id"], (r["text"] or "").rstrip(".")) for r in kept) == [(1, one), (2, two), (3, three), (4, "")]
+
+
 def test_documents_without_any_language_label_are_kept(spark):
     docs = table(spark, [(1, "some words"), (2, "..."), (3, None), (4, "é")]).withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.known_language(spark, docs, "").collect()
