@@ -36,6 +36,8 @@ from cadastra.sources.history_store import read_metrics, save_metrics, tag_metri
 LOAD_RUN_TS = "2026-03-07 02:10:00"
 STORE_RUN_TS = "2026-03-07 02:10:00.123456"
 RUN_ID = "r1"
+#: About so many rows go to one file when small files are compacted.
+ROWS_PER_FILE = 500_000
 
 
 class Workspace:
@@ -88,11 +90,13 @@ def write_date_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_partitioned(spark, f"{ws.root}/socios", _with_text_keys(cleaned.schema))
 
 
-def compact_output_files(spark: SparkSession, data_dir: str, num_files: int = 1) -> DataFrame:
+def compact_output_files(spark: SparkSession, data_dir: str, num_files: int | None = None) -> DataFrame:
     """Cleaned partners written with at most ``num_files`` files per load
-    date, read back."""
+    date, read back.  Unset, it follows from the table's size, so that large
+    tables are written by several tasks."""
     ws = Workspace(spark, "compact")
     cleaned = clean_raw_partners(load(spark, data_dir, "socios"))
+    num_files = num_files or max(1, -(-cleaned.count() // ROWS_PER_FILE))
     write_partitioned(with_load_date(cleaned, LOAD_RUN_TS), f"{ws.root}/socios", LOAD_DATE_KEYS, num_files=num_files)
     return read_partitioned(spark, f"{ws.root}/socios", _with_text_keys(cleaned.schema))
 

@@ -43,6 +43,13 @@ def test_compaction_bounds_files_per_date(spark, sf001, scratch_dir):
         assert spark.read.parquet(path).count() == cleaned.count()
 
 
+def test_large_tables_are_compacted_by_several_tasks(spark, sf001, monkeypatch):
+    rows = spark.read.parquet(f"{sf001}/socios.parquet").count()
+    monkeypatch.setattr(storage_jobs, "ROWS_PER_FILE", -(-rows // 3))
+    assert len(storage_jobs.compact_output_files(spark, sf001).inputFiles()) == 3
+    assert len(storage_jobs.compact_output_files(spark, sf001, num_files=1).inputFiles()) == 1
+
+
 def test_publish_appends_dates_and_replaces_on_rerun(spark, odd, scratch_dir):
     raw = clean_raw_companies(_raw(spark, odd, "empresas"))
     n = raw.count()
