@@ -150,13 +150,11 @@ def _prove(nodes: DataFrame, largest: int, whole: bool) -> DataFrame:
         return both.applyInArrow(_down, f"{fields}, proof {PROOF}, subroot string, root string")
     if whole:
         return nodes.select("*", F.array().cast(PROOF).alias("proof"), F.col("digest").alias("subroot"), F.col("digest").alias("root"))
+    # One node of each tree is left: it is a leaf of the tree of roots.
     roots = in_order(nodes.select(F.lit("").alias("tree"), F.col("tree").alias("of"), "digest"), F.col("of"))
-    count = roots.count()
-    roots = _prove(roots, count, True)
-    return stored(
-        roots.select(F.col("of").alias("tree"), F.lit(0).cast("long").alias("place"), F.lit(1).cast("long").alias("total"), "digest", "proof", F.col("digest").alias("subroot"), "root"),
-        "manifest-roots",
-    )
+    proved = _prove(roots, roots.count(), True)
+    above = stored(proved.select(F.col("of").alias("tree"), "proof", F.col("digest").alias("subroot"), "root"), "manifest-roots")
+    return nodes.join(broadcast_if_small(above), "tree")
 
 
 def build_manifest(documents: DataFrame, leaf: Column | None = None, keep: dict[str, Column] | None = None) -> DataFrame:
@@ -174,10 +172,13 @@ def build_manifest(documents: DataFrame, leaf: Column | None = None, keep: dict[
     leaf = row_digest(*map(F.col, COLUMNS)) if leaf is None else leaf
     # The letter keeps NULL apart from, and before, every name of a language.
     tree = F.coalesce(F.concat(F.lit("b"), F.col("lang")), F.lit("a"))
-    nodes = in_order(
+    # Stored before they are sorted, because Spark reads what it deals out by
+    # range twice, and texts should be read and hashed once.
+    leaves = stored(
         documents.select(tree.alias("tree"), F.col("doc_id").alias("order"), leaf.alias("digest"), F.struct(*[c.alias(k) for k, c in keep.items()]).alias("kept")),
-        F.col("order"), F.col("digest"),
+        "manifest-leaves",
     )
+    nodes = in_order(leaves, F.col("order"), F.col("digest"))
     largest = nodes.agg(F.max("total")).head()[0] or 1
     proved = _prove(nodes.drop("order"), largest, False)
     return proved.select("kept.*", F.col("digest").alias("leaf"), "proof", "subroot", "root")
