@@ -6,8 +6,14 @@ Jobs:
                processed (``--raw empresas=PATH --raw socios=PATH``)
 * ``profile``  profile one zone (``--zone raw|processed``)
 * ``publish``  clean and publish the payload's tables
+* ``register`` discover the raw tables under ``<root>/raw`` and register them
 * ``ingest``   load delivered file lines (``--lines PATH``) into raw folders
 
+With ``--root``, ``register``, ``profile`` and ``publish`` run as applications
+of their own: each finds the earlier ones' tables by the files under the root,
+so no catalog has to outlive them.  Chain them with ``&&``, and a failed one
+stops those after it.
+
 The payload holds the registry's configuration (see
 ``cadastra.registry.default_payload``); fields missing from it take the
 defaults.  Locations are folders every executor can reach.
@@ -25,10 +31,11 @@ from cadastra.session import build_session
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="python -m cadastra")
-    p.add_argument("job", choices=["run", "profile", "publish", "ingest"])
+    p.add_argument("job", choices=["run", "register", "profile", "publish", "ingest"])
     p.add_argument("--payload", default="{}", help="JSON job configuration")
     p.add_argument("--raw", action="append", default=[], help="TABLE=PATH of a raw input (run)")
     p.add_argument("--zone", choices=["raw", "processed"], default="raw")
+    p.add_argument("--root", help="storage root of separate applications; holds raw, processed and history")
     p.add_argument("--processed-root")
     p.add_argument("--history-root")
     p.add_argument("--run-id")
@@ -47,7 +54,14 @@ def main(argv: list[str] | None = None) -> int:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     from cadastra.plans import jobs
 
-    if args.job == "run":
+    if args.root:
+        args.processed_root = args.processed_root or f"{args.root}/processed"
+        args.history_root = args.history_root or f"{args.root}/history"
+        jobs.attach_raw_zone(spark, payload, args.root)
+        jobs.attach_processed_zone(spark, payload, args.root)
+    if args.job == "register":
+        jobs.register_raw_zone(spark, payload, args.root, args.run_id, args.run_ts).show(100, truncate=False)
+    elif args.job == "run":
         raw_paths = dict(item.split("=", 1) for item in args.raw)
         records = jobs.run_registry(
             spark, payload, raw_paths, args.processed_root, args.history_root, args.run_id, args.run_ts
@@ -58,7 +72,8 @@ def main(argv: list[str] | None = None) -> int:
             100, truncate=False
         )
     elif args.job == "publish":
-        jobs.transform_publish(spark, payload, args.processed_root, args.run_ts)
+        # A rerun of an application replaces its load date instead of doubling it.
+        jobs.transform_publish(spark, payload, args.processed_root, args.run_ts, mode="replace_partitions" if args.root else "append")
     else:
         from cadastra.sources.delivered import load_delivered_lines
 

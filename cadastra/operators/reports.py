@@ -329,3 +329,20 @@ def _union(parts: list[DataFrame]) -> DataFrame:
         out = out.unionByName(p)
     return out
 
+
+def column_contents(df: DataFrame) -> DataFrame:
+    """One row per column: its place, the table's rows, how many of them are
+    not NULL, and how many different values they hold.
+
+    Values are counted per column and value first, so a value that fills a
+    column costs each task one row.
+    """
+    # Every column is a text here, so that they fit one column of values.
+    names = F.array(*map(F.lit, df.columns))
+    values = df.select(F.posexplode(F.array(*[F.col(f"`{c}`").cast("string") for c in df.columns])).alias("posicao", "valor"))
+    counts = values.groupBy("posicao", "valor").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("posicao").agg(
+        F.sum("n").alias("linhas"),
+        F.coalesce(F.sum(F.when(F.col("valor").isNotNull(), F.col("n"))), F.lit(0)).cast("long").alias("preenchidas"),
+        F.count("valor").alias("distintos"),
+    ).select(F.get(names, F.col("posicao")).alias("coluna"), "posicao", "linhas", "preenchidas", "distintos")

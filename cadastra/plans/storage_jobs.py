@@ -8,6 +8,7 @@ each other's tables.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import types as T
 from cadastra.functions import LOAD_DATE_KEYS
 from cadastra.operators.clean import clean_raw_companies, clean_raw_partners, rename_positional, with_load_date
 from cadastra.operators.metrics import profile
+from cadastra.operators.reports import column_contents
 from cadastra.operators.suites import raw_companies_suite, raw_partners_suite
 from cadastra.plans import jobs
 from cadastra.plans.merge import change_report, evolve_table, upsert_by_key, upsert_into_table
@@ -27,13 +29,15 @@ from cadastra.plans.quality_jobs import (
 )
 from cadastra.plans.sql_rules import CLEAN_COMPANIES_SQL_BODY, CLEAN_PARTNERS_SQL_BODY
 from cadastra.plans.tables import load
-from cadastra.registry import COMPANIES, COMPANY_COLUMNS, PARTNERS, default_payload, namespace
+from cadastra.registry import COMPANIES, COMPANY_BATCH, COMPANY_COLUMNS, PARTNERS, default_payload, namespace
 from cadastra.session import new_work_dir
 from cadastra.sources.catalog import publish, read_table, register_files
+from cadastra.sources.discovery import crawl
 from cadastra.sources.files import read_partitioned, write_partitioned
 from cadastra.sources.history_store import read_metrics, save_metrics, tag_metrics
 
 LOAD_RUN_TS = "2026-03-07 02:10:00"
+NEXT_RUN_TS = "2026-03-08 02:10:00"
 STORE_RUN_TS = "2026-03-07 02:10:00.123456"
 RUN_ID = "r1"
 #: About so many rows go to one file when small files are compacted.
@@ -133,6 +137,26 @@ def rerun_same_load_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def raw_zone_columns(spark: SparkSession, prefix: str) -> DataFrame:
+    """The columns of all raw tables found under ``prefix``, once they are
+    registered, with what they hold."""
+    ws = Workspace(spark, "crawl")
+    tables = [change.table for change in crawl(spark, ws.raw_db, prefix)]
+    contents = [column_contents(read_table(spark, ws.raw_db, t)).select(F.lit(t).alias("tabela"), "*") for t in tables]
+    empty = spark.createDataFrame([], "tabela string, coluna string, posicao int, linhas long, preenchidas long, distintos long")
+    return reduce(DataFrame.unionByName, contents, empty)
+
+
+def publish_successive_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two company deliveries published on successive load dates; the second
+    has one more column, and no catalog entry to go by."""
+    first, second = Workspace(spark, "deliveries"), Workspace(spark, "deliveries")
+    for ws, table, day in ((first, COMPANIES, LOAD_RUN_TS), (second, COMPANY_BATCH, NEXT_RUN_TS)):
+        cleaned = with_load_date(clean_raw_companies(load(spark, data_dir, table)), day)
+        published = publish(cleaned, ws.processed_db, COMPANIES, f"{first.root}/processed/{COMPANIES}", LOAD_DATE_KEYS)
+    return published
+
+
 def tag_metric_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw company metrics keyed by run and tagged with database, table and repository."""
     metrics = profile(load(spark, data_dir, "empresas"), raw_companies_suite())
@@ -234,6 +258,11 @@ PUBLISH_CLEAN_PARTNERS_SQL = WRITE_DATE_PARTITIONED_SQL
 PUBLISH_TO_CATALOG_SQL = "SELECT *, " + _LOAD_DATE_SQL + " FROM (" + CLEAN_COMPANIES_SQL_BODY + ")"
 PUBLISH_CLEAN_COMPANIES_SQL = PUBLISH_TO_CATALOG_SQL
 RERUN_SAME_LOAD_DATE_SQL = PUBLISH_TO_CATALOG_SQL
+PUBLISH_SUCCESSIVE_DELIVERIES_SQL = (
+    "SELECT * EXCLUDE (year, month, day), CAST(NULL AS VARCHAR) AS _c7, year, month, day FROM (" + PUBLISH_CLEAN_COMPANIES_SQL + ") UNION ALL "
+    "SELECT *, '2026' AS year, '03' AS month, '08' AS day FROM ("
+    + CLEAN_COMPANIES_SQL_BODY.replace(" FROM empresas", ", _c7 FROM empresas_lote") + ")"
+)
 EVOLVE_COMPANY_BATCH_SCHEMA_SQL = (
     "SELECT _c0, _c1, _c2, _c3, _c4, _c5, _c6, CAST(NULL AS VARCHAR) AS _c7 FROM empresas "
     "UNION ALL SELECT _c0, _c1, _c2, _c3, _c4, _c5, _c6, _c7 FROM empresas_lote"
