@@ -18,17 +18,18 @@ How it runs:
 Metrics that cannot be computed fail on their own, with a reason, and never
 stop the rest: ``missing_column`` (no such column), ``wrong_type`` (text is
 never converted to rescue a numeric metric), ``invalid_predicate`` (a
-compliance rule that does not resolve) and ``empty`` (no value to measure).
+compliance rule that does not resolve), ``runtime_error`` (a rule that a value
+in the table breaks, such as a strict cast) and ``empty`` (no value to measure).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from cadastra.sources.history_store import save_metrics, tag_metrics
 
@@ -247,11 +248,48 @@ def _with_status(df: DataFrame) -> DataFrame:
 
 
 def profile(df: DataFrame, metrics: list[Metric]) -> DataFrame:
-    """Compute a metric list over ``df`` as one lazy long-format DataFrame.
+    """Compute a metric list over ``df`` as one long-format DataFrame.
 
     Scalar metrics share one scan; each Uniqueness key set adds one keyed
     aggregation.  Failures are rows with ``status = 'failure'`` and a reason.
+
+    The result is lazy, unless a rule is written as SQL text.  Such a rule may
+    break on a value, which shows only while it runs, so these suites run at
+    once (see :func:`_measured`).  Rules given as Columns must not raise.
+    """
+    if any(isinstance(m, Compliance) and isinstance(m.predicate, str) for m in metrics):
+        return df.sparkSession.createDataFrame(_measured(df, metrics), RESULT_SCHEMA)
+    return _planned(df, metrics)
+
+
+def _breaks_on_data(exc: PySparkException) -> bool:
+    """Did a value cause the error, rather than the cluster or the storage?
+    SQL states of class 22 are data exceptions; P0001 is ``raise_error``."""
+    state = exc.getSqlState() or ""
+    return state.startswith("22") or state == "P0001"
+
+
+def _measured(df: DataFrame, metrics: list[Metric]) -> list[tuple]:
+    """The result's rows, one for each metric.
+
+    Usually all metrics run together.  If a value breaks one, the rules run
+    apart from the rest, in halves, until those that break are alone.
     """
+    try:
+        return [tuple(r) for r in _planned(df, metrics).collect()]
+    except PySparkException as exc:
+        if not _breaks_on_data(exc):
+            raise
+    if len(metrics) == 1:
+        m = metrics[0]
+        return [(m.entity, m.instance, m.name, None, "failure", "runtime_error")]
+    rules = [m for m in metrics if isinstance(m, Compliance)]
+    others = [m for m in metrics if not isinstance(m, Compliance)]
+    parts = [others, rules] if others and rules else [metrics[: len(metrics) // 2], metrics[len(metrics) // 2 :]]
+    return [row for part in parts for row in _measured(df, part)]
+
+
+def _planned(df: DataFrame, metrics: list[Metric]) -> DataFrame:
     spark = df.sparkSession
     scalars: list[tuple[Metric, Column]] = []
     failures: list[tuple[str, str, str, str]] = []

@@ -2,28 +2,29 @@
 
 from __future__ import annotations
 
+import contextlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cadastra.functions import utc_date
 from cadastra.operators import deliveries
 from cadastra.plans.tables import load
 from cadastra.session import new_work_dir
 from cadastra.sources import delivered
-from cadastra.sources.catalog import register_files
 
 LINES_TABLE = "arquivo_linhas"
 
 
-def ingest_lines_into(spark: SparkSession, lines: DataFrame, work: str, raw_namespace: str) -> DataFrame:
+def ingest_lines_into(spark: SparkSession, lines: DataFrame, work: str, raw_namespace: str, **options) -> DataFrame:
     """Load delivered lines into raw folders under ``work``, quarantine the
     rejected ones, remember loaded files, and register the raw tables."""
-    accepted = delivered.load_delivered_lines(
-        lines, f"{work}/raw", f"{work}/quarantine", f"{work}/loaded_files"
-    )
+    manifest = f"{work}/loaded_files"
+    accepted = delivered.load_delivered_lines(lines, f"{work}/raw", f"{work}/quarantine", manifest, **options)
     for entity, width in delivered.ENTITY_WIDTHS.items():
-        register_files(
-            spark, raw_namespace, entity, f"{work}/raw/{entity}", replace=True, schema=delivered.raw_schema(width)
-        )
-    register_files(spark, raw_namespace, "quarentena", f"{work}/quarantine", replace=True)
+        columns = {f"_c{i}": "string" for i in range(width)}
+        delivered.register_loaded_table(spark, raw_namespace, entity, f"{work}/raw/{entity}", manifest, columns)
+    delivered.register_loaded_table(spark, raw_namespace, "quarentena", f"{work}/quarantine", manifest, delivered.REJECTED_TYPES)
     return accepted
 
 
@@ -38,7 +39,28 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     as written to the quarantine table by the ingest job."""
     work = new_work_dir(spark, "ingest")
     ingest_lines_into(spark, load(spark, data_dir, LINES_TABLE), work, "registro_raw_ingest")
-    return spark.read.parquet(f"{work}/quarantine").select(*delivered.REJECTED_COLUMNS)
+    return spark.table("registro_raw_ingest.quarentena")
+
+
+def monthly_runs(lines: DataFrame) -> list[tuple[str, DataFrame]]:
+    """For each UTC month in which lines arrived, oldest first: its name
+    (``yyyyMM``) and the lines received up to its end."""
+    month = F.date_format(utc_date("recebido_em"), "yyyyMM")
+    months = sorted(r[0] for r in lines.select(month).distinct().collect())
+    return [(m, lines.where(month <= m)) for m in months]
+
+
+def resume_interrupted_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly loads, each stopped once between its writes and started again:
+    what readers find in the end, with the run that loaded each line."""
+    work = new_work_dir(spark, "ingest")
+    places = (f"{work}/raw", f"{work}/quarantine", f"{work}/loaded_files")
+    for month, lines in monthly_runs(load(spark, data_dir, LINES_TABLE)):
+        with contextlib.suppress(delivered.LoadStopped):
+            delivered.load_delivered_lines(lines, *places, run=month, stop_after="socios")
+        delivered.load_delivered_lines(lines, *places, run=month)
+    manifest = delivered.finished_loads(spark, places[2])
+    return delivered.read_loaded_records(spark, places[0], delivered.ENTITY_WIDTHS, manifest).select("carga", *delivered.ACCEPTED_COLUMNS)
 
 
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +133,6 @@ INGEST_DELIVERED_LINES_SQL = (
 QUARANTINE_MALFORMED_LINES_SQL = (
     "SELECT arquivo, recebido_em, linha_num, linha, motivo FROM (" + _PARSED_SQL + ") WHERE motivo IS NOT NULL"
 )
+RESUME_INTERRUPTED_INGEST_SQL = (
+    "SELECT strftime(recebido_em AT TIME ZONE 'UTC', '%Y%m') AS carga, * FROM (" + INGEST_DELIVERED_LINES_SQL + ")"
+)

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from cadastra.functions import LOAD_DATE_KEYS
 from cadastra.operators.clean import clean_raw_companies, clean_raw_partners, rename_positional, with_load_date
-from cadastra.operators.metrics import profile
+from cadastra.operators.metrics import Compliance, profile
 from cadastra.operators.reports import column_contents
 from cadastra.operators.suites import raw_companies_suite, raw_partners_suite
 from cadastra.plans import jobs
@@ -31,7 +31,7 @@ from cadastra.plans.sql_rules import CLEAN_COMPANIES_SQL_BODY, CLEAN_PARTNERS_SQ
 from cadastra.plans.tables import load
 from cadastra.registry import COMPANIES, COMPANY_BATCH, COMPANY_COLUMNS, PARTNERS, default_payload, namespace
 from cadastra.session import new_work_dir
-from cadastra.sources.catalog import publish, read_table, register_files
+from cadastra.sources.catalog import publish, read_table, register_files, session_conf
 from cadastra.sources.discovery import crawl
 from cadastra.sources.files import read_partitioned, write_partitioned
 from cadastra.sources.history_store import read_metrics, save_metrics, tag_metrics
@@ -185,6 +185,27 @@ def profile_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.profile_zone(spark, ws.payload, "raw", f"{ws.root}/history", RUN_ID, LOAD_RUN_TS)
 
 
+#: Rules that a data team added for raw companies.  Their casts are strict.
+COMPANY_RULES = {
+    "capital_positivo": "CAST(_c4 AS DOUBLE) >= 0",
+    "porte_conhecido": "CAST(_c5 AS INT) IN (0, 1, 3, 5)",
+    "natureza_completa": "LENGTH(_c2) = 4",
+    "situacao_ativa": "_c7 = '02'",
+}
+
+
+def profile_user_rules(spark: SparkSession, data_dir: str, rules: dict[str, str] = COMPANY_RULES) -> DataFrame:
+    """Raw companies profiled with the usual suite and further rules, stored
+    in the metric history; a rule that breaks fails alone."""
+    ws = Workspace(spark, "rules")
+    suite = [*raw_companies_suite(), *(Compliance(name, condition) for name, condition in rules.items())]
+    with session_conf(spark, "spark.sql.ansi.enabled", "true"):
+        metrics = profile(load(spark, data_dir, COMPANIES), suite)
+    tags = {"database": ws.payload["RAW_DB"], "table": COMPANIES, "metrics_repository": ws.payload["METRICS_REPOSITORY"]}
+    save_metrics(tag_metrics(metrics, RUN_ID, LOAD_RUN_TS, tags), f"{ws.root}/history", "raw", COMPANIES)
+    return read_metrics(spark, f"{ws.root}/history").select(*metrics.columns)
+
+
 def profile_processed_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published tables profiled, tagged and stored in the metric history."""
     ws = Workspace(spark, "profile")

@@ -15,20 +15,24 @@ and is broadcast only after a count shows it small.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadastra.functions import drop_trailing_cr, ends_inside_quotes, split_delimited
 from cadastra.operators.joins import broadcast_if_small
+from cadastra.sources.catalog import ensure_namespace
 
 # Fields per line of each entity's files.
 ENTITY_WIDTHS = {"empresas": 7, "socios": 11}
 
 ACCEPTED_COLUMNS = ["arquivo", "recebido_em", "linha_num", "entidade", "campos"]
-REJECTED_COLUMNS = ["arquivo", "recebido_em", "linha_num", "linha", "motivo"]
+REJECTED_TYPES = {"arquivo": "string", "recebido_em": "timestamp", "linha_num": "bigint", "linha": "string", "motivo": "string"}
+REJECTED_COLUMNS = list(REJECTED_TYPES)
 
 
 def entity_of(arquivo) -> F.Column:
@@ -111,8 +115,11 @@ def records_of(accepted: DataFrame, entity: str, width: int | None = None) -> Da
     )
 
 
+# The manifest: a row for each file that a finished load took in.  A load's
+# rows count once the manifest names it.
 LOADED_FILES_SCHEMA = T.StructType(
-    [T.StructField("arquivo", T.StringType()), T.StructField("recebido_em", T.TimestampType())]
+    [T.StructField("arquivo", T.StringType()), T.StructField("recebido_em", T.TimestampType()),
+     T.StructField("carga", T.StringType()), T.StructField("execucao", T.StringType())]
 )
 
 # Provenance kept beside the positional fields of every raw record: the file,
@@ -120,9 +127,8 @@ LOADED_FILES_SCHEMA = T.StructType(
 PROVENANCE_COLUMNS = ["arquivo", "recebido_em", "linha_num", "carga"]
 
 
-def raw_schema(width: int) -> T.StructType:
-    """The raw table as users see it: positional text columns only."""
-    return T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
+class LoadStopped(Exception):
+    """Raised when a load is asked to stop after one of its writes."""
 
 
 def load_delivered_lines(
@@ -131,67 +137,114 @@ def load_delivered_lines(
     quarantine_path: str,
     loaded_files_path: str,
     widths: dict[str, int] | None = None,
+    run: str | None = None,
+    stop_after: str | None = None,
 ) -> DataFrame:
-    """Batch ingest: append accepted records of files not loaded before to
-    the raw folders ``raw_root/<entity>``, rejected lines to the quarantine,
-    and the loaded file names to ``loaded_files_path``.  Returns the accepted
-    lines of this load, read back from what was written.  Rerunning with the
-    same input loads nothing twice.
+    """Batch ingest: add accepted records of files not loaded before to the
+    raw folders ``raw_root/<entity>`` and rejected lines to the quarantine.
+    Returns the accepted lines of this load, read back from what was written.
+
+    Every load writes under an id of its own, and its files are entered in the
+    manifest at ``loaded_files_path`` last, in one file.  Readers go by the
+    manifest, so a load that ends early leaves nothing to be seen, and the next
+    one takes the same files in again.  Without new files, nothing is written.
+    ``run`` names the load in the manifest (default: its id).  ``stop_after``
+    (an entity, or ``"quarantine"``) ends the load early, for controlled tests.
+    Loads of one root must not run at the same time.
 
     The parsed lines are kept (memory, then local disk) only while the
     outputs are written: the lineage behind them is a scan, a semi join and
     a projection, cheap to recompute if an executor is lost, so no copy of
-    the data goes to shared storage.  Raw files carry provenance columns;
-    the raw tables expose only ``_c0..``.
+    the data goes to shared storage.
     """
     spark = lines.sparkSession
     widths = widths or ENTITY_WIDTHS
-    load_id = uuid.uuid4().hex
-    try:
-        loaded = spark.read.schema(LOADED_FILES_SCHEMA).parquet(loaded_files_path).select("arquivo").distinct()
-        new_lines = lines.join(broadcast_if_small(loaded), "arquivo", "left_anti")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        new_lines = lines
-    parsed = parse_lines(first_deliveries(new_lines), widths).withColumn("carga", F.lit(load_id))
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    load_id = f"load-{uuid.uuid4().hex}"
+    loaded = finished_loads(spark, loaded_files_path).select("arquivo").distinct()
+    parsed = parse_lines(first_deliveries(lines.join(broadcast_if_small(loaded), "arquivo", "left_anti")), widths)
+    parsed = parsed.withColumn("carga", F.lit(load_id)).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def add(rows: DataFrame, path: str, step: str) -> None:
+        rows.write.mode("append").partitionBy("carga").parquet(path)
+        if stop_after == step:
+            raise LoadStopped(step)
+
     try:
-        accepted = parsed.where(F.col("motivo").isNull())
-        for entity, width in widths.items():
-            accepted.where(F.col("entidade") == entity).select(
-                *[F.col("campos")[i].alias(f"_c{i}") for i in range(width)], *PROVENANCE_COLUMNS
-            ).write.mode("append").parquet(f"{raw_root}/{entity}")
-        rejected_lines(parsed).write.mode("append").parquet(quarantine_path)
-        parsed.select("arquivo", "recebido_em").distinct().write.mode("append").parquet(loaded_files_path)
+        if not parsed.isEmpty():
+            accepted = parsed.where(F.col("motivo").isNull())
+            for entity, width in widths.items():
+                fields = [F.col("campos")[i].alias(f"_c{i}") for i in range(width)]
+                add(accepted.where(F.col("entidade") == entity).select(*fields, *PROVENANCE_COLUMNS), f"{raw_root}/{entity}", entity)
+            add(parsed.where(F.col("motivo").isNotNull()).select(*REJECTED_COLUMNS, "carga"), quarantine_path, "quarantine")
+            files = parsed.select("arquivo", "recebido_em", "carga", F.lit(run or load_id).alias("execucao")).distinct()
+            files.coalesce(1).write.mode("append").parquet(loaded_files_path)
     finally:
         parsed.unpersist()
-    return read_loaded_records(spark, raw_root, widths, load_id)
+    return read_loaded_records(spark, raw_root, widths, finished_loads(spark, loaded_files_path).where(F.col("carga") == load_id)).drop("carga")
 
 
-def read_loaded_records(spark, raw_root: str, widths: dict[str, int], load_id: str | None = None) -> DataFrame:
-    """Accepted lines as stored in the raw folders (all loads, or one),
-    in the accepted-line shape: file, arrival, line, entity, fields."""
+def _stored_rows(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet files at ``path``, or None while there are none."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
+def finished_loads(spark: SparkSession, loaded_files_path: str) -> DataFrame:
+    """The manifest of all loads that ended."""
+    stored = _stored_rows(spark, loaded_files_path)
+    return spark.createDataFrame([], LOADED_FILES_SCHEMA) if stored is None else stored
+
+
+def _of_loads(rows: DataFrame, manifest: DataFrame) -> DataFrame:
+    """``rows`` of the loads in ``manifest``, ``carga`` being the run's name."""
+    runs = manifest.select("carga", "execucao").distinct()
+    return rows.join(broadcast_if_small(runs), "carga").drop("carga").withColumnRenamed("execucao", "carga")
+
+
+def read_loaded_records(spark: SparkSession, raw_root: str, widths: dict[str, int], manifest: DataFrame | None = None) -> DataFrame:
+    """Accepted lines as stored in the raw folders, in the accepted-line
+    shape: file, arrival, line, entity, fields; with a manifest (see
+    :func:`finished_loads`), those of its loads, with the run's name as ``carga``."""
     parts = []
     for entity, width in widths.items():
-        try:
-            records = spark.read.parquet(f"{raw_root}/{entity}")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                continue
-            raise
-        if load_id is not None:
-            records = records.where(F.col("carga") == load_id)
+        records = _stored_rows(spark, f"{raw_root}/{entity}")
+        if records is None:
+            continue
+        if manifest is not None:
+            records = _of_loads(records, manifest)
         parts.append(
             records.select(
                 "arquivo", "recebido_em", "linha_num", F.lit(entity).alias("entidade"),
-                F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("campos"),
+                F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("campos"), *["carga"] * (manifest is not None),
             )
         )
-    if not parts:
-        schema = "arquivo string, recebido_em timestamp, linha_num bigint, entidade string, campos array<string>"
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    schema = "arquivo string, recebido_em timestamp, linha_num bigint, entidade string, campos array<string>"
+    empty = spark.createDataFrame([], schema + ", carga string" * (manifest is not None))
+    return reduce(DataFrame.unionByName, parts) if parts else empty
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str, manifest: DataFrame) -> DataFrame:
+    """Rejected lines of the loads in ``manifest``, with the run's name."""
+    rejected = _stored_rows(spark, quarantine_path)
+    if rejected is None:
+        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in REJECTED_TYPES.items()) + ", carga string")
+    return _of_loads(rejected, manifest).select(*REJECTED_COLUMNS, "carga")
+
+
+def register_loaded_table(spark: SparkSession, namespace: str, table: str, path: str, loaded_files_path: str, columns: dict[str, str]) -> DataFrame:
+    """Register a raw folder or the quarantine under a name of the catalog: a
+    view on ``columns`` (names and types) of all finished loads, later ones
+    included."""
+    ensure_namespace(spark, namespace)
+    names = ", ".join(f"`{c}`" for c in columns)
+    if _stored_rows(spark, path) is None or _stored_rows(spark, loaded_files_path) is None:
+        nothing = ", ".join(f"CAST(NULL AS {t})" for t in columns.values())
+        source = f"VALUES ({nothing}) AS t({names}) WHERE false"
+    else:
+        source = f"parquet.`{path}` WHERE carga IN (SELECT carga FROM parquet.`{loaded_files_path}`)"
+    spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{table}` AS SELECT {names} FROM {source}")
+    return spark.table(f"{namespace}.{table}")

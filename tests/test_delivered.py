@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pandas as pd
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -149,3 +150,35 @@ def test_split_round_trip(spark, rows, quote_all, trailing_cr):
     df = spark.createDataFrame([(x,) for x in lines], "linha string")
     got = [r[0] for r in df.select(split_delimited(drop_trailing_cr("linha"))).collect()]
     assert [list(g) for g in got] == [list(r) for r in rows]
+
+
+@pytest.mark.parametrize("step", ["empresas", "socios", "quarantine"])
+def test_a_stopped_load_leaves_nothing_and_loses_nothing(spark, odd, scratch_dir, step):
+    lines = spark.read.parquet(os.path.join(odd, "arquivo_linhas.parquet"))
+    half = lines.where("recebido_em < '2026-03-15'")
+    raw, quarantine, manifest = places = (f"{scratch_dir}/raw", f"{scratch_dir}/q", f"{scratch_dir}/loaded")
+
+    def seen():
+        loads = delivered.finished_loads(spark, manifest)
+        return (
+            spark_rows(delivered.read_loaded_records(spark, raw, delivered.ENTITY_WIDTHS, loads).drop("carga")),
+            spark_rows(delivered.read_quarantine(spark, quarantine, loads).drop("carga")),
+        )
+
+    def view(table, path, columns):
+        return delivered.register_loaded_table(spark, "stopped_loads", table, path, manifest, columns)
+
+    with pytest.raises(delivered.LoadStopped):
+        delivered.load_delivered_lines(half, *places, stop_after=step)
+    assert seen() == ([], []) and view("quarentena", quarantine, delivered.REJECTED_TYPES).count() == 0
+    delivered.load_delivered_lines(half, *places, run="first")
+    first = seen()
+    with pytest.raises(delivered.LoadStopped):
+        delivered.load_delivered_lines(lines, *places, stop_after=step)
+    assert seen() == first
+    delivered.load_delivered_lines(lines, *places, run="second")
+    assert delivered.load_delivered_lines(lines, *places).count() == 0
+    assert seen() == (spark_rows(delivered.ingest_delivered_lines(lines)), spark_rows(delivered.quarantine_malformed_lines(lines)))
+    assert {r["execucao"] for r in delivered.finished_loads(spark, manifest).collect()} == {"first", "second"}
+    companies = view("empresas", f"{raw}/empresas", {f"_c{i}": "string" for i in range(7)})
+    assert companies.count() == delivered.ingest_delivered_lines(lines).where("entidade = 'empresas'").count()

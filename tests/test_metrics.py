@@ -181,3 +181,18 @@ def test_runner_with_sql_predicates_and_repository(spark, scratch_dir):
     assert m[("Column", "porte", "Compliance")][0] == 1.0
     assert m[("Column", "micro only", "Compliance")][0] == 1 / 6
     assert read_metrics(spark, f"{scratch_dir}/history").where(F.col("run_id") == "r9").count() == 3
+
+
+def test_rules_that_break_on_a_value_fail_alone(spark):
+    df = spark.createDataFrame([("a", "1"), ("b", "x"), (None, "2"), ("b", None)], "a string, b string")
+    rules = {
+        "large": "cast(b as int) > 1", "known": "a in ('a', 'b')", "zero": "1 / (length(a) - 1) > 0",
+        "raised": "if(a = 'b', raise_error('no'), true)", "absent": "c = 1",
+    }
+    suite = [Size(), Completeness("a"), Uniqueness("a"), *(Compliance(k, v) for k, v in rules.items())]
+    got = {(r["instance"], r["name"]): (r["value"], r["reason"]) for r in profile(df, suite).collect()}
+    assert got == {
+        ("*", "Size"): (4.0, None), ("a", "Completeness"): (0.75, None), ("a", "Uniqueness"): (1 / 3, None),
+        ("large", "Compliance"): (None, "runtime_error"), ("known", "Compliance"): (0.75, None), ("zero", "Compliance"): (None, "runtime_error"),
+        ("raised", "Compliance"): (None, "runtime_error"), ("absent", "Compliance"): (None, "missing_column"),
+    }
