@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadastra.operators import ownership
+from cadastra.operators.circles import circle_groups
 from cadastra.plans.tables import load
 
 
@@ -30,3 +32,13 @@ def ownership_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def ultimate_controlling_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company at the top of each company's chain of main owners."""
     return ownership.ultimate_controllers(ownership_edges(spark, data_dir))
+
+
+def circular_ownership_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies that own each other in a circle, by the partners of both
+    deliveries: the group's least id and its number of companies."""
+    partners = load(spark, data_dir, "socios").unionByName(load(spark, data_dir, "socios_lote"))
+    links = ownership.ownership_edges(partners, load(spark, data_dir, "empresas"))
+    found = circle_groups(links, "cnpj_basico", "cnpj_basico_socio")
+    sizes = found.groupBy("label").agg(F.count(F.lit(1)).alias("empresas"))
+    return found.join(sizes, "label").select(F.col("node").alias("cnpj_basico"), F.col("label").alias("grupo"), "empresas")
