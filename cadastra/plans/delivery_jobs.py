@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from cadastra.functions import utc_date
 from cadastra.operators import deliveries
+from cadastra.operators.clean import clean_raw_companies
+from cadastra.operators.versions import version_history
+from cadastra.plans.sql_rules import CLEAN_COMPANIES_SQL_BODY
 from cadastra.plans.tables import load
+from cadastra.registry import COMPANIES, COMPANY_COLUMNS
 from cadastra.session import new_work_dir
 from cadastra.sources import delivered
 
@@ -136,3 +140,25 @@ QUARANTINE_MALFORMED_LINES_SQL = (
 RESUME_INTERRUPTED_INGEST_SQL = (
     "SELECT strftime(recebido_em AT TIME ZONE 'UTC', '%Y%m') AS carga, * FROM (" + INGEST_DELIVERED_LINES_SQL + ")"
 )
+
+
+def company_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each company's data changed, by the files delivered over time."""
+    accepted = delivered.ingest_delivered_lines(load(spark, data_dir, LINES_TABLE)).where(F.col("entidade") == COMPANIES)
+    fields = [F.col("campos")[i].alias(f"_c{i}") for i in range(len(COMPANY_COLUMNS))]
+    stated = clean_raw_companies(accepted.select("arquivo", "recebido_em", "linha_num", *fields))
+    return version_history(stated, COMPANY_COLUMNS[0], "recebido_em", ["arquivo", "linha_num"], COMPANY_COLUMNS[1:])
+
+
+COMPANY_VERSION_HISTORY_SQL = (
+    "WITH s AS (" + CLEAN_COMPANIES_SQL_BODY.replace(" FROM empresas", ", arquivo, recebido_em, linha_num FROM (SELECT *, "
+    + ", ".join(f"campos[{i + 1}] AS _c{i}" for i in range(7)) + " FROM (" + INGEST_DELIVERED_LINES_SQL + ") WHERE entidade = 'empresas')") + """),
+u AS (SELECT *, row(razao_social_nome_empresarial, natureza_juridica, qualificacao_do_responsavel, capital_social_da_empresa, porte_da_empresa, ente_federativo_responsavel) AS d
+      FROM s WHERE cnpj_basico IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY cnpj_basico, recebido_em ORDER BY arquivo DESC, linha_num DESC) = 1),
+c AS (SELECT * FROM u WINDOW w AS (PARTITION BY cnpj_basico ORDER BY recebido_em)
+      QUALIFY row_number() OVER w = 1 OR d IS DISTINCT FROM lag(d) OVER w)
+SELECT cnpj_basico, CAST(row_number() OVER w AS INTEGER) AS versao, recebido_em AS valida_de, lead(recebido_em) OVER w AS valida_ate,
+       razao_social_nome_empresarial, natureza_juridica, qualificacao_do_responsavel, capital_social_da_empresa, porte_da_empresa, ente_federativo_responsavel
+FROM c WINDOW w AS (PARTITION BY cnpj_basico ORDER BY recebido_em)
+""")

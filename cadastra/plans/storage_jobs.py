@@ -16,9 +16,12 @@ from pyspark.sql import types as T
 
 from cadastra.functions import LOAD_DATE_KEYS
 from cadastra.operators.clean import clean_raw_companies, clean_raw_partners, rename_positional, with_load_date
+from cadastra.operators.gate import delivery_rules
+from cadastra.operators.joins import look_up
 from cadastra.operators.metrics import Compliance, profile
 from cadastra.operators.reports import column_contents
 from cadastra.operators.suites import raw_companies_suite, raw_partners_suite
+from cadastra.operators.versions import delivery_changes
 from cadastra.plans import jobs
 from cadastra.plans.merge import change_report, evolve_table, upsert_by_key, upsert_into_table
 from cadastra.plans.quality_jobs import (
@@ -30,7 +33,7 @@ from cadastra.plans.quality_jobs import (
 from cadastra.plans.sql_rules import CLEAN_COMPANIES_SQL_BODY, CLEAN_PARTNERS_SQL_BODY
 from cadastra.plans.tables import load
 from cadastra.registry import COMPANIES, COMPANY_BATCH, COMPANY_COLUMNS, PARTNERS, default_payload, namespace
-from cadastra.session import new_work_dir
+from cadastra.session import new_work_dir, stored
 from cadastra.sources.catalog import publish, read_table, register_files, session_conf
 from cadastra.sources.discovery import crawl
 from cadastra.sources.files import read_partitioned, write_partitioned
@@ -244,6 +247,73 @@ def evolve_company_batch_schema(spark: SparkSession, data_dir: str) -> DataFrame
     return table
 
 
+def admit_delivery(spark: SparkSession, namespace: str, table: str, batch: DataFrame, rules: DataFrame, root: str) -> bool:
+    """Append a delivery to a raw table if it kept every rule, else hold it
+    apart, whole, under ``<root>/held``; the rules' results are stored under
+    ``<root>/rules`` either way.  Says whether it was admitted."""
+    rules.withColumn("verificado_em", F.current_timestamp()).write.mode("append").parquet(f"{root}/rules/{table}")
+    admitted = rules.where(~F.col("aprovada")).isEmpty()
+    if admitted:
+        evolve_table(spark, namespace, table, batch)
+    else:
+        batch.write.mode("append").parquet(f"{root}/held/{table}")
+    return admitted
+
+
+def gate_company_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules learned from the raw companies, and how the next delivery keeps
+    them; it joins the raw table only if it keeps all."""
+    ws = Workspace(spark, "gate")
+    base, batch = load(spark, data_dir, COMPANIES), load(spark, data_dir, COMPANY_BATCH)
+    base.write.parquet(f"{ws.root}/raw/{COMPANIES}")
+    register_files(spark, ws.raw_db, COMPANIES, f"{ws.root}/raw/{COMPANIES}")
+    rules = stored(delivery_rules(base, batch, [f"_c{i}" for i in range(7)], ["_c2", "_c3", "_c5"]), "delivery-rules")
+    admit_delivery(spark, ws.raw_db, COMPANIES, batch, rules, ws.root)
+    return rules
+
+
+GATE_COMPANY_DELIVERY_SQL = " UNION ALL ".join(
+    [f"""SELECT '_c{i}' AS coluna, 'completude' AS regra, b.s - 0.05 AS limite, l.s AS observado, l.s >= b.s - 0.05 AS aprovada, l.n AS reprovadas
+     FROM (SELECT count(_c{i}) / count(*) AS s FROM empresas) b, (SELECT count(_c{i}) / count(*) AS s, count(*) - count(_c{i}) AS n FROM empresas_lote) l"""
+     for i in range(7)]
+    + [f"""SELECT '_c{i}', 'dominio', 1.0, 1 - n / total, n = 0, n FROM (SELECT count(*) AS total, count(*) FILTER (
+     WHERE _c{i} IS NOT NULL AND _c{i} NOT IN (SELECT _c{i} FROM empresas WHERE _c{i} IS NOT NULL)) AS n FROM empresas_lote)""" for i in (2, 3, 5)]
+)
+
+
+def company_delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which companies of a later delivery are new, and what changed in the others?"""
+    base, batch = (clean_raw_companies(load(spark, data_dir, t)) for t in (COMPANIES, COMPANY_BATCH))
+    return delivery_changes(base, batch, COMPANY_COLUMNS[0], COMPANY_COLUMNS[1:])
+
+
+_CHANGED_SQL = {
+    c: f"(cnpj_basico, coalesce(CAST({c} AS VARCHAR), '-'), {c} IS NULL) NOT IN (SELECT (cnpj_basico, coalesce(CAST({c} AS VARCHAR), '-'), {c} IS NULL) FROM b)"
+    for c in COMPANY_COLUMNS[1:]
+}
+COMPANY_DELIVERY_CHANGES_SQL = (
+    "WITH b AS (SELECT * FROM (" + CLEAN_COMPANIES_SQL_BODY + ") WHERE cnpj_basico IS NOT NULL), l AS (SELECT * FROM ("
+    + CLEAN_COMPANIES_SQL_BODY.replace(" FROM empresas", " FROM empresas_lote") + ") WHERE cnpj_basico IS NOT NULL), "
+    "c AS (SELECT cnpj_basico, cnpj_basico IN (SELECT cnpj_basico FROM b) AS known, list_filter(["
+    + ", ".join(f"CASE WHEN bool_or({changed}) THEN '{c}' END" for c, changed in _CHANGED_SQL.items())
+    + "], lambda x: x IS NOT NULL) AS cols FROM l GROUP BY 1) "
+    "SELECT cnpj_basico, CASE WHEN NOT known THEN 'nova' WHEN len(cols) > 0 THEN 'alterada' ELSE 'igual' END AS situacao, "
+    "CASE WHEN known THEN cols ELSE [] END AS colunas_alteradas FROM c"
+)
+
+
+def publish_company_partner_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cleaned partner row with the data of its company, published."""
+    ws = Workspace(spark, "partners")
+    key, *others = COMPANY_COLUMNS
+    companies = clean_raw_companies(load(spark, data_dir, COMPANIES)).where(F.col(key).isNotNull())
+    # The greatest whole row of each company, so that reruns agree.
+    one = companies.groupBy(key).agg(F.max(F.struct(*others)).alias("empresa"))
+    joined = look_up(clean_raw_partners(load(spark, data_dir, PARTNERS)), one, key)
+    whole = joined.select("*", "empresa.*", F.col("empresa").isNotNull().alias("registrada")).drop("empresa")
+    return publish(with_load_date(whole, LOAD_RUN_TS), ws.processed_db, "socios_empresas", f"{ws.root}/processed/socios_empresas", LOAD_DATE_KEYS)
+
+
 def clean_company_batch(lote: DataFrame) -> DataFrame:
     """A later company delivery cleaned like the base; ``_c7`` becomes the
     registration status, kept as text."""
