@@ -4,27 +4,20 @@
   register array per task, merged;
 * quantiles: Greenwald-Khanna summaries (``percentile_approx``), rank error
   at most ``n / accuracy``;
-* heavy hitters: mergeable Misra-Gries summaries.  Each task keeps at most
-  ``k`` counters (decrementing all counters by the (k+1)-th largest whenever
-  it holds more), so only ``k`` rows per task are shuffled, whatever the
-  number of distinct keys.  Every estimate undercounts by at most
-  ``n / (k + 1)`` (Agarwal et al., *Mergeable Summaries*, PODS 2012); the
-  few candidates this leaves are then counted exactly.
+* heavy hitters: candidates from a frequent-items sketch (``approx_top_k``),
+  then counted exactly;
+* profiles of a sample of rows, and of keys where repetition matters.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-
-def approx_distinct(df: DataFrame, column: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct non-NULL values (relative std. error ``rsd``)."""
-    return df.agg(F.approx_count_distinct(column, rsd).cast("double").alias("estimativa"))
+from cadastra.operators.metrics import Metric, Uniqueness, profile
 
 
 def approx_distinct_columns(df: DataFrame, columns: list[str], rsd: float = 0.01) -> DataFrame:
@@ -49,73 +42,43 @@ def approx_quantiles(df: DataFrame, column: str, probabilities: list[float], acc
     )
 
 
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction to at most k counters."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
-SUMMARY_SCHEMA = T.StructType(
-    [T.StructField("key", T.StringType()), T.StructField("n", T.LongType()), T.StructField("total", T.BooleanType())]
-)
-
-
-def misra_gries_summaries(df: DataFrame, column: str, k: int) -> DataFrame:
-    """Per task: at most ``k`` (key, counter) rows plus one row with the
-    task's number of non-NULL keys (``total`` true)."""
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            keys = batch[column].dropna()
-            total += len(keys)
-            counts = counts.add(keys.value_counts(), fill_value=0).astype("int64")
-            if len(counts) > 2 * k:
-                counts = _prune(counts, k)
-        counts = _prune(counts, k)
-        out = pd.DataFrame({"key": counts.index.astype(str), "n": counts.values.astype("int64"), "total": False})
-        yield pd.concat(
-            [out, pd.DataFrame({"key": [None], "n": [total], "total": [True]})], ignore_index=True
-        )
-
-    return df.select(F.col(column).cast("string").alias(column)).mapInPandas(summarize, SUMMARY_SCHEMA)
-
-
-def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, k: int = 1000, exact: bool = True) -> DataFrame:
-    """Keys of ``column`` holding at least ``share`` of the non-NULL rows.
-
-    The summaries never undercount by more than eps*n (n non-NULL rows,
-    eps = 1/(k+1)) and never overcount, so every key with at least
-    ``share * n`` rows has an estimate of at least ``(share - eps) * n``:
-    those candidates are a complete superset, and at most ``1/(share - eps)``
-    keys can reach that estimate.
+def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Exactly the keys of ``column`` that hold at least ``share`` of the
+    non-NULL rows, with their counts, in two passes over that column.
 
-    With ``exact`` (the default) one more pass, over ``column`` only, counts
-    the candidates exactly through a broadcast semi join (its size is bounded
-    as above), and the result is exactly the keys at or above the share,
-    with their true counts.  Without it the candidates are returned with
-    their estimates, within eps*n below the truth.
+    The first finds candidates with a sketch of ``tracked`` counters in each
+    task.  Its estimates are off by a few rows in ``tracked``, so among twice
+    as many candidates as keys can hold such a share, none is missing.  The
+    second counts the candidates.
     """
-    eps = 1.0 / (k + 1)
-    if share <= eps:
-        raise ValueError("share must exceed 1/(k+1); raise k")
-    summaries = misra_gries_summaries(df, column, k)
-    total = summaries.where(F.col("total")).agg(F.sum("n")).scalar()
-    estimates = summaries.where(~F.col("total")).groupBy("key").agg(F.sum("n").alias("n"))
-    candidates = estimates.where(F.col("n") >= total * F.lit(share - eps))
-    if not exact:
-        return candidates.select(F.col("key").alias(column), F.col("n").cast("long").alias("linhas_estimadas"))
-    keys = df.select(F.col(column).cast("string").alias("key")).where(F.col("key").isNotNull())
-    counted = (
-        keys.join(F.broadcast(candidates.select("key")), "key", "left_semi")
-        .groupBy("key")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    n_rows = keys.agg(F.count(F.lit(1))).scalar()
-    return counted.where(F.col("n") >= n_rows * F.lit(share)).select(
-        F.col("key").alias(column), F.col("n").cast("long").alias("linhas_estimadas")
-    )
+    most = math.ceil(1 / share)
+    if tracked < 20 * most:
+        raise ValueError("the share is too small for so few counters")
+    keys = df.select(F.col(column).cast("string").alias(column)).where(F.col(column).isNotNull())
+    top = keys.agg(F.expr(f"approx_top_k(`{column}`, {2 * most}, {tracked})").alias("top"))
+    candidates = top.select(F.explode("top.item").alias(column))
+    counted = keys.join(F.broadcast(candidates), column, "left_semi").groupBy(column).agg(F.count(F.lit(1)).alias("linhas_estimadas"))
+    return counted.where(F.col("linhas_estimadas") >= share * keys.agg(F.count(F.lit(1))).scalar())
+
+
+def sampled_profile(df: DataFrame, metrics: list[Metric], fraction: float, seed: int) -> DataFrame:
+    """Estimates of a metric list from a share of the table.
+
+    Most metrics come from a random sample of rows, Size scaled back; MaxLength,
+    Minimum and Maximum are those of the sample.  In such a sample repeated
+    keys look unique, so Uniqueness counts the keys seen once among a sample of
+    keys, each with all its rows, over the sampled rows that have a key.
+    """
+    rows = df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    parts = [profile(rows, [m for m in metrics if not isinstance(m, Uniqueness)])]
+    for m in metrics:
+        if isinstance(m, Uniqueness):
+            chosen = F.pmod(F.xxhash64(F.lit(seed), *m.columns), F.lit(1_000_000)) < fraction * 1_000_000
+            counts = df.select(*m.columns).dropna(how="all").where(chosen).groupBy(*m.columns).count()
+            total = rows.select(*m.columns).dropna(how="all").agg(F.count(F.lit(1)).alias("n")).scalar()
+            value = F.least(F.try_divide(F.count_if(F.col("count") == 1), total), F.lit(1.0))
+            parts.append(profile(df.limit(0), [m]).select("entity", "instance", "name").join(F.broadcast(counts.agg(value.alias("value")))).select(
+                "*", F.when(F.col("value").isNull(), "failure").otherwise("success").alias("status"), F.when(F.col("value").isNull(), "empty").alias("reason")
+            ))
+    scaled = F.when(F.col("name") == "Size", F.col("value") / F.lit(fraction)).otherwise(F.col("value"))
+    return reduce(DataFrame.unionByName, parts).withColumn("value", scaled)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cadastra.operators import sketches
 from cadastra.operators.metric_state import StateSpec, combined_metrics, save_state
-from cadastra.operators.metrics import profile
 from cadastra.operators.suites import raw_partners_suite
 from cadastra.plans.tables import clean_companies_of, load
 from cadastra.session import new_work_dir
@@ -32,24 +31,17 @@ def approx_capital_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heavy_hitter_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Company ids holding at least 1% of partner rows (Misra-Gries)."""
-    hh = sketches.heavy_hitters(load(spark, data_dir, "socios"), "_c0", share=0.01, k=1000)
-    return hh.withColumnRenamed("_c0", "cnpj_basico")
+    """Company ids holding at least 1% of partner rows."""
+    return sketches.heavy_hitters(load(spark, data_dir, "socios"), "_c0", share=0.01).withColumnRenamed("_c0", "cnpj_basico")
 
 
 def sampled_table_profile(
     spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
 ) -> DataFrame:
-    """The raw partner suite on a Bernoulli sample of the table.
-
-    Size is scaled back by the fraction; ratios are estimates of the whole
-    table's; MaxLength is a lower bound; Uniqueness on a sample is an upper
-    bound of the table's.  ``fracao`` records the fraction used.
-    """
-    sample = load(spark, data_dir, "socios").sample(withReplacement=False, fraction=fraction, seed=seed)
-    metrics = profile(sample, raw_partners_suite())
-    scaled = F.when(F.col("name") == "Size", F.col("value") / F.lit(fraction)).otherwise(F.col("value"))
-    return metrics.withColumn("value", scaled).withColumn("fracao", F.lit(fraction))
+    """The raw partner suite, estimated from a share of the table;
+    ``fracao`` records the share."""
+    metrics = sketches.sampled_profile(load(spark, data_dir, "socios"), raw_partners_suite(), fraction, seed)
+    return metrics.withColumn("fracao", F.lit(fraction))
 
 
 COMPANY_STATE = StateSpec(

@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from cadastra.operators import sketches
+from cadastra.operators.metrics import profile
+from cadastra.operators.suites import raw_partners_suite
 from cadastra.plans import estimate_jobs
 from cadastra.plans.tables import clean_companies_of
 
@@ -60,13 +62,7 @@ def test_heavy_hitters_with_a_hot_key_over_many_partitions(spark):
     df = spark.createDataFrame(rows, "k string").repartition(16)
     exact = pd.Series([r[0] for r in rows]).value_counts()
     n = len(rows)
-    estimated = {r[0]: r[1] for r in sketches.heavy_hitters(df, "k", share=0.03, k=50, exact=False).collect()}
-    for key, count in exact.items():
-        if count >= 0.03 * n:
-            assert key in estimated
-    for key, est in estimated.items():
-        assert exact[key] - n / 51 <= est <= exact[key]
-    found = {r[0]: r[1] for r in sketches.heavy_hitters(df, "k", share=0.03, k=50).collect()}
+    found = {r[0]: r[1] for r in sketches.heavy_hitters(df, "k", share=0.03, tracked=1000).collect()}
     assert found == {key: int(c) for key, c in exact.items() if c >= 0.03 * n}
 
 
@@ -75,3 +71,10 @@ def test_sampled_profile_estimates_size(spark, sf001):
     n = _raw(spark, sf001, "socios").count()
     assert abs(out[("*", "Size")] - n) <= 0.1 * n
     assert len(out) == 15
+
+
+def test_sampled_uniqueness_is_near_the_truth(spark, sf001):
+    socios = _raw(spark, sf001, "socios")
+    exact = {r["instance"]: r["value"] for r in profile(socios, raw_partners_suite()).where("name = 'Uniqueness'").collect()}
+    found = {r["instance"]: r["value"] for r in estimate_jobs.sampled_table_profile(spark, sf001).where("name = 'Uniqueness'").collect()}
+    assert found.keys() == exact.keys() and all(abs(found[c] - exact[c]) < 0.03 for c in exact)
