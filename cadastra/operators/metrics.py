@@ -25,6 +25,7 @@ in the table breaks, such as a strict cast) and ``empty`` (no value to measure).
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame
@@ -211,16 +212,16 @@ class Uniqueness(Metric):
     def instance(self) -> str:
         return ",".join(self.columns)
 
-    def frame(self, df: DataFrame) -> DataFrame:
-        for c in self.columns:
-            _field(df, c)
-        keyed = df.select(*self.columns).dropna(how="all")
-        counts = keyed.groupBy(*self.columns).agg(F.count(F.lit(1)).alias("n"))
-        return counts.agg(
-            F.try_divide(F.sum(F.when(F.col("n") == 1, F.lit(1)).otherwise(F.lit(0))), F.sum("n"))
-            .cast("double")
-            .alias("value")
-        )
+    def frame(self, df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+        """The value, for each group of ``by``; NULL where no row has a key."""
+        types = {c: _field(df, c).dataType for c in self.columns}
+        given = [F.col(c).isNotNull() & ~F.isnan(c) if isinstance(t, (T.FloatType, T.DoubleType)) else F.col(c).isNotNull() for c, t in types.items()]
+        keyed = df.select(*by, *self.columns)
+        if not by:  # a group without keys would vanish
+            keyed = keyed.where(reduce(Column.__or__, given))
+        counts = keyed.groupBy(*by, *self.columns).agg(F.count(F.lit(1)).alias("n"))
+        counts = counts.withColumn("n", F.when(reduce(Column.__or__, given), F.col("n")))
+        return counts.groupBy(*by).agg(F.try_divide(F.count_if(F.col("n") == 1), F.sum("n")).cast("double").alias("value"))
 
 
 def _rows(metrics_values: list[tuple[Metric, Column]]) -> Column:
@@ -239,8 +240,9 @@ def _rows(metrics_values: list[tuple[Metric, Column]]) -> Column:
     )
 
 
-def _with_status(df: DataFrame) -> DataFrame:
+def _with_status(df: DataFrame, by: tuple[str, ...]) -> DataFrame:
     return df.select(
+        *by,
         *SUCCESS_COLUMNS,
         F.when(F.col("value").isNull(), F.lit("failure")).otherwise(F.lit("success")).alias("status"),
         F.when(F.col("value").isNull(), F.lit("empty")).otherwise(F.lit(None).cast("string")).alias("reason"),
@@ -289,45 +291,41 @@ def _measured(df: DataFrame, metrics: list[Metric]) -> list[tuple]:
     return [row for part in parts for row in _measured(df, part)]
 
 
-def _planned(df: DataFrame, metrics: list[Metric]) -> DataFrame:
+def profile_by(df: DataFrame, by: list[str], metrics: list[Metric]) -> DataFrame:
+    """:func:`profile` for each group of the columns ``by``, as if it were a
+    table of its own, with these columns in front.  All groups share the scans
+    of one profile.  Rules must not raise."""
+    return _planned(df, metrics, tuple(by))
+
+
+def _planned(df: DataFrame, metrics: list[Metric], by: tuple[str, ...] = ()) -> DataFrame:
     spark = df.sparkSession
     scalars: list[tuple[Metric, Column]] = []
-    failures: list[tuple[str, str, str, str]] = []
-    branches: list[DataFrame] = []
+    failures: list[tuple] = []
+    parts: list[DataFrame] = []
     for m in metrics:
         try:
             if isinstance(m, ScalarMetric):
                 scalars.append((m, m.aggregate(df)))
             elif isinstance(m, Uniqueness):
-                u = m.frame(df).select(
-                    F.lit(m.entity).alias("entity"),
-                    F.lit(m.instance).alias("instance"),
-                    F.lit(m.name).alias("name"),
-                    "value",
-                )
-                branches.append(_with_status(u))
+                named = [F.lit(x).alias(k) for k, x in (("entity", m.entity), ("instance", m.instance), ("name", m.name))]
+                parts.append(_with_status(m.frame(df, by).select(*by, *named, "value"), by))
             else:
                 raise MetricFailure("unsupported_metric")
         except MetricFailure as failure:
-            failures.append((m.entity, m.instance, m.name, failure.reason))
-    parts: list[DataFrame] = []
+            failures.append((m.entity, m.instance, m.name, None, "failure", failure.reason))
     if scalars:
-        aggregated = df.agg(*[v.alias(f"m{i}") for i, (_, v) in enumerate(scalars)])
-        long = aggregated.select(_rows([(m, F.col(f"m{i}")) for i, (m, _) in enumerate(scalars)]))
-        parts.append(_with_status(long))
-    parts.extend(branches)
-    if failures:
-        parts.append(
-            spark.createDataFrame(
-                [(e, i, n, None, "failure", r) for e, i, n, r in failures], schema=RESULT_SCHEMA
-            )
-        )
+        aggregated = df.groupBy(*by).agg(*[v.alias(f"m{i}") for i, (_, v) in enumerate(scalars)])
+        long = aggregated.select(*by, _rows([(m, F.col(f"m{i}")) for i, (m, _) in enumerate(scalars)]))
+        parts.insert(0, _with_status(long, by))
+    if failures and by:
+        rows = [F.struct(*[F.lit(x).cast(f.dataType).alias(f.name) for x, f in zip(row, RESULT_SCHEMA)]) for row in failures]
+        parts.append(df.select(*by).distinct().select(*by, F.inline(F.array(*rows))))
+    elif failures:
+        parts.append(spark.createDataFrame(failures, schema=RESULT_SCHEMA))
     if not parts:
-        return spark.createDataFrame([], schema=RESULT_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        return spark.createDataFrame([], schema=T.StructType([*df.select(*by).schema, *RESULT_SCHEMA]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def success_metrics(result: DataFrame) -> DataFrame:

@@ -3,21 +3,28 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.functions import utc_date
+from cadastra.functions import LOAD_DATE_KEYS, utc_date
 from cadastra.operators import deliveries
-from cadastra.operators.clean import clean_raw_companies
+from cadastra.operators.clean import clean_raw_companies, with_load_date
+from cadastra.operators.metrics import RESULT_SCHEMA, profile, profile_by
+from cadastra.operators.suites import clean_companies_suite, raw_companies_suite, raw_partners_suite
 from cadastra.operators.versions import version_history
+from cadastra.plans.merge import upsert_by_key
 from cadastra.plans.sql_rules import CLEAN_COMPANIES_SQL_BODY
 from cadastra.plans.tables import load
-from cadastra.registry import COMPANIES, COMPANY_COLUMNS
-from cadastra.session import new_work_dir
+from cadastra.registry import COMPANIES, COMPANY_COLUMNS, PARTNERS
+from cadastra.session import new_work_dir, stored
 from cadastra.sources import delivered
+from cadastra.sources.catalog import attach_published, publish
+from cadastra.sources.history_store import read_metrics, save_metrics, tag_metrics
 
 LINES_TABLE = "arquivo_linhas"
+BACKFILL_TS = "2026-07-01 00:00:00"
 
 
 def ingest_lines_into(spark: SparkSession, lines: DataFrame, work: str, raw_namespace: str, **options) -> DataFrame:
@@ -162,3 +169,67 @@ SELECT cnpj_basico, CAST(row_number() OVER w AS INTEGER) AS versao, recebido_em
        razao_social_nome_empresarial, natureza_juridica, qualificacao_do_responsavel, capital_social_da_empresa, porte_da_empresa, ente_federativo_responsavel
 FROM c WINDOW w AS (PARTITION BY cnpj_basico ORDER BY recebido_em)
 """)
+
+
+def backfill_monthly_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw quality suites over every reference month of the delivered
+    files, stored as a run for each month; a repeated backfill replaces them."""
+    root = new_work_dir(spark, "backfill")
+    accepted = delivered.ingest_delivered_lines(load(spark, data_dir, LINES_TABLE))
+    month = delivered.reference_month_of(F.col("arquivo"))
+    for entity, suite in ((COMPANIES, raw_companies_suite()), (PARTNERS, raw_partners_suite())):
+        fields = [F.col("campos")[i].alias(f"_c{i}") for i in range(delivered.ENTITY_WIDTHS[entity])]
+        records = accepted.where(F.col("entidade") == entity).select(month.alias("mes_referencia"), *fields)
+        metrics = profile_by(records, ["mes_referencia"], suite)
+        tagged = tag_metrics(metrics, "", BACKFILL_TS, {"table": entity}).withColumn("run_id", F.concat(F.lit("backfill-"), "mes_referencia"))
+        save_metrics(tagged.drop("mes_referencia"), root, "raw", entity)
+    return read_metrics(spark, root).select(
+        F.col("table_name").alias("entidade"), F.substring_index("run_id", "-", -1).alias("mes_referencia"), *RESULT_SCHEMA.fieldNames()
+    )
+
+
+def monthly_registry_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month with deliveries: take in the new files, bring the company
+    table up to date, publish it whole under the month's last day and profile
+    it.  Returns the published table after the last run."""
+    work = new_work_dir(spark, "refresh")
+    zone = f"registro_processed_{work.rsplit('-', 1)[-1]}"
+    for month, lines in monthly_runs(load(spark, data_dir, LINES_TABLE)):
+        published = refresh_companies(spark, lines, month, work, zone)
+    return published
+
+
+def refresh_companies(spark: SparkSession, lines: DataFrame, month: str, work: str, zone: str) -> DataFrame:
+    """One month's run; running it again changes nothing.
+
+    ``lines`` are those received up to the month's end.  Of several lines for
+    a company, that received last counts, then the last file and line.
+    """
+    delivered.load_delivered_lines(lines, f"{work}/raw", f"{work}/quarantine", f"{work}/loaded_files", run=month)
+    loads = delivered.finished_loads(spark, f"{work}/loaded_files").where(F.col("execucao") == month)
+    news = delivered.read_loaded_records(spark, f"{work}/raw", {COMPANIES: len(COMPANY_COLUMNS)}, loads)
+    key, *others = COMPANY_COLUMNS
+    fields = [F.col("campos")[i].alias(f"_c{i}") for i in range(len(COMPANY_COLUMNS))]
+    stated = clean_raw_companies(news.select("recebido_em", "arquivo", "linha_num", *fields)).where(F.col(key).isNotNull())
+    latest = stated.groupBy(key).agg(F.max_by(F.struct(*others), F.struct("recebido_em", "arquivo", "linha_num")).alias("d")).select(key, "d.*")
+    day = (dt.date(int(month[:4]) + int(month[4:]) // 12, int(month[4:]) % 12 + 1, 1) - dt.timedelta(days=1)).isoformat()
+    path = f"{work}/processed/{COMPANIES}"
+    if attach_published(spark, zone, COMPANIES, path, LOAD_DATE_KEYS):
+        table, date = spark.table(f"{zone}.{COMPANIES}"), F.concat_ws("-", *LOAD_DATE_KEYS)
+        before = table.where(date < day).agg(F.max(date)).head()[0]
+        latest = upsert_by_key(table.where(date == F.lit(before)).select(*COMPANY_COLUMNS), latest, key)
+    current = stored(latest, "companies")
+    published = publish(with_load_date(current, day), zone, COMPANIES, path, LOAD_DATE_KEYS, mode="replace_partitions")
+    metrics = profile(current, clean_companies_suite())
+    save_metrics(tag_metrics(metrics, f"refresh-{month}", day, {"table": COMPANIES}), f"{work}/history", "processed", COMPANIES)
+    return published
+
+
+MONTHLY_REGISTRY_REFRESH_SQL = (
+    "WITH s AS (" + CLEAN_COMPANIES_SQL_BODY.replace(" FROM empresas", ", arquivo, recebido_em, linha_num FROM (SELECT *, "
+    + ", ".join(f"campos[{i + 1}] AS _c{i}" for i in range(7)) + " FROM (" + INGEST_DELIVERED_LINES_SQL + ") WHERE entidade = 'empresas')") + """),
+m AS (SELECT DISTINCT last_day(CAST(recebido_em AT TIME ZONE 'UTC' AS DATE)) AS d FROM arquivo_linhas)
+SELECT s.* EXCLUDE (arquivo, recebido_em, linha_num), strftime(d, '%Y') AS year, strftime(d, '%m') AS month, strftime(d, '%d') AS day
+FROM m JOIN s ON CAST(recebido_em AT TIME ZONE 'UTC' AS DATE) <= d WHERE cnpj_basico IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY d, cnpj_basico ORDER BY recebido_em DESC, arquivo DESC, linha_num DESC) = 1
+""")

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from cadastra.functions import LOAD_DATE_KEYS
 from cadastra.operators.clean import clean_raw_companies, clean_raw_partners, rename_positional, with_load_date
 from cadastra.operators.gate import delivery_rules
-from cadastra.operators.joins import look_up
+from cadastra.operators.joins import broadcast_if_small, look_up
 from cadastra.operators.metrics import Compliance, profile
 from cadastra.operators.reports import column_contents
 from cadastra.operators.suites import raw_companies_suite, raw_partners_suite
@@ -35,7 +35,7 @@ from cadastra.plans.tables import load
 from cadastra.registry import COMPANIES, COMPANY_BATCH, COMPANY_COLUMNS, PARTNERS, default_payload, namespace
 from cadastra.session import new_work_dir, stored
 from cadastra.sources.catalog import publish, read_table, register_files, session_conf
-from cadastra.sources.discovery import crawl
+from cadastra.sources.discovery import crawl, fields_of
 from cadastra.sources.files import read_partitioned, write_partitioned
 from cadastra.sources.history_store import read_metrics, save_metrics, tag_metrics
 
@@ -314,6 +314,50 @@ def publish_company_partner_table(spark: SparkSession, data_dir: str) -> DataFra
     return publish(with_load_date(whole, LOAD_RUN_TS), ws.processed_db, "socios_empresas", f"{ws.root}/processed/socios_empresas", LOAD_DATE_KEYS)
 
 
+def code_descriptions(lines: DataFrame, folder: str) -> DataFrame:
+    """``(codigo, descricao)`` from the raw lines of a code table: the first
+    description of each code, by file and line."""
+    fields = lines.where(F.col("caminho").startswith(f"raw-data/{folder}/")).select("caminho", "linha_num", fields_of(F.col("linha")).alias("f"))
+    named = fields.select(F.get("f", F.lit(0)).alias("codigo"), F.get("f", F.lit(1)).alias("descricao"), "caminho", "linha_num").dropna(subset=["codigo", "descricao"])
+    return named.groupBy("codigo").agg(F.min_by("descricao", F.struct("caminho", "linha_num")).alias("descricao"))
+
+
+#: Coded columns of companies, with the folder of their code table and the
+#: column that describes them.
+DESCRIBED = {
+    "natureza_juridica": ("naturezas", "descricao_natureza_juridica"),
+    "qualificacao_do_responsavel": ("qualificacoes", "descricao_qualificacao"),
+}
+
+
+def publish_described_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies published with the descriptions of their codes.  Codes in use
+    that no table describes are stored with their number of rows."""
+    ws = Workspace(spark, "described")
+    companies, lines = clean_raw_companies(load(spark, data_dir, COMPANIES)), load(spark, data_dir, "arquivos_brutos")
+    for column, (folder, name) in DESCRIBED.items():
+        codes = code_descriptions(lines, folder).toDF(column, name)
+        used = companies.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("linhas"))
+        used.join(codes, column, "left_anti").write.parquet(f"{ws.root}/undescribed/{column}")
+        companies = companies.join(broadcast_if_small(codes), column, "left")
+    ordered = companies.select(*COMPANY_COLUMNS, *[name for _, name in DESCRIBED.values()])
+    return publish(with_load_date(ordered, LOAD_RUN_TS), ws.processed_db, "empresas_descritas", f"{ws.root}/processed/empresas_descritas", LOAD_DATE_KEYS)
+
+
+def _described_sql(folder: str) -> str:
+    return f"""(SELECT codigo, descricao FROM (SELECT caminho, linha_num, regexp_extract_all(';' || rtrim(linha, chr(13)), ';((?:[^;"]|"[^"]*")*)', 1) AS f FROM arquivos_brutos
+      WHERE caminho LIKE 'raw-data/{folder}/%'), LATERAL (SELECT list_transform(f, lambda x: nullif(CASE WHEN x LIKE '"%"' AND length(x) > 1 THEN replace(x[2:-2], '""', '"') ELSE x END, '')) AS g),
+      LATERAL (SELECT g[1] AS codigo, g[2] AS descricao) WHERE codigo IS NOT NULL AND descricao IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY codigo ORDER BY caminho, linha_num) = 1)"""
+
+
+PUBLISH_DESCRIBED_COMPANIES_SQL = (
+    "SELECT c.*, n.descricao AS descricao_natureza_juridica, q.descricao AS descricao_qualificacao, '2026' AS year, '03' AS month, '07' AS day FROM ("
+    + CLEAN_COMPANIES_SQL_BODY + ") c LEFT JOIN " + _described_sql("naturezas") + " n ON natureza_juridica = n.codigo LEFT JOIN "
+    + _described_sql("qualificacoes") + " q ON qualificacao_do_responsavel = q.codigo"
+)
+
+
 def clean_company_batch(lote: DataFrame) -> DataFrame:
     """A later company delivery cleaned like the base; ``_c7`` becomes the
     registration status, kept as text."""

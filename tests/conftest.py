@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["empresas", "socios", "empresas_lote", "arquivo_linhas", "metricas_historico"]
+TABLES = ["empresas", "socios", "empresas_lote", "arquivo_linhas", "arquivos_brutos", "metricas_historico"]
 
 
 def data_root() -> str:

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from cadastra.operators.gate import delivery_rules
 from cadastra.operators.joins import look_up
 from cadastra.operators.versions import delivery_changes, version_history
-from cadastra.plans import storage_jobs
+from cadastra.plans import delivery_jobs, storage_jobs
 from cadastra.plans.storage_jobs import admit_delivery
 from cadastra.sources.catalog import register_files
+from cadastra.sources.history_store import read_metrics
+from conftest import spark_rows
 
 NAN = math.nan
 
@@ -86,3 +88,15 @@ def test_partners_keep_their_rows_and_get_one_whole_company(spark, odd):
     assert seen.exceptAll(known.distinct()).isEmpty()
     ids = companies.select(F.col("_c0").alias("cnpj_basico")).distinct()
     assert published.where("registrada").count() == published.join(ids, "cnpj_basico", "left_semi").count()
+
+
+def test_a_month_run_again_changes_nothing(spark, odd, scratch_dir):
+    lines = spark.read.parquet(f"{odd}/arquivo_linhas.parquet")
+    months, zone = delivery_jobs.monthly_runs(lines)[:2], f"refresh_{uuid.uuid4().hex}"
+    for month, received in months:
+        published = delivery_jobs.refresh_companies(spark, received, month, scratch_dir, zone)
+    before = spark_rows(published)
+    for month, received in months:
+        published = delivery_jobs.refresh_companies(spark, received, month, scratch_dir, zone)
+    assert spark_rows(published) == before
+    assert len({r["run_id"] for r in read_metrics(spark, f"{scratch_dir}/history").collect()}) == 2

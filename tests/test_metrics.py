@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from cadastra.operators.clean import clean_raw_companies, clean_raw_partners
@@ -16,6 +17,7 @@ from cadastra.operators.metrics import (
     Size,
     Uniqueness,
     profile,
+    profile_by,
     success_metrics,
 )
 from cadastra.operators.suites import (
@@ -196,3 +198,12 @@ def test_rules_that_break_on_a_value_fail_alone(spark):
         ("large", "Compliance"): (None, "runtime_error"), ("known", "Compliance"): (0.75, None), ("zero", "Compliance"): (None, "runtime_error"),
         ("raised", "Compliance"): (None, "runtime_error"), ("absent", "Compliance"): (None, "missing_column"),
     }
+
+
+def test_groups_are_profiled_like_tables_of_their_own(spark):
+    rows = [("a", "x", 1.0), ("a", "x", None), ("a", "y", 2.0), ("b", None, None), ("b", None, 3.0), (None, "x", float("nan"))]
+    df = spark.createDataFrame(rows, "g string, k string, v double")
+    suite = [Size(), Completeness("k"), Maximum("v"), Maximum("k"), MaxLength("k"), Uniqueness("k"), Uniqueness(["k", "v"]), Completeness("absent")]
+    got = sorted(map(str, profile_by(df, ["g"], suite).collect()))
+    alone = [(g, r) for g in ("a", "b", None) for r in profile(df.where(F.col("g").eqNullSafe(F.lit(g))), suite).collect()]
+    assert got == sorted(str(Row(g=g, **r.asDict())) for g, r in alone)
