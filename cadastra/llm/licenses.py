@@ -11,9 +11,11 @@ about as far apart as in the phrase, so common words start few matches.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import accumulate
 
 import ahocorasick
 import pyarrow as pa
@@ -47,6 +49,9 @@ NOTICES = {
 }
 #: From so many edits on, a candidate needs two intact pieces.
 TWO_PIECES = 4
+#: In a phrase with a single edit, words of so many letters must be intact: an
+#: edit turns "mit" or "bsd" into another word.
+SHORT_WORD = 4
 #: One edit is allowed for so many characters of a phrase.
 LETTERS_PER_EDIT = 8
 
@@ -96,14 +101,26 @@ def find_notices(words: list[bytes], search: Search) -> list[tuple[str, str, int
                     candidates.add((phrase, max(0, start - edits - 1), start + len(phrase) + edits + 1))
                 seen[phrase] = [*recent, (start, offset)]
     found = set()
+    # For each exact match in order, the furthest end so far.
+    begins = sorted((x, y) for x, y, *_ in exact)
+    furthest = list(accumulate((y for _, y in begins), max))
+    overlaps = lambda a, b: (k := bisect_left(begins, (b,))) > 0 and furthest[k - 1] > a
     for phrase, start, end in candidates:
         if m := patterns[phrase].search(text, start, end):
             a, b = m.start(), m.end()
             a, b = a + len(text[a:b]) - len(text[a:b].lstrip(" ")), b - (len(text[a:b]) - len(text[a:b].rstrip(" ")))
-            if a < b and not any(a < y and x < b for x, y, *_ in exact):
+            if a < b and not overlaps(a, b) and _names_intact(phrase, text[a:b], letters_per_edit=search.letters_per_edit):
                 found.add((a, b, phrase, sum(m.fuzzy_counts)))
+    if not exact and not found:
+        return []
     labels = dict(search.phrases)
-    return [(labels[p], p, text.count(" ", 0, a) - 1, text.count(" ", a, b) + 1, e) for a, b, p, e in sorted(exact | found)]
+    starts = list(accumulate((len(w) + 1 for w in text.split(" ")[1:-1]), initial=1))
+    word = lambda at: bisect_left(starts, at)
+    return [(labels[p], p, word(a), word(b) - word(a), e) for a, b, p, e in sorted(exact | found)]
+
+
+def _names_intact(phrase: str, match: str, letters_per_edit: int) -> bool:
+    return len(phrase) // letters_per_edit > 1 or {w for w in phrase.split() if len(w) <= SHORT_WORD} <= set(match.split())
 
 
 def scan_licenses(documents: DataFrame, phrases: dict[str, str] | None = None, letters_per_edit: int = LETTERS_PER_EDIT) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -52,6 +53,18 @@ DROPPED_NAMES = set(
     "popup modal overlay newsletter subscribe subscription paywall sidebar widget widgets menu nav navbar navigation breadcrumb breadcrumbs toc "
     "masthead header footer copyright share sharing social related recommended pagination pager comment comments disqus respond replies".split()
 )
+#: Words that stand beside those in the names of such parts, as in
+#: "share-buttons" or "site-footer".  A name with any other word, such as
+#: "related-work", says what a text is about.
+COMPANIONS = set(
+    "site page main top bottom left right upper lower global primary secondary inner outer post posts article articles entry story user reader "
+    "area bar block box button buttons container content group icons inline item items link links list panel section slot sticky top unit view wrap wrapper".split()
+)
+#: These make a header that of the article, which holds its title.
+OF_ARTICLE = set("post article entry story content".split())
+#: Only these are judged by their names; headings and paragraphs often have
+#: names made from their own words.
+CONTAINERS = set("div section ul ol dl table center details fieldset figure".split())
 #: Readers' remarks can be longer than the article.
 REMARKS = set("comment comments disqus respond replies".split())
 ARTICLE = {"article", "main"}
@@ -62,6 +75,8 @@ class Page:
 
     def __init__(self, source: str):
         self.parent, self.tag, self.dropped = [-1], ["html"], [False]
+        self.in_article = [False]
+        self.open: Counter[str] = Counter()  # elements on the stack
         self.wrappers: set[int] = set()  # dropped nodes that may yet hold the article
         self.pieces: list[tuple[int, str]] = []  # (node, text) in page order
         stack, at = [0], 0
@@ -83,36 +98,42 @@ class Page:
                 self._imply(stack, {"p"} | (HEADINGS if tag in HEADINGS or tag == "p" else set()))
             self.parent.append(stack[-1])
             self.tag.append(tag)
-            self.dropped.append(self._is_dropped(tag, m[3], stack))
+            self.in_article.append(self.in_article[stack[-1]] or self.tag[stack[-1]] in ARTICLE)
+            self.dropped.append(self._is_dropped(tag, m[3]))
             if tag in RAW:
                 end = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(source, at)
                 at = end.end() if end else len(source)
             elif tag not in VOID and not m[3].endswith("/") or tag in ("p", "div", "span", "a"):
                 stack.append(len(self.tag) - 1)
+                self.open[tag] += 1
         if at < len(source):
             self.pieces.append((stack[-1], source[at:]))
         self._settle()
 
+    def _end(self, stack: list[int], i: int) -> None:
+        self.open.subtract(self.tag[k] for k in stack[i:])
+        del stack[i:]
+
     def _close(self, stack: list[int], tag: str) -> None:
-        for i in range(len(stack) - 1, 0, -1):
+        for i in range(len(stack) - 1, 0, -1) if self.open[tag] else ():
             if self.tag[stack[i]] == tag:
-                del stack[i:]
+                self._end(stack, i)
                 return
             if tag in INLINE and self.tag[stack[i]] not in INLINE:
                 return
 
     def _imply(self, stack: list[int], ended: set[str]) -> None:
-        for i in range(len(stack) - 1, 0, -1):
+        for i in range(len(stack) - 1, 0, -1) if any(self.open[t] for t in ended) else ():
             if self.tag[stack[i]] in ended:
-                del stack[i:]
+                self._end(stack, i)
                 return
             if self.tag[stack[i]] in SCOPES:
                 return
 
-    def _is_dropped(self, tag: str, attributes: str, stack: list[int]) -> bool:
+    def _is_dropped(self, tag: str, attributes: str) -> bool:
         if tag in DROPPED:
             return True
-        inside = any(self.tag[i] in ARTICLE for i in stack)
+        inside = self.in_article[-1]
         if tag == "header":  # one in an article holds its title
             return not inside
         if not attributes or tag in ARTICLE or tag in ("html", "body"):
@@ -120,13 +141,22 @@ class Page:
         values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
         if "hidden" in values or values.get("role", "").lower() in DROPPED_ROLES:
             return True
-        names = f"{values.get('class', '')} {values.get('id', '')}"
-        if any(x.lower() in DROPPED_NAMES and not (inside and x.lower() == "header") for x in NAME_PART.findall(names)):
-            # "comments" names a part, however long; "has-comments" what is in it.
-            if not any((x := NAME_PART.search(name)) and x[0].lower() in REMARKS for name in names.split()):
-                self.wrappers.add(len(self.tag) - 1)
-            return True
-        return False
+        if tag not in CONTAINERS:
+            return False
+        names = [{x.lower() for x in NAME_PART.findall(name) if not x.isdigit()} for name in f"{values.get('class', '')} {values.get('id', '')}".split()]
+        telling = [name for name in names if self._tells(name, inside)]
+        # "comments" names a part, however long.
+        if telling and not any(name & REMARKS for name in telling):
+            self.wrappers.add(len(self.tag) - 1)
+        return bool(telling)
+
+    @staticmethod
+    def _tells(name: set[str], inside: bool) -> bool:
+        """Does a class or id, in words, name a part that is no article?"""
+        known = name & DROPPED_NAMES
+        if known == {"header"} and (inside or name & OF_ARTICLE):
+            return False
+        return bool(known) and name <= DROPPED_NAMES | COMPANIONS
 
     def _settle(self) -> None:
         """What holds the article, or most of the text, stays, whatever its

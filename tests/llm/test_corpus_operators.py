@@ -147,6 +147,28 @@ def test_license_notices():
     assert [n[0] for n in find(f"binary and use {text} of it")] == ["mit"]
 
 
+def test_short_names_of_licenses_are_exact():
+    search = licenses.Search(tuple((licenses.PHRASES | licenses.NOTICES).items()))
+    labels = lambda t: [n[0] for n in licenses.find_notices(licenses.split_words(t), search)]
+    assert [labels(t) for t in ("a bad license", "an IT license", "MIT licence", "an Apche license")] == [[], [], ["mit"], ["apache"]]
+    many = labels("mit license x mit licence y " * 5000)
+    assert many == ["mit"] * 10_000
+
+
+def test_stated_licenses_equal_brute_force(spark, tmp_path):
+    rng = random.Random(3)
+    parts = [p for phrase in licenses.PHRASES for p in (phrase, phrase.split()[0], phrase.upper().replace(" ", "-"))] + ["by", "x"]
+    rows = [(i, " ".join(rng.choices(parts, k=rng.randrange(30)))) for i in range(200)] + [(900, None), (901, "CC by cc BY by")]
+    table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    for r in licenses.document_licenses(spark, str(tmp_path)).collect():
+        w = words_in(dict(rows)[r["doc_id"]])
+        places = [(i, label) for phrase, label in licenses.PHRASES.items() for i in range(len(w)) if w[i : i + len(phrase.split())] == phrase.split()]
+        starts = [i for i, _ in places] or [None]
+        want = (len(w), len(places), min(starts), max(starts), ",".join(sorted({x for _, x in places})))
+        assert (r["n_words"], r["n_base"], r["first_word"], r["last_word"], r["base_labels"]) == want
+        assert set(filter(None, want[4].split(","))) <= set(r["labels"].split(",")) and (r["score"] == 1.0 if places else r["score"] < 1.0)
+
+
 def test_repeated_passages(spark):
     shared = prose(1, 60)
     short = prose(2, 20)
@@ -225,6 +247,18 @@ def test_main_text_in_wrappers_with_telling_names():
         assert main_text.main_text(f"<html><body>{page}</body></html>") == words
 
 
+def test_names_made_from_headings_stay_in_the_text():
+    page = """<body><article><h2 id="related-work">Related work</h2><section id="notice-period"><h2 id="notice-period">Notice period</h2>
+    <p id="share-prices-1">Share prices fell.</p></section><div class="share-buttons">Share</div><div class="related-posts">More</div></article>
+    <div class="post-comments">Nice</div><section id="comments">Good</section>"""
+    assert main_text.main_text(page) == "Related work\nNotice period\nShare prices fell."
+    words = "Words of the article, long enough to count, and then some more of them."
+    page = f'<body><div class="site-header">Site</div><div class="post-header"><h1>Title</h1></div><div><p>{words * 4}</div><div id="site-footer">(c)</div>'
+    assert main_text.main_text(page) == f"Title\n{words * 4}"
+    deep = "<body><article>" + "<div class=x>" * 50_000 + "<p>deep" + "</div>" * 50_000 + "</b>" * 50_000
+    assert main_text.main_text(deep) == "deep"
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     rows = [(i, f"text {i // 3 if i < 300 else i}" if i > 40 else "hot") for i in range(1003)]
     got = sharding.assign_shards(table(spark, rows)).collect()
