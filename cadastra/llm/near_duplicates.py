@@ -28,7 +28,7 @@ throughout, however many copies there are.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadastra.llm.tables import load
-from cadastra.llm.words import blocks, mix, tokenise
+from cadastra.llm.words import blocks, mix, tokenise, Words
 from cadastra.operators.joins import broadcast_if_small
 from cadastra.operators.ownership import connected_components
 from cadastra.session import discard, stored
@@ -88,6 +88,13 @@ def signatures(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, n_texts
 FEATURES = [("key", pa.binary()), ("n", pa.int64()), ("bands", pa.list_(pa.int64())), ("grams", pa.list_(pa.int32()))]
 
 
+def text_keys(words: Words) -> np.ndarray:
+    """128 bits for each text, the same for texts of the same words."""
+    place = np.arange(len(words.hash), dtype=np.uint64) - words.first[words.text].astype(np.uint64)
+    sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(words.hash + mix(place + np.uint64(s))))]) for s in (1, 1 << 40)]
+    return np.stack([s[words.first[1:]] - s[words.first[:-1]] for s in sums], axis=1)
+
+
 def text_features(texts: list[str | None], bands: int, rows: int, weighted: bool = True) -> list[pa.Array]:
     """What the search needs of each text, as the columns of ``FEATURES``:
     ``key`` is the same for texts of the same words (NULL without words), and
@@ -110,9 +117,7 @@ def text_features(texts: list[str | None], bands: int, rows: int, weighted: bool
     for k in range(rows):
         h = mix(h + np.ascontiguousarray(seen[:, k::rows]).astype(np.float32).view(np.uint32))
     h = mix(h + np.arange(bands, dtype=np.uint64)).view(np.int64)
-    place = np.arange(len(words.hash), dtype=np.uint64) - words.first[words.text].astype(np.uint64)
-    sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(words.hash + mix(place + np.uint64(s))))]) for s in (1, 1 << 40)]
-    keys = np.stack([s[words.first[1:]] - s[words.first[:-1]] for s in sums], axis=1)
+    keys = text_keys(words)
     again = np.arange(len(text)) - np.repeat(begins, count)
     tagged = (mix(value + again.astype(np.uint64)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
     some = np.diff(first) > 0
@@ -228,9 +233,11 @@ def _blocks(members: DataFrame) -> DataFrame:
     )
 
 
-def similar_texts(features: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def similar_texts(features: DataFrame, similarity: float = SIMILARITY, grams_of: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """``(key, class)`` of every text that is similar to another one, from
-    rows of ``(key, n, bands, grams)``; ``class`` is the least key in it."""
+    rows of ``(key, n, bands, grams)``; ``class`` is the least key in it.
+    ``grams_of``, where given, makes ``(key, grams)`` for the texts with the
+    given keys, so that ``features`` need no shingles."""
     exploded = features.where(F.col("key").isNotNull()).select(F.explode("bands").alias("band"), "key", "n")
     shared = exploded.groupBy("band").agg(F.min(F.struct("key", "n")).alias("leader"), F.max("key").alias("hi")).where("leader.key < hi")
     members = stored(exploded.join(shared.drop("hi"), "band").where("key != leader.key").distinct(), "bucket-members")
@@ -241,7 +248,8 @@ def similar_texts(features: DataFrame, similarity: float = SIMILARITY) -> DataFr
         "candidate-pairs",
     )
     keys = members.select(F.explode(F.array("key", "leader.key")).alias("key"))
-    grams = stored(_of(features, keys).groupBy("key").agg(F.any_value("grams").alias("grams")), "near-duplicate-shingles")
+    wanted = _of(features, keys) if grams_of is None else grams_of(keys.distinct())
+    grams = stored(wanted.groupBy("key").agg(F.any_value("grams").alias("grams")), "near-duplicate-shingles")
     found = stored(_verified(edges, grams, similarity), "similar-pairs")
     discard(edges)
     # Leaders have lesser keys, so steps from leader to leader end at the

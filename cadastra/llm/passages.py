@@ -28,7 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.llm.near_duplicates import FEATURES, SIMILARITY, similar_texts, text_features
+from cadastra.llm.marks import are_marked, marked
+from cadastra.llm.near_duplicates import FEATURES, SIMILARITY, similar_texts, text_features, text_keys
 from cadastra.llm.tables import load
 from cadastra.llm.words import blocks, mix, split_words, tokenise
 from cadastra.operators.joins import broadcast_if_small
@@ -57,10 +58,11 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _runs(span: int):
+def _runs(span: int, wanted: np.ndarray | None = None):
     """A task's runs of ``span`` words, those with the same name and side by
     side in one row: their document, the place of the first, their name, a hash
-    of all their words, and a hash for each run."""
+    of all their words, and a hash for each run.  Only runs with names in the
+    bitmap ``wanted``; without one, only the documents and names."""
     inner = (span + 1) // 2
     width = span - inner + 1
     base = 0x9E3779B97F4A7C15
@@ -87,6 +89,9 @@ def _runs(span: int):
                 continue
             name, text = name[start], words.text[start]
             first = np.flatnonzero(np.concatenate([[True], (np.diff(name) != 0) | (np.diff(text) != 0)]))
+            if wanted is None:
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(text[first])), pa.array(name[first].view(np.int64))], names=["doc_id", "name"])
+                continue
             since = np.arange(len(start)) - np.repeat(first, np.diff(np.append(first, len(start))))
             first = np.flatnonzero(since % width == 0)
             ends = np.append(first[1:], len(start))
@@ -102,7 +107,7 @@ def _runs(span: int):
                     pa.array((hashes(start, start + span) >> np.uint64(32)).astype(np.uint32).view(np.int32)),
                 ),
             ]
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+            yield pa.RecordBatch.from_arrays(columns, names=names).filter(pa.array(are_marked(wanted, name[first] >> np.uint64(32))))
 
     return run
 
@@ -112,10 +117,13 @@ def equal_stretches(hashed: DataFrame, span: int) -> DataFrame:
     ``doc_id``, ``text_hash``, the words from ``begin`` to before ``end``,
     ``first_doc`` (the least doc_id that has them) and ``at`` (where they begin
     there).  Stretches of one document may overlap."""
-    runs = stored(hashed.mapInArrow(_runs(span), "doc_id long, text_hash long, start int, name long, words long, runs array<int>"), "word-runs")
-    names = runs.groupBy("name").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi").select("name")
-    shared = stored(runs.join(broadcast_if_small(stored(names, "shared-names")), "name", "left_semi"), "shared-runs")
-    discard(runs)
+    # Most names occur in one document only.  So the first pass passes on names
+    # alone, and the second the runs of those that several documents have.
+    names = hashed.select("doc_id", "text").mapInArrow(_runs(span), "doc_id long, name long").groupBy("name")
+    names = stored(names.agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi").select("name"), "shared-names")
+    wanted = marked(names, F.shiftrightunsigned("name", 32))
+    runs = hashed.mapInArrow(_runs(span, wanted), "doc_id long, text_hash long, start int, name long, words long, runs array<int>")
+    shared = stored(runs.join(broadcast_if_small(names), "name", "left_semi"), "shared-runs")
     # Rows of the same words are looked up once, however many there are.
     rows = shared.groupBy("name", "words").agg(
         F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("hi"), F.any_value("runs").alias("runs")
@@ -150,9 +158,9 @@ def equal_stretches(hashed: DataFrame, span: int) -> DataFrame:
 
 def _paragraphs(bands: int, rows: int, min_words: int):
     """A task's paragraphs: their document, line, first word's place in the
-    document, and features.  Those of fewer than ``min_words`` words only have
+    document, and features except for shingles.  Those of fewer than ``min_words`` words only have
     a key, as they are not compared but looked up."""
-    schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("line", pa.int32()), ("begin", pa.int32()), ("n_words", pa.int64()), *FEATURES])
+    schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("line", pa.int32()), ("begin", pa.int32()), ("n_words", pa.int64()), *FEATURES[:-1]])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in blocks(batches, "text"):
@@ -170,7 +178,7 @@ def _paragraphs(bands: int, rows: int, min_words: int):
                     begin += len(words)
             if lines:
                 own = [pa.array(c, f.type) for c, f in zip(zip(*long), schema)]
-                yield pa.RecordBatch.from_arrays([*own, *text_features(lines, bands, rows, weighted=False)], schema=schema)
+                yield pa.RecordBatch.from_arrays([*own, *text_features(lines, bands, rows, weighted=False)[:-1]], schema=schema)
             if keys:
                 own = [pa.array(c, f.type) for c, f in zip([*zip(*short), keys], schema)]
                 yield pa.RecordBatch.from_arrays([*own, *(pa.nulls(len(keys), f.type) for f in list(schema)[len(own) :])], schema=schema)
@@ -178,6 +186,20 @@ def _paragraphs(bands: int, rows: int, min_words: int):
     return run
 
 
+def _shingles(bands: int, rows: int, wanted: np.ndarray):
+    """The shingles of a task's paragraphs, those with keys in ``wanted``."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in blocks(batches, "text"):
+            lines = [line for text in texts for line in (text or "").split("\n")]
+            marks = text_keys(tokenise(lines))[:, 0].copy().view(">u4")[::2]
+            if some := [lines[i] for i in np.flatnonzero(are_marked(wanted, marks))]:
+                features = text_features(some, bands, rows, weighted=False)
+                yield pa.RecordBatch.from_arrays([features[0], features[-1]], names=["key", "grams"])
+
+    return run
+
+
 def passage_parts(doc_id: int, items: list[dict], min_passage: int, min_paragraph: int) -> Iterator[tuple]:
     """The parts of one document's passages, in order: line, first word in the
     line, words, words of the passage, cluster and first document.
@@ -256,9 +278,17 @@ def repeated_passages(
     """
     hashed = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     stretches = equal_stretches(hashed, min_passage + 1)
-    columns = "doc_id long, text_hash long, line int, begin int, n_words long, key binary, n long, bands array<long>, grams array<int>"
-    paragraphs = stored(hashed.mapInArrow(_paragraphs(bands_for(similarity, ROWS), ROWS, min_paragraph), columns), "paragraphs")
-    labels = similar_texts(paragraphs, similarity)
+    columns = "doc_id long, text_hash long, line int, begin int, n_words long, key binary, n long, bands array<long>"
+    bands = bands_for(similarity, ROWS)
+    paragraphs = stored(hashed.mapInArrow(_paragraphs(bands, ROWS, min_paragraph), columns), "paragraphs")
+
+    def grams_of(keys: DataFrame) -> DataFrame:
+        # Shingles are made for paragraphs that share a bucket, not for all.
+        keys = stored(keys, "paragraph-keys")
+        wanted = marked(keys, F.conv(F.hex(F.substring("key", 1, 4)), 16, 10))
+        return hashed.select("text").mapInArrow(_shingles(bands, ROWS, wanted), "key binary, grams array<int>").join(broadcast_if_small(keys), "key", "left_semi")
+
+    labels = similar_texts(paragraphs, similarity, grams_of)
     texts = paragraphs.groupBy("key").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi"))
     texts = texts.join(labels, "key", "left").withColumn("class", F.coalesce("class", "key"))
     shared = texts.groupBy("class").agg(F.min("lo").alias("first_doc"), F.max("hi").alias("hi")).where("first_doc < hi")
