@@ -271,3 +271,21 @@ def test_shards_are_even_and_keep_copies_together(spark):
     for r in got:
         homes.setdefault(dict(rows)[r["doc_id"]], set()).add(r["shard"])
     assert sum(len(h) > 1 for h in homes.values()) == 0
+
+
+def test_groups_stay_together_when_every_text_has_copies(spark):
+    def split(sizes):
+        groups = [g for g, n in enumerate(sizes) for _ in range(n)]
+        docs = spark.createDataFrame(list(enumerate(groups)), "doc_id long, g long").select("doc_id", F.concat(F.lit("text "), "g").alias("text"))
+        got = sharding.assign_shards(docs).collect()
+        slots, homes = {}, {}
+        for r in got:
+            slots.setdefault(r["shard"], []).append(r["slot"])
+            homes.setdefault(groups[r["doc_id"]], set()).add(r["shard"])
+        assert len(got) == len(groups) and all(sorted(s) == list(range(len(s))) for s in slots.values())
+        assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
+        return {sizes[g]: len(h) for g, h in homes.items() if len(h) > 1}
+
+    assert split([5] * 4000) == {}
+    # The largest holds a third of all documents, or two shards and a part.
+    assert split([4000, 900, *[7] * 1000, *[1] * 100]) == {4000: 3}
