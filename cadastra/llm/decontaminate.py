@@ -24,7 +24,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.llm.tables import load
+from cadastra.llm.tables import load, packed
 from cadastra.llm.words import words_of
 from cadastra.operators.joins import broadcast_if_small
 from cadastra.session import stored
@@ -87,12 +87,20 @@ def _scan(documents: DataFrame, windows: DataFrame, lengths: list[int]) -> DataF
         .select("k0", "k1", "doc_id", "w", "b.at", "b.len", "b.piece")
         .join(F.broadcast(_pieces(windows).withColumn("known", F.lit(True))), ["len", "piece"], "left")
         .where(F.col("known") | (F.col("at") < 0))
-        .select("k0", "k1", "len", "at", F.when(F.col("at") < 0, F.col("doc_id")).alias("doc_id"), F.when(F.col("at") < 0, F.size("w").cast("long")).alias("n"),
-                F.when(F.col("at") >= 0, F.col("w")).alias("w"))
+        .withColumn("first", F.greatest(F.col("at") - F.floor((F.col("len") - 1) / 2).cast("int"), F.lit(0)))
+        # Only the words around a find go on, so a row stays small however
+        # long the text is and however many finds it has.
+        .select("k0", "k1", "len", "first", F.least(F.col("at"), F.size("w") - F.col("len")).alias("last"),
+                F.when(F.col("at") < 0, F.col("doc_id")).alias("doc_id"), F.when(F.col("at") < 0, F.size("w").cast("long")).alias("n"),
+                F.when(F.col("at") >= 0, F.slice("w", F.col("first") + 1, 2 * F.col("len"))).alias("w"))
+    )
+    around = F.when(
+        F.col("w").isNotNull() & (F.col("first") <= F.col("last")),
+        F.transform(
+            F.sequence(F.col("first"), F.col("last")),
+            lambda i: F.struct(i.alias("start"), F.array_join(F.slice("w", i - F.col("first") + 1, F.col("len")), " ").alias("words")),
+        ),
     )
-    first = F.greatest(F.col("at") - F.floor((F.col("len") - 1) / 2).cast("int"), F.lit(0))
-    last = F.least(F.col("at"), F.size("w") - F.col("len"))
-    around = F.when(first <= last, F.transform(F.sequence(first, last), lambda i: F.struct(i.alias("start"), F.array_join(F.slice("w", i + 1, F.col("len")), " ").alias("words"))))
     near = near.select("k0", "k1", "doc_id", "n", "len", F.explode_outer(around).alias("c"))
     found = near.select("k0", "k1", "doc_id", "n", "len", "c.start", "c.words").join(F.broadcast(windows), ["len", "words"], "left")
     return found.where(F.col("n").isNotNull() | F.col("found")).select(
@@ -142,11 +150,11 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, share: int = SHARE) -> DataFrame:
-    """``documents`` without the contaminated ones, all columns kept."""
+    """``documents`` without the contaminated ones, all columns kept,
+    whatever their names."""
     dirty = stored(contamination(documents, benchmark, window, share).where("contaminated").select("k0", "k1").distinct(), "contaminated-documents")
-    keyed = documents.select("*", F.struct(*row_key()).alias("_key"))
-    bad = broadcast_if_small(dirty.select(F.struct("k0", "k1").alias("_key")))
-    return keyed.join(bad, "_key", "left_anti").drop("_key")
+    k0, k1 = row_key()
+    return packed(documents, k0=k0, k1=k1).join(broadcast_if_small(dirty), ["k0", "k1"], "left_anti").select("document.*")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
