@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from cadastra.llm.tables import load
 from cadastra.llm.words import blocks, mix
@@ -131,7 +132,7 @@ def identify(documents: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFra
     """
     names = list(prototypes)
     matrix = np.stack(list(prototypes.values())) if names else None
-    kept = [c for c in documents.columns if c not in ("lang_pred", "score")]
+    documents = documents.drop("lang_pred", "score")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in blocks(batches, "text"):
@@ -142,11 +143,11 @@ def identify(documents: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFra
                 langs.append(UNKNOWN if v is None else names[best])
                 scores.append(0.0 if v is None else float(min(1.0, max(0.0, cosines[best]))))
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), pa.array(langs, pa.string()), pa.array(scores, pa.float64())], names=[*kept, "lang_pred", "score"]
+                [*batch.columns, pa.array(langs, pa.string()), pa.array(scores, pa.float64())], names=[*batch.schema.names, "lang_pred", "score"]
             )
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.select(*kept).schema)
-    return documents.select(*kept).mapInArrow(run, f"{schema}, lang_pred string, score double")
+    schema = StructType([*documents.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    return documents.mapInArrow(run, schema)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

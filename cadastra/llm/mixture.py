@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.llm.tables import load
+from cadastra.llm.tables import load, packed
 from cadastra.operators.joins import broadcast_if_small
 from cadastra.session import stored
 
@@ -30,18 +30,26 @@ def _uniform(*seeded: Column) -> Column:
 
 
 def poisson_table(rate: Column) -> Column:
-    """The cumulative probabilities of 0, 1, 2 ... under a Poisson
-    distribution, as far as double precision tells them from 1.  Terms are
-    kept as logarithms, so large rates don't underflow."""
-    last = F.ceil(rate + 9 * F.sqrt(rate) + 20).cast("int")
+    """The cumulative probabilities ``below`` of ``least``, ``least`` + 1 ...
+    under a Poisson distribution, as far as double precision tells them from
+    0 and 1: some 18 standard deviations, so a table grows with the root of
+    its rate.  Terms are kept as logarithms, so large rates don't underflow."""
+    spread = 9 * F.sqrt(rate) + 20
+    least = F.when(rate > 400, F.floor(rate - spread)).otherwise(0).cast("long")
+    log = lambda i: F.log(rate) - F.log(i)
+    # Stirling's series for the logarithm of least!, exact to 12 digits here.
+    factorial = least * F.log(least) - least + F.log(2 * F.pi() * least) / 2 + 1 / (12 * least) - 1 / (360 * F.pow(least, F.lit(3)))
+    first = F.when(least > 0, least * F.log(rate) - rate - factorial).otherwise(-rate)
     step = lambda acc, i: F.struct(
-        (acc["log"] + F.log(rate) - F.log(i)).alias("log"),
-        (acc["sum"] + F.exp(acc["log"] + F.log(rate) - F.log(i))).alias("sum"),
-        F.array_append(acc["table"], acc["sum"] + F.exp(acc["log"] + F.log(rate) - F.log(i))).alias("table"),
+        (acc["log"] + log(i)).alias("log"),
+        (acc["sum"] + F.exp(acc["log"] + log(i))).alias("sum"),
+        F.array_append(acc["table"], acc["sum"] + F.exp(acc["log"] + log(i))).alias("table"),
+    )
+    start = F.struct(first.alias("log"), F.exp(first).alias("sum"), F.array(F.exp(first)).alias("table"))
+    table = F.aggregate(F.sequence(least + 1, F.ceil(rate + spread).cast("long")), start, step, lambda acc: acc["table"])
+    return F.struct(
+        F.when(rate > 0, least).otherwise(0).cast("long").alias("least"), F.when(rate > 0, table).otherwise(F.array(F.lit(1.0))).alias("below")
     )
-    start = F.struct((-rate).alias("log"), F.exp(-rate).alias("sum"), F.array(F.exp(-rate)).alias("table"))
-    table = F.aggregate(F.sequence(F.lit(1), last), start, step, lambda acc: acc["table"])
-    return F.when(rate > 0, table).otherwise(F.array(F.lit(1.0)))
 
 
 def source_rates(documents: DataFrame, targets: dict[str, float] | None = None, total_bytes: float | None = None) -> DataFrame:
@@ -65,23 +73,27 @@ def source_rates(documents: DataFrame, targets: dict[str, float] | None = None,
 
 
 def mix_sources(
-    documents: DataFrame, targets: dict[str, float] | None = None, total_bytes: float | None = None, seed: int = 0
+    documents: DataFrame, targets: dict[str, float] | None = None, total_bytes: float | None = None, seed: int = 0, number: str | None = "copy"
 ) -> DataFrame:
-    """The mixture: all columns of ``documents`` plus ``copy`` (from 1), one
-    row for each copy, in random order.
+    """The mixture: all columns of ``documents``, one row for each copy, in
+    random order, with the copy's number (from 1) in the column ``number``,
+    which replaces one of that name; with ``number=None`` it is left out.
 
     Repeated rows of one doc_id get equal counts; documents without an id
     are told apart by their texts.  A NULL text is repeated like any other.
     """
     rates = source_rates(documents, targets, total_bytes)
-    tables = rates.select(F.col("source").alias("_source"), poisson_table(F.col("rate")).alias("_table"))
-    tables = broadcast_if_small(stored(tables, "source-rates"))
-    drawn = _uniform(F.lit(seed), F.coalesce(F.col("doc_id"), F.xxhash64("text")))
-    counted = documents.join(tables, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_u", drawn)
-    counted = counted.withColumn("_n", F.size(F.filter("_table", lambda below: below < F.col("_u"))))
-    copies = counted.where("_n > 0").select(*documents.columns, F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("copy"))
-    order = F.xxhash64(F.lit(seed + 1), "doc_id", "copy")
-    return copies.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").drop("_order")
+    tables = rates.select("source", poisson_table(F.col("rate")).alias("poisson"))
+    tables = broadcast_if_small(stored(tables, "source-rates").withColumnRenamed("source", "of"))
+    if number:
+        documents = documents.drop(number)
+    rows = packed(documents, source=F.col("source"), id=F.coalesce(F.col("doc_id"), F.xxhash64("text")))
+    counted = rows.join(tables, F.col("source").eqNullSafe(F.col("of"))).withColumn("drawn", _uniform(F.lit(seed), F.col("id")))
+    below = F.size(F.filter("poisson.below", lambda below: below < F.col("drawn")))
+    copies = counted.select("document", "id", (F.col("poisson.least") + below).alias("times")).where("times > 0")
+    copies = copies.select("document", "id", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("number"))
+    mixed = copies.withColumn("order", F.xxhash64(F.lit(seed + 1), "id", "number")).repartition("order").sortWithinPartitions("order")
+    return mixed.select("document.*", *([F.col("number").alias(number)] if number else []))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

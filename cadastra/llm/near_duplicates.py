@@ -35,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadastra.llm.tables import load
+from cadastra.llm.tables import load, packed
 from cadastra.llm.words import blocks, mix, tokenise, Words
 from cadastra.operators.joins import broadcast_if_small
 from cadastra.operators.ownership import connected_components
@@ -325,14 +325,14 @@ def without_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY
     repeated = stored(leads.where("n > 1").select("doc_id", "text_hash"), "repeated-rows")
 
     def among(rows: DataFrame, pairs: DataFrame, how: str) -> DataFrame:
-        pairs = broadcast_if_small(pairs.toDF("_id", "_hash"))
-        return rows.join(pairs, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash")), how)
+        pairs = broadcast_if_small(pairs.toDF("of", "hash"))
+        return rows.join(pairs, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("hash")), how)
 
-    kept = among(documents.withColumn("_text", F.xxhash64("text")), extra, "left_anti")
+    kept = among(packed(documents, doc_id=F.col("doc_id"), text_hash=F.xxhash64("text")), extra, "left_anti")
     if not repeated.isEmpty():
-        once = among(kept, repeated, "left_semi").dropDuplicates(["doc_id", "_text"])
+        once = among(kept, repeated, "left_semi").dropDuplicates(["doc_id", "text_hash"])
         kept = among(kept, repeated, "left_anti").unionByName(once)
-    return kept.drop("_text")
+    return kept.select("document.*")
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ All texts are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
@@ -207,8 +208,43 @@ def test_mixture_meets_its_weights(spark):
     docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"), F.when(F.col("id") < 5000, "big").alias("source"))
     sizes = {r["source"]: r["count"] for r in mixture.mix_sources(docs, {"big": 1}).groupBy("source").count().collect()}
     assert set(sizes) == {"big"} and abs(sizes["big"] - 6000) < 300
-    table_ = spark.range(1).select(mixture.poisson_table(F.lit(900.0)).alias("t")).head()["t"]
-    assert abs(table_[900] - 0.5) < 0.02 and abs(table_[-1] - 1) < 1e-9
+    for rate in (900, 350, 2_000_000):
+        t = spark.range(1).select(mixture.poisson_table(F.lit(float(rate))).alias("t")).head()["t"]
+        assert abs(t["below"][rate - t["least"]] - 0.5) < 0.02 and abs(t["below"][-1] - 1) < 1e-8 and t["below"][0] < 1e-15
+    exact = [sum(math.exp(-3) * 3**k / math.factorial(k) for k in range(n + 1)) for n in range(12)]
+    t = spark.range(1).select(mixture.poisson_table(F.lit(3.0)).alias("t")).head()["t"]
+    assert t["least"] == 0 and t["below"][:12] == pytest.approx(exact)
+
+
+def test_documents_without_an_id_are_spread(spark):
+    docs = spark.range(4000).select(F.lit(None).cast("long").alias("doc_id"), F.concat(F.lit("t"), "id").alias("text"), F.lit("s").alias("source"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        per_task = mixture.mix_sources(docs).groupBy(F.spark_partition_id()).count().agg(F.max("count")).head()[0]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert per_task < 1500
+
+
+CLASHING = ["copy", "_source", "_u", "_text", "_key", "document", "number", "times", "order", "k0", "k1", "at", "label", "group", "members", "hash", "of", "text_hash"]
+
+
+@pytest.mark.parametrize("empty", [False, True])
+def test_every_stage_keeps_columns_of_any_name(spark, tmp_path, empty):
+    texts = [(1, prose(1, 60)), (2, prose(1, 60)), (2, prose(2, 60)), (2, prose(2, 60)), (None, prose(3, 60)), (3, None), (4, ""), (5, prose(4, 60))]
+    docs = table(spark, texts if not empty else []).drop("k0", "label")
+    extra = {name: F.concat(F.lit(f"{name} "), F.coalesce("doc_id", F.lit(0))) for name in CLASHING}
+    docs = docs.withColumns({**extra, "a.dot": F.lit(7), "map": F.create_map(F.lit("k"), F.lit(1))})
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([("a", prose(4, 30))], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES:
+        got = stage(spark, docs, str(tmp_path))
+        assert got.columns[: len(docs.columns)] == docs.columns, name
+        for r in got.collect():
+            assert all(r[c] == f"{c} {r['doc_id'] or 0}" for c in CLASHING) and r["a.dot"] == 7 and r["map"] == {"k": 1}, name
+    end = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert empty == (not end) and 5 not in {r["doc_id"] for r in end}
 
 
 def test_pages_survive_the_archive(spark, scratch_dir):
