@@ -16,15 +16,17 @@ from cadastra.llm.language_id import UNKNOWN, identify, learn_prototypes
 from cadastra.llm.mixture import mix_sources
 from cadastra.llm.near_duplicates import without_near_duplicates
 from cadastra.llm.sharding import sharded_documents
-from cadastra.llm.tables import load
+from cadastra.llm.tables import load, packed
 from cadastra.session import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with letters; those without a label get the language found,
     or keep none if no language could be learnt."""
-    found = identify(docs.where(F.col("text").rlike(r"\p{L}")), learn_prototypes(docs))
-    return found.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(UNKNOWN)))).select(*docs.columns)
+    with_letters = packed(docs.where(F.col("text").rlike(r"\p{L}")), text=F.col("text"))
+    found = identify(with_letters, learn_prototypes(docs))
+    lang = F.coalesce("document.lang", F.nullif("lang_pred", F.lit(UNKNOWN)))
+    return found.select(F.col("document").withField("lang", lang).alias("document")).select("document.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,7 +41,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents thinned out or repeated, so that sources have their weights."""
-    return mix_sources(docs).select(*docs.columns)
+    return mix_sources(docs, number=None)
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
