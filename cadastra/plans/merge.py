@@ -94,6 +94,18 @@ def upsert_by_key(base: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return best.select(key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*columns)
 
 
+def replace_version(spark: SparkSession, name: str, rows: DataFrame, path: str) -> None:
+    """Write ``rows``, which may come from the table itself, to the new folder
+    ``path``, and only then point the catalog table ``name`` at it."""
+    rows.write.parquet(path)
+    current = spark.table(name).columns
+    added = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields if f.name not in current]
+    if added:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(name)
+
+
 def upsert_into_table(
     spark: SparkSession, namespace: str, table: str, batch: DataFrame, key: str, root: str
 ) -> DataFrame:
@@ -108,15 +120,7 @@ def upsert_into_table(
     name = f"{namespace}.{table}"
     path = f"{root}/{table}/v-{uuid.uuid4().hex[:12]}"
     if spark.catalog.tableExists(name):
-        current = spark.table(name)
-        merged = upsert_by_key(current, batch, key)
-        merged.write.parquet(path)
-        added = [f for f in merged.schema.fields if f.name not in current.columns]
-        if added:
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in added)
-            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(name)
+        replace_version(spark, name, upsert_by_key(spark.table(name), batch, key), path)
     else:
         upsert_by_key(batch.limit(0), batch, key).write.parquet(path)
         spark.catalog.createTable(name, path=path, source="parquet")

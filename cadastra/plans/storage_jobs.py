@@ -19,11 +19,12 @@ from cadastra.operators.clean import clean_raw_companies, clean_raw_partners, re
 from cadastra.operators.gate import delivery_rules
 from cadastra.operators.joins import broadcast_if_small, look_up
 from cadastra.operators.metrics import Compliance, profile
+from cadastra.operators.partners import merged_partners
 from cadastra.operators.reports import column_contents
 from cadastra.operators.suites import raw_companies_suite, raw_partners_suite
 from cadastra.operators.versions import delivery_changes
 from cadastra.plans import jobs
-from cadastra.plans.merge import change_report, evolve_table, upsert_by_key, upsert_into_table
+from cadastra.plans.merge import change_report, evolve_table, replace_version, upsert_by_key, upsert_into_table
 from cadastra.plans.quality_jobs import (
     PROFILE_CLEAN_COMPANIES_SQL,
     PROFILE_CLEAN_PARTNERS_SQL,
@@ -375,6 +376,19 @@ def upsert_company_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_into_table(spark, ws.processed_db, COMPANIES, batch, "cnpj_basico", f"{ws.root}/processed")
 
 
+def merge_partner_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored partner table after a later delivery: one row for each
+    partner of a company, however often sent and however spelled."""
+    ws = Workspace(spark, "partner-merge")
+    path = f"{ws.root}/processed/{PARTNERS}"
+    clean_raw_partners(load(spark, data_dir, "socios")).write.parquet(f"{path}/v-initial")
+    register_files(spark, ws.processed_db, PARTNERS, f"{path}/v-initial")
+    table = f"{ws.processed_db}.{PARTNERS}"
+    delivery = clean_raw_partners(load(spark, data_dir, "socios_lote"))
+    replace_version(spark, table, merged_partners(spark.table(table), delivery), f"{path}/v-merged")
+    return spark.table(table)
+
+
 def merged_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merge alone, without storing it (for inspection and tests)."""
     base = clean_raw_companies(load(spark, data_dir, "empresas")).withColumn(

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import unicodedata
+from collections import Counter
 
 from cadastra.operators.name_matching import name_clusters
+from cadastra.operators.partners import merged_partners
 
 
 def _key(name: str) -> str:
@@ -82,3 +85,28 @@ def test_clusters_match_all_pairs(spark):
     assert by_name[("***111111**", "JOSÉ DA SILVA")] == by_name[("***111111**", "JOSE DA SILVVA")]
     assert by_name[("***111111**", "JOSÉ DA SILVA")] != by_name[("***222222**", "JOSE DA SILVA")]
     assert by_name[(None, "ANA")] == by_name[(None, "ANNA")]
+
+
+def test_merged_partners_match_plain_grouping(spark):
+    # Made-up partners, sent repeatedly and with several spellings.
+    rng = random.Random(4)
+    names = ["ANA LIMA", "Ana Lima", "ANNA LIMA", "BRUNO REIS", "BRUNO  REIS", "CARLA", "", None]
+    draw = lambda n, sent: [(rng.choice(["1", "2", None]), rng.choice(names), rng.choice(["x", "", None]), f"{sent}{i}") for i in range(n)]
+    old, new = draw(60, "old"), draw(25, "new") + [("3", "DORA", "x", "new99")] * 3
+    columns = "cnpj_basico string, nome_do_socio_ou_razao_social string, cnpj_ou_cpf_do_socio string, pais string"
+    got = merged_partners(spark.createDataFrame(old, columns), spark.createDataFrame(new, columns)).collect()
+
+    rows = {}
+    group_of = {k: g[0] for g in brute_force([(f"{c}|{t}", n) for c, n, t, _ in old + new]) for k in g}
+    for c, n, t, country in old + new:
+        rows.setdefault((c, t, n if n is None else group_of[(f"{c}|{t}", _key(n))]), []).append((n, country))
+    want = {}
+    for (c, t, _), members in rows.items():
+        spellings = Counter(n for n, _ in members)
+        name = min(spellings, key=lambda n: (-spellings[n], n or ""))
+        delivered = {country for _, country in members if country.startswith("new")}
+        want[c, t, name] = (len(spellings.keys() - {None}), len(members), len(delivered) > 0 and all(x.startswith("new") for _, x in members), delivered or {x for _, x in members})
+    assert len(got) == len(want) and sum(r["linhas"] for r in got) == len(old + new)
+    for r in got:
+        spelled, lines, fresh, countries = want[r["cnpj_basico"], r["cnpj_ou_cpf_do_socio"], r["nome_do_socio_ou_razao_social"]]
+        assert (r["grafias"], r["linhas"], r["novo"]) == (spelled, lines, fresh) and r["pais"] in countries
