@@ -5,27 +5,33 @@ accent and encoding differences.
    repaired, accents are stripped, case, punctuation and spacing are
    ignored.
 2. Names are linked if one insertion, deletion or substitution turns one
-   into the other: a substitution by what is left without the character at
-   one place, an insertion or deletion by the shorter name itself.  Only names sharing the partner tax id (or both without one)
-   are compared, so a common name never links different tax ids.
-3. Inside each shared-variant group every name is linked to the group's
-   least name (a star, one edge per member), never to every other member,
-   and connected components turn links into clusters.  Variants held by one
-   name only are dropped before any join.
-
-The work grows with the number of distinct (tax id, name) pairs times the
-name length; a variant held by very many names costs one edge per name.
+   into the other.  Only names sharing the partner tax id (or both without
+   one) are compared, so a common name never links different tax ids.
+3. One edit leaves the beginning or the end of a name as it was.  So names go
+   on only if another name of the same tax id begins or ends like them, which
+   is true of few.
+4. Those are looked up by what is left without the character at one place (a
+   substitution), or by the shorter name itself (an insertion or deletion).
+   Every name is linked to the least name found so (a star, one edge per
+   member), never to every other member, and connected components turn links
+   into clusters.
+
+Every name is moved a fixed number of times, and only names with a similar
+beginning or end are moved once more for each of their characters.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadastra.functions import repair_mojibake, squash_space, strip_accents
 from cadastra.operators.joins import broadcast_if_small
 from cadastra.operators.ownership import connected_components
-from cadastra.session import checkpoint_root, stored
+from cadastra.session import stored
+
+# Numbers of 8 bytes each, so more of them than of other rows are small.
+BROADCAST_MAX_IDS = 2_000_000
 
 
 def match_key(c) -> F.Column:
@@ -51,6 +57,59 @@ def edit_keys(name: F.Column) -> F.Column:
     return F.concat(itself, longer, shortened)
 
 
+def end_keys(name: F.Column) -> F.Column:
+    """``(first, size, text)`` keys, of which names one edit apart share one or
+    more: the characters at the beginning and at the end, just under half of
+    the name.  How many depends on the length, so a name whose length is the
+    least for its size has the keys of the size below, too."""
+    n = F.length(name)
+
+    def ends(size: F.Column) -> F.Column:
+        k = (2 * size).cast("int")
+        return F.array(
+            F.struct(F.lit(True).alias("first"), size.alias("size"), name.substr(F.lit(1), k).alias("text")),
+            F.struct(F.lit(False).alias("first"), size.alias("size"), name.substr(n - k + 1, k).alias("text")),
+        )
+
+    own, below = F.floor(n / 4), F.floor((n - 1) / 4)
+    return F.when(own == below, ends(own)).otherwise(F.concat(ends(own), ends(below)))
+
+
+def linked_names(names: DataFrame) -> DataFrame:
+    """``scope``, ``name`` and ``least`` of every name that is one edit or more
+    such steps away from another name of its scope; ``least`` is the least name
+    that is reached so.  ``names`` has the columns ``scope`` and ``name``, both
+    without NULL, and may repeat rows."""
+    # Only hashes are dealt out for all names.  Where they are equal by chance,
+    # more names than needed go on.
+    names = names.where(F.col("name") != "").withColumn("id", F.xxhash64("scope", "name"))
+    alike = Window.partitionBy("ends")
+    similar = (
+        names.select("scope", "id", F.explode(end_keys(F.col("name"))).alias("k"))
+        .select("id", F.xxhash64("scope", "k").alias("ends"))
+        .select("id", F.min("id").over(alike).alias("lo"), F.max("id").over(alike).alias("hi"))
+        .where("lo < hi")
+        .select("id")
+        .distinct()
+    )
+    similar = broadcast_if_small(stored(similar, "similar-names"), BROADCAST_MAX_IDS, otherwise="merge")
+    similar = stored(names.join(similar, "id", "left_semi").distinct(), "names-compared")
+    # A key's names differ in one character, so they are never many.  Two
+    # hashes of 64 bits stand for the key.
+    meeting = Window.partitionBy("h1", "h2")
+    hub = F.when(F.col("place") == 0, F.min(F.when(F.col("own"), F.col("id"))).over(meeting)).otherwise(F.min("id").over(meeting))
+    edges = (
+        similar.select("scope", "id", F.explode(edit_keys(F.col("name"))).alias("k"))
+        .select("id", "k.place", "k.own", F.xxhash64("scope", "k.place", "k.text").alias("h1"), F.xxhash64("k.text", "k.place", "scope").alias("h2"))
+        .select("id", hub.alias("hub"))
+        .where("id != hub")
+        .distinct()
+    )
+    linked = similar.join(connected_components(stored(edges, "name-links"), "id", "hub").withColumnRenamed("node", "id"), "id")
+    least = linked.groupBy("label").agg(F.min("name").alias("least"))
+    return stored(linked.join(least, "label").select("scope", "name", "least"), "linked-names")
+
+
 def name_clusters(partners: DataFrame, name_col: str = "_c2", id_col: str = "_c3") -> DataFrame:
     """One row per distinct (tax id, raw name): its match key and cluster.
 
@@ -58,47 +117,19 @@ def name_clusters(partners: DataFrame, name_col: str = "_c2", id_col: str = "_c3
     ``nome_normalizado``, ``grupo`` (least ``tax id|match key`` of the
     cluster) and ``linhas`` (partner rows with that raw name and id).
     """
-    checkpoint_root(partners.sparkSession)
+    named = partners.where(F.col(name_col).isNotNull())
+    scope = F.coalesce(F.col(id_col), F.lit(""))
+    linked = linked_names(named.select(scope.alias("scope"), match_key(F.col(name_col)).alias("name")))
     names = (
-        partners.where(F.col(name_col).isNotNull())
-        .groupBy(F.col(id_col).alias("cnpj_ou_cpf_do_socio"), F.col(name_col).alias("nome_do_socio_ou_razao_social"))
+        named.groupBy(F.col(id_col).alias("cnpj_ou_cpf_do_socio"), F.col(name_col).alias("nome_do_socio_ou_razao_social"))
         .agg(F.count(F.lit(1)).alias("linhas"))
-        .withColumn("nome_normalizado", match_key(F.col("nome_do_socio_ou_razao_social")))
-        .withColumn("node", F.concat_ws("|", F.coalesce("cnpj_ou_cpf_do_socio", F.lit("")), F.coalesce(F.nullif("nome_normalizado", F.lit("")), "nome_do_socio_ou_razao_social")))
-        .checkpoint(eager=True)
-    )
-    nodes = names.select(
-        F.coalesce("cnpj_ou_cpf_do_socio", F.lit("")).alias("tax"), "nome_normalizado", "node"
-    ).distinct()
-    # Names link only within one tax id, so a tax id holding a single name
-    # needs no variants at all.
-    crowded = nodes.groupBy("tax").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= 2).select("tax")
-    nodes = nodes.join(crowded, "tax", "left_semi")
-    keyed = nodes.where(F.length("nome_normalizado") > 0).select("node", "tax", F.explode(edit_keys(F.col("nome_normalizado"))).alias("k"))
-    variants = stored(keyed.select("node", "tax", "k.place", "k.text", "k.own"), "name-variants")
-    # Only keys shared by two or more names link anything; they are few, so
-    # the join back is a broadcast when a count proves them small, and a
-    # sort-merge join (never an estimated broadcast) otherwise.
-    shared = (
-        variants.groupBy("tax", "place", "text")
-        .agg(F.min("node").alias("least"), F.min(F.when(F.col("own"), F.col("node"))).alias("itself"), F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= 2)
-        .select("tax", "place", "text", F.when(F.col("place") == 0, F.col("itself")).otherwise(F.col("least")).alias("hub"))
-        .where(F.col("hub").isNotNull())
-    )
-    edges = (
-        variants.join(broadcast_if_small(shared, otherwise="merge"), ["tax", "place", "text"])
-        .where(F.col("node") != F.col("hub"))
-        .select(F.col("node").alias("a"), F.col("hub").alias("b"))
-        .distinct()
+        .withColumns({"scope": F.coalesce("cnpj_ou_cpf_do_socio", F.lit("")), "name": match_key(F.col("nome_do_socio_ou_razao_social"))})
     )
-    # Only names linked to another name need the component rounds; every
-    # other name is a cluster of its own.
-    clusters = connected_components(edges, "a", "b").withColumnRenamed("label", "grupo")
-    return names.join(clusters, "node", "left").select(
+    own = F.coalesce("least", F.nullif("name", F.lit("")), "nome_do_socio_ou_razao_social")
+    return names.join(broadcast_if_small(linked), ["scope", "name"], "left").select(
         "cnpj_ou_cpf_do_socio",
         "nome_do_socio_ou_razao_social",
-        "nome_normalizado",
-        F.coalesce("grupo", "node").alias("grupo"),
+        F.col("name").alias("nome_normalizado"),
+        F.concat_ws("|", "scope", own).alias("grupo"),
         "linhas",
     )

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import random
 import unicodedata
 from collections import Counter
 
 from cadastra.operators.name_matching import name_clusters
 from cadastra.operators.partners import merged_partners
+from cadastra.session import checkpoint_root
 
 
 def _key(name: str) -> str:
@@ -110,3 +112,35 @@ def test_merged_partners_match_plain_grouping(spark):
     for r in got:
         spelled, lines, fresh, countries = want[r["cnpj_basico"], r["cnpj_ou_cpf_do_socio"], r["nome_do_socio_ou_razao_social"]]
         assert (r["grafias"], r["linhas"], r["novo"]) == (spelled, lines, fresh) and r["pais"] in countries
+
+
+def test_clusters_match_all_pairs_at_every_length(spark):
+    # Made-up names of few letters, so that many differ in one place.
+    rng = random.Random(7)
+    rows = [("1", "".join(rng.choice("ABC") for _ in range(n))) for n in range(1, 18)]
+    for tax, name in list(rows):
+        at = rng.randrange(len(name) + 1)
+        rows += [(tax, name[:at] + "X" + name[at:]), (rng.choice("12"), name[:at] + name[at + 1 :] or "Z"), (tax, "Y" + name[1:]), (tax, name[:-1] + "W")]
+    got = {}
+    for r in name_clusters(spark.createDataFrame(rows, "_c3 string, _c2 string")).collect():
+        got.setdefault(r["grupo"], set()).add((r["cnpj_ou_cpf_do_socio"], r["nome_normalizado"]))
+    assert sorted(sorted(g) for g in got.values()) == brute_force(rows)
+
+
+def _unlike_names(n: int) -> list[str]:
+    """Made-up names that begin and end differently."""
+    rng = random.Random(3)
+    return ["".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZ") for _ in range(30)) for _ in range(n)]
+
+
+def _stored_bytes(spark) -> int:
+    root = checkpoint_root(spark).removeprefix("file:")
+    return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(root) for f in files if f.startswith("part-"))
+
+
+def test_names_unlike_all_others_take_no_disk(spark):
+    names = _unlike_names(3000)
+    before = _stored_bytes(spark)
+    out = name_clusters(spark.createDataFrame([("1", x) for x in names], "_c3 string, _c2 string"))
+    assert out.select("grupo").distinct().count() == len(names)
+    assert _stored_bytes(spark) - before < sum(map(len, names))
