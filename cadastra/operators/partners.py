@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadastra.operators.name_matching import name_clusters
-from cadastra.session import stored
+from cadastra.operators.joins import broadcast_if_small
+from cadastra.operators.name_matching import linked_names, match_key
 
 NAME = "nome_do_socio_ou_razao_social"
 
@@ -22,24 +22,23 @@ def merged_partners(partners: DataFrame, delivery: DataFrame) -> DataFrame:
     (distinct spellings), ``linhas`` (rows in both tables) and ``novo`` (only
     the delivery has it).
 
-    Rows are counted by spelling before any join, so a partner that was sent
-    very often is one row from then on.
+    Names with another spelling are few and looked up beforehand, so the rows
+    are dealt out once, and a partner that was sent very often is one row by then.
     """
-    columns = partners.columns
-    scope = F.to_json(F.struct("cnpj_basico", "cnpj_ou_cpf_do_socio"))
+    keys = ["cnpj_basico", "cnpj_ou_cpf_do_socio"]
+    others = [c for c in partners.columns if c not in (NAME, *keys)]
     rows = partners.withColumn("sent", F.lit(False)).unionByName(delivery.withColumn("sent", F.lit(True)))
-    spellings = rows.groupBy(scope.alias("scope"), F.col(NAME).alias("name")).agg(
-        F.count(F.lit(1)).alias("n"), F.min("sent").alias("new"), F.max(F.struct("sent", *columns)).alias("row")
+    # The length tells where the first id ends, and a NULL is left out.
+    scope = F.concat_ws(":", F.coalesce(F.length("cnpj_basico"), F.lit(-1)), *keys)
+    rows = rows.withColumns({"scope": scope, "name": match_key(F.col(NAME))})
+    linked = linked_names(rows.where(F.col(NAME).isNotNull()).select("scope", "name"))
+    # Names without a letter or digit have an empty key and stay as they are.
+    group = F.struct(F.coalesce("least", "name"), F.when(F.col("name") == "", F.col(NAME)))
+    merged = rows.join(broadcast_if_small(linked), ["scope", "name"], "left").groupBy(*keys, group.alias("group")).agg(
+        F.mode(NAME, deterministic=True).alias(NAME),
+        F.size(F.collect_set(NAME)).cast("long").alias("grafias"),
+        F.count(F.lit(1)).alias("linhas"),
+        F.min("sent").alias("novo"),
+        F.max(F.struct("sent", *others)).alias("row"),
     )
-    spellings = stored(spellings, "partner-spellings")
-    groups = name_clusters(spellings, "name", "scope").select(
-        F.col("cnpj_ou_cpf_do_socio").alias("scope"), F.col(NAME).alias("name"), F.col("grupo").alias("group")
-    )
-    merged = spellings.join(groups, ["scope", "name"], "left").groupBy("scope", "group").agg(
-        F.min_by("name", F.struct(-F.col("n"), "name")).alias("name"),
-        F.count("name").alias("grafias"),
-        F.sum("n").alias("linhas"),
-        F.min("new").alias("novo"),
-        F.max("row").alias("row"),
-    )
-    return merged.select(*[F.col("name").alias(c) if c == NAME else F.col(f"row.{c}") for c in columns], "grafias", "linhas", "novo")
+    return merged.select(*[F.col(f"row.{c}") if c in others else F.col(c) for c in partners.columns], "grafias", "linhas", "novo")

@@ -144,3 +144,12 @@ def test_names_unlike_all_others_take_no_disk(spark):
     out = name_clusters(spark.createDataFrame([("1", x) for x in names], "_c3 string, _c2 string"))
     assert out.select("grupo").distinct().count() == len(names)
     assert _stored_bytes(spark) - before < sum(map(len, names))
+
+
+def test_partners_with_one_spelling_take_no_disk(spark):
+    names = _unlike_names(3000)
+    columns = "cnpj_basico string, nome_do_socio_ou_razao_social string, cnpj_ou_cpf_do_socio string, pais string"
+    rows = spark.createDataFrame([("1", x, "2", None) for x in names], columns)
+    before = _stored_bytes(spark)
+    assert merged_partners(rows, rows).where("grafias = 1 AND linhas = 2 AND NOT novo").count() == len(names)
+    assert _stored_bytes(spark) - before < sum(map(len, names))
