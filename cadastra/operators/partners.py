@@ -26,7 +26,7 @@ def merged_partners(partners: DataFrame, delivery: DataFrame) -> DataFrame:
     are dealt out once, and a partner that was sent very often is one row by then.
     """
     keys = ["cnpj_basico", "cnpj_ou_cpf_do_socio"]
-    others = [c for c in partners.columns if c not in (NAME, *keys)]
+    others = [c for c in partners.columns if c not in keys]
     rows = partners.withColumn("sent", F.lit(False)).unionByName(delivery.withColumn("sent", F.lit(True)))
     # The length tells where the first id ends, and a NULL is left out.
     scope = F.concat_ws(":", F.coalesce(F.length("cnpj_basico"), F.lit(-1)), *keys)
@@ -41,4 +41,4 @@ def merged_partners(partners: DataFrame, delivery: DataFrame) -> DataFrame:
         F.min("sent").alias("novo"),
         F.max(F.struct("sent", *others)).alias("row"),
     )
-    return merged.select(*[F.col(f"row.{c}") if c in others else F.col(c) for c in partners.columns], "grafias", "linhas", "novo")
+    return merged.select(*[F.col(c) if c in (NAME, *keys) else F.col(f"row.{c}") for c in partners.columns], "grafias", "linhas", "novo")
