@@ -110,16 +110,38 @@ def linked_names(names: DataFrame) -> DataFrame:
     return stored(linked.join(least, "label").select("scope", "name", "least"), "linked-names")
 
 
-def name_clusters(partners: DataFrame, name_col: str = "_c2", id_col: str = "_c3") -> DataFrame:
+def _varied_rows(named: DataFrame, linked: DataFrame, scope: F.Column, name_col: str) -> DataFrame:
+    """The rows of ``named`` whose cluster has more than one raw spelling.
+
+    Most clusters have one, so they are told apart by hashes, and only the
+    names of the others are moved as text."""
+    name, raw = match_key(F.col(name_col)), F.col(name_col)
+    links = linked.select(F.xxhash64("scope", "name").alias("name_hash"), F.xxhash64(F.concat_ws("|", "scope", "least")).alias("link"))
+    alone = F.xxhash64(F.concat_ws("|", scope, F.coalesce(F.nullif(name, F.lit("")), raw)))
+    rows = (
+        named.withColumns({"name_hash": F.xxhash64(scope, name), "alone": alone})
+        .join(broadcast_if_small(links, BROADCAST_MAX_IDS, otherwise="merge"), "name_hash", "left")
+        .withColumn("cluster", F.coalesce("link", "alone"))
+    )
+    spelling = F.xxhash64(raw)
+    varied = rows.groupBy("cluster").agg(F.min(spelling).alias("lo"), F.max(spelling).alias("hi")).where("lo < hi").select("cluster")
+    varied = broadcast_if_small(stored(varied, "varied-clusters"), BROADCAST_MAX_IDS, otherwise="merge")
+    return rows.join(varied, "cluster", "left_semi").select(*named.columns)
+
+
+def name_clusters(partners: DataFrame, name_col: str = "_c2", id_col: str = "_c3", varied: bool = False) -> DataFrame:
     """One row per distinct (tax id, raw name): its match key and cluster.
 
     Columns: ``cnpj_ou_cpf_do_socio``, ``nome_do_socio_ou_razao_social``,
     ``nome_normalizado``, ``grupo`` (least ``tax id|match key`` of the
-    cluster) and ``linhas`` (partner rows with that raw name and id).
+    cluster) and ``linhas`` (partner rows with that raw name and id).  With
+    ``varied``, only those of clusters with more than one raw name.
     """
-    named = partners.where(F.col(name_col).isNotNull())
+    named = partners.where(F.col(name_col).isNotNull()).select(id_col, name_col)
     scope = F.coalesce(F.col(id_col), F.lit(""))
     linked = linked_names(named.select(scope.alias("scope"), match_key(F.col(name_col)).alias("name")))
+    if varied:
+        named = _varied_rows(named, linked, scope, name_col)
     names = (
         named.groupBy(F.col(id_col).alias("cnpj_ou_cpf_do_socio"), F.col(name_col).alias("nome_do_socio_ou_razao_social"))
         .agg(F.count(F.lit(1)).alias("linhas"))

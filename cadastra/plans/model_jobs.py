@@ -46,7 +46,7 @@ def partner_name_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partner_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters holding more than one distinct raw spelling."""
-    clusters = partner_name_fuzzy_match(spark, data_dir)
+    clusters = name_clusters(load(spark, data_dir, "socios"), varied=True)
     return (
         clusters.groupBy("grupo")
         .agg(F.count_distinct("nome_do_socio_ou_razao_social").alias("grafias"), F.sum("linhas").alias("linhas"))

@@ -153,3 +153,17 @@ def test_partners_with_one_spelling_take_no_disk(spark):
     before = _stored_bytes(spark)
     assert merged_partners(rows, rows).where("grafias = 1 AND linhas = 2 AND NOT novo").count() == len(names)
     assert _stored_bytes(spark) - before < sum(map(len, names))
+
+
+def test_varied_clusters_are_those_with_several_spellings(spark):
+    # Made-up names: spelled differently, one edit apart, repeated, without a letter, and without a tax id.
+    rows = [("1", "JOSÉ DIAS"), ("1", "JOSE DIAS"), ("2", "ANA MARIA LIMA"), ("2", "ANA MARIA LIMB"), ("3", "RUI"), ("3", "RUI"), ("4", "--"), ("4", "-")]
+    rows += [(None, "IVO REIS"), ("", "ivo reis"), ("5", None), ("6", "JOSE DIAS")]
+    partners = spark.createDataFrame(rows, "_c3 string, _c2 string")
+    clusters = [tuple(r) for r in name_clusters(partners).collect()]
+    spellings: dict = {}
+    for r in clusters:
+        spellings.setdefault(r[3], set()).add(r[1])
+    want = [r for r in clusters if len(spellings[r[3]]) > 1]
+    assert len(want) == 6
+    assert sorted(map(str, want)) == sorted(str(tuple(r)) for r in name_clusters(partners, varied=True).collect())
