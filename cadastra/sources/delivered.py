@@ -45,8 +45,9 @@ def reference_month_of(arquivo) -> F.Column:
     return F.regexp_extract(arquivo, r"^[^_]*_([0-9]{6})", 1)
 
 
-def first_deliveries(lines: DataFrame) -> DataFrame:
-    """Lines of each file name's earliest delivery only.
+def first_deliveries(lines: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """Lines of each file name's earliest delivery only, without the files
+    named in ``seen`` (column ``arquivo``).
 
     The first-delivery table has one row per file name; it is broadcast when
     a count shows it small, so the lines are filtered where they are read,
@@ -54,6 +55,8 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
     execution splits the partitions of very large files.
     """
     first = lines.groupBy("arquivo").agg(F.min("recebido_em").alias("recebido_em"))
+    if seen is not None:
+        first = first.join(seen, "arquivo", "left_anti")
     return lines.join(broadcast_if_small(first), ["arquivo", "recebido_em"], "left_semi")
 
 

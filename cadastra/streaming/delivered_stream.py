@@ -26,11 +26,14 @@ was seen.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cadastra.operators.joins import broadcast_if_small
 from cadastra.operators.metric_state import StateSpec, combine_states, combined_metrics_of, save_state, write_state
 from cadastra.sources import delivered
 from cadastra.sources.catalog import ensure_namespace
@@ -88,28 +91,41 @@ class LineIngest:
         lines = batch.select("arquivo", "recebido_em", "linha_num", "linha")
         seen = _read_optional(spark, f"{self.checkpoint}/seen_files")
         if seen is not None:
-            earlier = seen.where(F.col("batch_id") < batch_id).select("arquivo").distinct()
-            lines = lines.join(broadcast_if_small(earlier), "arquivo", "left_anti")
-        parsed = delivered.parse_lines(delivered.first_deliveries(lines), self.widths).persist()
+            seen = seen.where(F.col("batch_id") < batch_id).select("arquivo")
+        parsed = delivered.parse_lines(delivered.first_deliveries(lines, seen), self.widths).persist()
         try:
             accepted = delivered.accepted_lines(parsed)
             out = f"batch_id={batch_id}"
-            for entity, width in self.widths.items():
+
+            def raw_records(entity: str) -> None:
                 records = accepted.where(F.col("entidade") == entity).select(
-                    *[F.col("campos")[i].alias(f"_c{i}") for i in range(width)], "arquivo", "recebido_em", "linha_num"
+                    *[F.col("campos")[i].alias(f"_c{i}") for i in range(self.widths[entity])], "arquivo", "recebido_em", "linha_num"
                 )
                 records.write.mode("overwrite").parquet(f"{self.root}/raw/{entity}/{out}")
-                if self.raw_namespace:
-                    self._register_raw(spark, entity, width, batch_id)
-            delivered.rejected_lines(parsed).write.mode("overwrite").parquet(f"{self.root}/quarantine/{out}")
-            accepted.groupBy(
-                "entidade", reference_month_of(F.col("arquivo")).alias("mes_referencia")
-            ).agg(F.count(F.lit(1)).alias("linhas")).write.mode("overwrite").parquet(
-                f"{self.checkpoint}/month_counts/{out}"
-            )
-            if self.profile_partners:
+
+            def quarantine() -> None:
+                delivered.rejected_lines(parsed).write.mode("overwrite").parquet(f"{self.root}/quarantine/{out}")
+
+            def month_counts() -> None:
+                counts = accepted.groupBy("entidade", reference_month_of(F.col("arquivo")).alias("mes_referencia"))
+                counts.agg(F.count(F.lit(1)).alias("linhas")).write.mode("overwrite").parquet(f"{self.checkpoint}/month_counts/{out}")
+
+            def partner_state() -> None:
                 partners = delivered.records_of(accepted, "socios", self.widths["socios"])
                 save_state(partners, PARTNER_STATE, f"{self.checkpoint}/partner_state", out)
+
+            # The first write parses and keeps the lines.  The others only read
+            # them and are short, so they run side by side.
+            first, *others = self.widths
+            raw_records(first)
+            steps = [*(partial(raw_records, e) for e in others), quarantine, month_counts, *[partner_state] * self.profile_partners]
+            with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+                for done in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
+                    done.result()
+            if self.raw_namespace:
+                for entity, width in self.widths.items():
+                    self._register_raw(spark, entity, width, batch_id)
+            if self.profile_partners:
                 if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
                     compact_partner_state(spark, self.checkpoint, batch_id)
                 self._store_snapshot(spark, batch, batch_id)
