@@ -10,8 +10,10 @@ states are plain Parquet folders, one per batch.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,9 +43,7 @@ def frequency_state(df: DataFrame, column: str) -> DataFrame:
 
 def save_state(df: DataFrame, spec: StateSpec, root: str, batch_id: str) -> None:
     """Compute and store the state of one batch under ``root/batch_id``."""
-    scalar_state(df, spec).write.mode("overwrite").parquet(f"{root}/{batch_id}/scalar")
-    for c in spec.uniqueness:
-        frequency_state(df, c).write.mode("overwrite").parquet(f"{root}/{batch_id}/freq/{c}")
+    write_state(scalar_state(df, spec), {c: frequency_state(df, c) for c in spec.uniqueness}, f"{root}/{batch_id}")
 
 
 def combine_states(spark: SparkSession, spec: StateSpec, folders: list[str]) -> tuple[DataFrame, dict[str, DataFrame]]:
@@ -63,10 +63,16 @@ def combine_states(spark: SparkSession, spec: StateSpec, folders: list[str]) ->
 
 
 def write_state(scalar: DataFrame, freqs: dict[str, DataFrame], folder: str) -> None:
-    """Store a state (as ``combine_states`` returns it) under ``folder``."""
-    scalar.write.mode("overwrite").parquet(f"{folder}/scalar")
-    for c, freq in freqs.items():
-        freq.write.mode("overwrite").parquet(f"{folder}/freq/{c}")
+    """Store a state (as ``combine_states`` returns it) under ``folder``; its
+    parts are independent and written side by side."""
+    parts = {f"{folder}/scalar": scalar} | {f"{folder}/freq/{c}": freq for c, freq in freqs.items()}
+
+    def write(path: str) -> None:
+        parts[path].write.mode("overwrite").parquet(path)
+
+    with ThreadPoolExecutor(max_workers=len(parts)) as pool:
+        for done in [pool.submit(inheritable_thread_target(scalar.sparkSession)(write), path) for path in parts]:
+            done.result()
 
 
 def _metric_row(entity: str, instance: str, name: str, value) -> F.Column:

@@ -47,9 +47,9 @@ PARTNER_STATE = StateSpec(
 COMPACT_EVERY = 16
 
 
-def _read_optional(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_optional(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
@@ -76,7 +76,6 @@ class LineIngest:
     def _register_raw(self, spark: SparkSession, entity: str, width: int, batch_id: int) -> None:
         """Keep the raw table ``<namespace>.<entity>`` (partitioned by the
         micro-batch that loaded the rows) aware of this micro-batch."""
-        ensure_namespace(spark, self.raw_namespace)
         name = f"`{self.raw_namespace}`.`{entity}`"
         columns = ", ".join(f"_c{i} STRING" for i in range(width))
         spark.sql(
@@ -89,10 +88,12 @@ class LineIngest:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         lines = batch.select("arquivo", "recebido_em", "linha_num", "linha")
-        seen = _read_optional(spark, f"{self.checkpoint}/seen_files")
+        seen = _read_optional(spark, f"{self.checkpoint}/seen_files", "arquivo string, batch_id int")
         if seen is not None:
             seen = seen.where(F.col("batch_id") < batch_id).select("arquivo")
-        parsed = delivered.parse_lines(delivered.first_deliveries(lines, seen), self.widths).persist()
+        parsed = delivered.parse_lines(delivered.first_deliveries(lines, seen), self.widths)
+        # Of an accepted line only the fields are read again.
+        parsed = parsed.withColumn("linha", F.when(F.col("motivo").isNotNull(), F.col("linha"))).persist()
         try:
             accepted = delivered.accepted_lines(parsed)
             out = f"batch_id={batch_id}"
@@ -103,6 +104,14 @@ class LineIngest:
                 )
                 records.write.mode("overwrite").parquet(f"{self.root}/raw/{entity}/{out}")
 
+            def register(entity: str) -> None:
+                if self.raw_namespace:
+                    self._register_raw(spark, entity, self.widths[entity], batch_id)
+
+            def raw_table(entity: str) -> None:
+                raw_records(entity)
+                register(entity)
+
             def quarantine() -> None:
                 delivered.rejected_lines(parsed).write.mode("overwrite").parquet(f"{self.root}/quarantine/{out}")
 
@@ -113,22 +122,22 @@ class LineIngest:
             def partner_state() -> None:
                 partners = delivered.records_of(accepted, "socios", self.widths["socios"])
                 save_state(partners, PARTNER_STATE, f"{self.checkpoint}/partner_state", out)
+                if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+                    compact_partner_state(spark, self.checkpoint, batch_id)
+                self._store_snapshot(spark, batch, batch_id)
 
             # The first write parses and keeps the lines.  The others only read
-            # them and are short, so they run side by side.
+            # them and are short, so they run side by side, each with the steps
+            # that need nothing but its result.
+            if self.raw_namespace:
+                ensure_namespace(spark, self.raw_namespace)
             first, *others = self.widths
             raw_records(first)
-            steps = [*(partial(raw_records, e) for e in others), quarantine, month_counts, *[partner_state] * self.profile_partners]
+            steps = [partial(register, first), *(partial(raw_table, e) for e in others), quarantine, month_counts]
+            steps += [partner_state] * self.profile_partners
             with ThreadPoolExecutor(max_workers=len(steps)) as pool:
                 for done in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
                     done.result()
-            if self.raw_namespace:
-                for entity, width in self.widths.items():
-                    self._register_raw(spark, entity, width, batch_id)
-            if self.profile_partners:
-                if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
-                    compact_partner_state(spark, self.checkpoint, batch_id)
-                self._store_snapshot(spark, batch, batch_id)
             parsed.select("arquivo").distinct().write.mode("overwrite").parquet(f"{self.checkpoint}/seen_files/{out}")
         finally:
             parsed.unpersist()

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import threading
 
 import pandas as pd
 from pyspark.sql import functions as F
 
 from cadastra.operators import sketches
+from cadastra.operators.metric_state import StateSpec, combined_metrics, save_state
 from cadastra.operators.metrics import profile
 from cadastra.operators.suites import raw_partners_suite
 from cadastra.plans import estimate_jobs
@@ -78,3 +80,18 @@ def test_sampled_uniqueness_is_near_the_truth(spark, sf001):
     exact = {r["instance"]: r["value"] for r in profile(socios, raw_partners_suite()).where("name = 'Uniqueness'").collect()}
     found = {r["instance"]: r["value"] for r in estimate_jobs.sampled_table_profile(spark, sf001).where("name = 'Uniqueness'").collect()}
     assert found.keys() == exact.keys() and all(abs(found[c] - exact[c]) < 0.03 for c in exact)
+
+
+def test_parts_of_a_state_are_written_side_by_side(spark, scratch_dir, monkeypatch):
+    all_writing = threading.Barrier(3, timeout=30)
+    write = type(spark.range(1).write).parquet
+
+    def parquet(self, *args, **kwargs):
+        all_writing.wait()
+        write(self, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark.range(1).write), "parquet", parquet)
+    spec = StateSpec(completeness=("a", "b"), uniqueness=("a", "b"))
+    save_state(spark.createDataFrame([("x", "1"), ("x", None)], "a string, b string"), spec, scratch_dir, "one")
+    found = {(r["instance"], r["name"]): r["value"] for r in combined_metrics(spark, spec, scratch_dir).collect()}
+    assert found["b", "Completeness"] == 0.5 and found["a", "Uniqueness"] == 0 and found["b", "Uniqueness"] == 1
