@@ -152,6 +152,12 @@ def test_split_round_trip(spark, rows, quote_all, trailing_cr):
     assert [list(g) for g in got] == [list(r) for r in rows]
 
 
+def test_a_field_is_unquoted_once(spark):
+    fields = spark.createDataFrame([('"a""b";"";;"""";"c;d"',)], "linha string").select(split_delimited("linha").alias("campos"))
+    assert fields.first()[0] == ['a"b', None, None, '"', "c;d"]
+    assert fields._jdf.queryExecution().optimizedPlan().toString().count("replace(") == 1
+
+
 @pytest.mark.parametrize("step", ["empresas", "socios", "quarantine"])
 def test_a_stopped_load_leaves_nothing_and_loses_nothing(spark, odd, scratch_dir, step):
     lines = spark.read.parquet(os.path.join(odd, "arquivo_linhas.parquet"))
