@@ -32,6 +32,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,37 +96,59 @@ def text_keys(words: Words) -> np.ndarray:
     return np.stack([s[words.first[1:]] - s[words.first[:-1]] for s in sums], axis=1)
 
 
-def text_features(texts: list[str | None], bands: int, rows: int, weighted: bool = True) -> list[pa.Array]:
-    """What the search needs of each text, as the columns of ``FEATURES``:
-    ``key`` is the same for texts of the same words (NULL without words), and
-    ``grams`` has a hash for each of the ``n`` shingles, where the second, third
-    ... of equal ones differ, so that common hashes count the overlap of the
-    multisets.  Unweighted, a shingle counts once however often it occurs."""
-    words = tokenise(texts)
+def counted_shingles(words: Words, weighted: bool = True) -> Words:
+    """Each text's distinct shingles, the second, third ... of equal ones as
+    further ones with hashes of their own, so that common hashes count the
+    overlap of the multisets.  Unweighted, a shingle counts once however often
+    it occurs."""
+    text, value, count = _distinct_shingles(words, weighted)
+    begins = np.cumsum(count) - count
+    again = np.arange(count.sum()) - np.repeat(begins, count)
+    first = np.concatenate([[0], np.cumsum(np.bincount(text, count, len(words.first) - 1))]).astype(np.int64)
+    return Words(np.repeat(text, count), mix(np.repeat(value, count) + again.astype(np.uint64)), first)
+
+
+def _distinct_shingles(words: Words, weighted: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, hash and count of every text's distinct shingles."""
     grams = words.shingles(SHINGLE)
-    order = np.lexsort((grams.hash, grams.text))
+    order = np.argsort(grams.hash)
+    # Small numbers are sorted much faster.
+    order = order[np.argsort(grams.text[order].astype(np.min_scalar_type(len(words.first))), kind="stable")]
     text, value = grams.text[order], grams.hash[order]
     begins = np.flatnonzero(np.concatenate([[True], (np.diff(text) != 0) | (np.diff(value) != 0)])[: len(text)])
-    count = np.diff(np.concatenate([begins, [len(text)]]))
-    first = grams.first
-    if not weighted:
-        text, value, count = text[begins], value[begins], np.ones(len(begins), dtype=np.int64)
-        begins = np.arange(len(text))
-        first = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=len(texts)))])
-    seen = signatures(text[begins], value[begins], count, len(texts), bands * rows)
-    h = np.zeros((len(texts), bands), dtype=np.uint64)
+    count = np.diff(np.concatenate([begins, [len(text)]])) if weighted else np.ones(len(begins), dtype=np.int64)
+    return text[begins], value[begins], count
+
+
+def key_column(words: Words) -> pa.Array:
+    """:func:`text_keys` as a column; NULL without words."""
+    keys = pa.Array.from_buffers(pa.binary(16), len(words.first) - 1, [None, pa.py_buffer(text_keys(words))])
+    return pc.if_else(pa.array(np.diff(words.first) > 0), keys.cast(pa.binary()), None)
+
+
+def gram_column(words: Words, weighted: bool = True) -> pa.Array:
+    """The hashes of :func:`counted_shingles`, a list for each text."""
+    grams = counted_shingles(words, weighted)
+    return pa.ListArray.from_arrays(pa.array(grams.first, pa.int32()), pa.array((grams.hash >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+
+
+def text_features(words: Words, bands: int, rows: int, weighted: bool = True) -> list[pa.Array]:
+    """What the search for candidates needs of each text, as the columns of
+    ``FEATURES`` except for ``grams``: ``key`` is the same for texts of the same
+    words (NULL without words), and ``n`` the number of shingles."""
+    n_texts = len(words.first) - 1
+    text, value, count = _distinct_shingles(words, weighted)
+    seen = signatures(text, value, count, n_texts, bands * rows)
+    h = np.zeros((n_texts, bands), dtype=np.uint64)
     for k in range(rows):
         h = mix(h + np.ascontiguousarray(seen[:, k::rows]).astype(np.float32).view(np.uint32))
     h = mix(h + np.arange(bands, dtype=np.uint64)).view(np.int64)
-    keys = text_keys(words)
-    again = np.arange(len(text)) - np.repeat(begins, count)
-    tagged = (mix(value + again.astype(np.uint64)) >> np.uint64(32)).astype(np.uint32).view(np.int32)
-    some = np.diff(first) > 0
+    some = np.diff(words.first) > 0
+    places = pa.array(np.concatenate([[0], np.cumsum(some * bands)]), pa.int32())
     return [
-        pa.array([k.tobytes() if s else None for k, s in zip(keys, some)], pa.binary()),
-        pa.array(np.diff(first)),
-        pa.array([b if s else None for b, s in zip(h, some)], pa.list_(pa.int64())),
-        pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(tagged)),
+        key_column(words),
+        pa.array(np.bincount(text, count, n_texts).astype(np.int64)),
+        pc.if_else(pa.array(some), pa.ListArray.from_arrays(places, pa.array(h[some].ravel())), None),
     ]
 
 
@@ -136,7 +159,8 @@ def _features(bands: int, rows: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in blocks(batches, "text"):
             own = [batch.column("doc_id").cast(pa.int64()), batch.column("text_hash")]
-            yield pa.RecordBatch.from_arrays([*own, *text_features(texts, bands, rows)], schema=schema)
+            words = tokenise(texts)
+            yield pa.RecordBatch.from_arrays([*own, *text_features(words, bands, rows), gram_column(words)], schema=schema)
 
     return run
 

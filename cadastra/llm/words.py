@@ -61,6 +61,12 @@ class Words:
     hash: np.ndarray
     first: np.ndarray
 
+    def only(self, texts: np.ndarray) -> Words:
+        """The words of some texts, numbered anew; ``texts`` is a mask."""
+        kept = texts[self.text]
+        first = np.concatenate([[0], np.cumsum(np.diff(self.first)[texts])])
+        return Words((np.cumsum(texts) - 1)[self.text[kept]], self.hash[kept], first)
+
     def shingles(self, n: int) -> Words:
         """Hashes of every run of ``n`` words; a text of fewer words, but not
         none, has one shingle of all its words."""

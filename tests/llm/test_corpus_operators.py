@@ -9,6 +9,7 @@ import hashlib
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -179,6 +180,20 @@ def test_repeated_passages(spark):
     assert got == {(3, 1, False), (3, 2, False), (4, 1, True), (4, 2, True)}
 
 
+def test_repeated_passages_leave_no_shuffle_files(spark):
+    def shuffle_files():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString("\n").split("\n") if "/shuffle_" in name}
+
+    before = shuffle_files()
+    found = passages.repeated_passages(table(spark, [(i, prose(1, 80) + f"\nend {i}") for i in range(4)]))
+    until = time.monotonic() + 20  # files go soon after a step, not at once
+    while (left := shuffle_files() - before) and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not left
+    assert found.where("removed").select("doc_id").distinct().count() == 3
+
+
 def test_passages_within_lines_and_in_short_lines(spark):
     inside, verse, least = prose(1, 70), prose(2, 60).split(), prose(3, 51)
     short = "\n".join(" ".join(verse[i : i + 5]) for i in range(0, 60, 5))
